@@ -1,0 +1,323 @@
+"""Building, auditing and incrementally loading the star schema in a warehouse.
+
+``build`` runs the models in lineage order over whole feeds. Each table is
+written as a new version, checked on the written files (contract, key and
+not-null checks), and only then published; a failing table stops the run and
+leaves the previously published version readable. Every table reads its
+upstream tables back from the warehouse, which cuts the lineage at each layer
+so no plan grows with the depth of the pipeline.
+
+``load_batch`` applies one time-ordered batch of feed rows to an existing
+warehouse: appends above the high-water mark, rebuilds the histories of items
+that received logs, upserts order headers and replaces the lines of reloaded
+orders, rewriting only the order months touched. Each table's commit records
+the batch it holds, so a stopped load can be restarted with the same batch:
+tables already committed for it are skipped, the rest are redone.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfstar.functions.dates import month_start
+from shelfstar.operators import quality as Q
+from shelfstar.operators import validation
+from shelfstar.operators.incremental import (
+    guard_schema, high_water_mark, newer_than, touched_values,
+)
+from shelfstar.plans import checks as C
+from shelfstar.plans import models as M
+from shelfstar.schemas import PRIMARY_KEYS
+from shelfstar.session import checkpoint_root
+from shelfstar.sources.store import TableStore
+
+BUILD_ORDER = [
+    "raw_item_logs", "raw_promotions", "raw_purchase_logs",
+    "staging_item_logs", "staging_promotions", "staging_purchase_logs",
+    "dim_items_scd", "dim_items", "dim_promotions", "dim_time",
+    "fact_order", "dim_customer", "fact_order_item",
+]
+
+STAGING_AND_CORE = [
+    "staging_item_logs", "staging_promotions", "staging_purchase_logs",
+    "dim_items_scd", "dim_items", "dim_promotions", "dim_time",
+    "dim_customer", "fact_order", "fact_order_item",
+]
+
+# Not-null columns checked before publishing, beyond the key.
+_NOT_NULL = {
+    "dim_items_scd": ["item_key", "record_valid_from"],
+    "fact_order": ["customer_id", "order_date", "order_timestamp"],
+    "fact_order_item": ["customer_id", "order_id", "item_id", "order_date", "order_timestamp"],
+}
+_KEYS = dict(PRIMARY_KEYS, staging_item_logs="log_item_id")
+# Promotions sharing start, type and item share a promo_id by design; the
+# collision is reported by the key audit instead of stopping the load.
+_REPORTED_KEYS = {"dim_promotions"}
+_PARTITIONED = {"fact_order", "fact_order_item"}
+
+
+def new_warehouse(spark: SparkSession, label: str = "warehouse") -> TableStore:
+    """A fresh warehouse folder under the cluster's checkpoint directory."""
+    root = f"{checkpoint_root(spark)}/shelfstar/{label}-{uuid.uuid4().hex[:12]}"
+    return TableStore(spark, root)
+
+
+def _table_checks(name: str) -> Callable[[DataFrame], None]:
+    def run(written: DataFrame) -> None:
+        Q.enforce_contract(written, name)
+        key = _KEYS.get(name)
+        if key is not None and name not in _REPORTED_KEYS:
+            Q.assert_unique_key(written, name, [key], _NOT_NULL.get(name, ()))
+    return run
+
+
+def publish_table(store: TableStore, name: str, df: DataFrame, batch: str,
+                  replace_parts=None,
+                  before_commit: Callable[[str], None] | None = None) -> None:
+    """Write, check and atomically publish one contracted table."""
+    df = Q.enforce_contract(df, name)
+    part = None
+    if name in _PARTITIONED:
+        df = df.withColumn("order_month", month_start("order_date"))
+        part = "order_month"
+    store.publish(name, df, batch=batch, partition_by=part, hide_partition=True,
+                  replace_parts=replace_parts, checks=_table_checks(name),
+                  before_commit=before_commit)
+
+
+def _quarantine(store: TableStore, feeds: dict[str, DataFrame], batch: str) -> None:
+    """Write the rows staging must not load, with the rule they break."""
+    for feed, fn in (("item_logs", validation.validate_item_log_feed),
+                     ("promotions", validation.validate_promotion_feed),
+                     ("purchase_logs", validation.validate_purchase_feed)):
+        rows = fn(feeds[feed])
+        if "quarantined" in rows.columns:
+            rows = rows.filter("quarantined").drop("quarantined")
+        store.publish(f"quarantine_{feed}", rows, batch=batch)
+
+
+def build(spark: SparkSession, feeds: dict[str, DataFrame], store: TableStore,
+          at: Column | None = None, batch: str = "full") -> dict[str, int]:
+    """Build every table over whole feeds, in lineage order; return row counts."""
+    at = at if at is not None else M.load_time()
+    _quarantine(store, feeds, batch)
+    r = store.read
+    steps: dict[str, Callable[[], DataFrame]] = {
+        "raw_item_logs": lambda: M.raw_table(feeds["item_logs"], at, "raw_item_logs"),
+        "raw_promotions": lambda: M.raw_table(feeds["promotions"], at, "raw_promotions"),
+        "raw_purchase_logs": lambda: M.raw_table(feeds["purchase_logs"], at, "raw_purchase_logs"),
+        "staging_item_logs": lambda: M.staging_item_logs(r("raw_item_logs").drop("loaded_timestamp")),
+        "staging_promotions": lambda: M.staging_promotions(r("raw_promotions").drop("loaded_timestamp"), at),
+        "staging_purchase_logs": lambda: M.staging_purchase_logs(
+            r("raw_purchase_logs").drop("loaded_timestamp"), at),
+        "dim_items_scd": lambda: M.dim_items_scd(r("staging_item_logs")),
+        "dim_items": lambda: M.dim_items(r("dim_items_scd")),
+        "dim_promotions": lambda: M.dim_promotions(r("staging_promotions"), at),
+        "dim_time": lambda: M.dim_time(spark),
+        "fact_order": lambda: M.fact_order(M.latest_orders(r("staging_purchase_logs")), at),
+        "dim_customer": lambda: M.dim_customer(r("fact_order")),
+        "fact_order_item": lambda: M.fact_order_item(
+            M.latest_orders(r("staging_purchase_logs")), r("dim_items_scd"),
+            r("dim_promotions"), at),
+    }
+    for name in BUILD_ORDER:
+        publish_table(store, name, steps[name](), batch)
+    return {name: store.read(name).count() for name in BUILD_ORDER}
+
+
+def audit(spark: SparkSession, store: TableStore, batch: str = "audit") -> DataFrame:
+    """Run every check over the published tables.
+
+    Each check's offending rows are written to ``audit_<check>`` for
+    inspection; the result has one row per check with its failing-row count.
+    """
+    tables = {n: store.read(n) for n in STAGING_AND_CORE}
+    rows = []
+    for name in C.CHECKS:
+        store.publish(f"audit_{name}", C.run_check(spark, name, tables), batch=batch)
+        rows.append(C.failing_count(name, store.read(f"audit_{name}")))
+    out = rows[0]
+    for x in rows[1:]:
+        out = out.unionByName(x)
+    return out
+
+
+# -- incremental loads ----------------------------------------------------------
+
+def split_batches(feed: DataFrame, time_col: str, cutoff: str, overlap_from: str):
+    """Two time-ordered batches of a feed by parsed event time: before
+    ``cutoff``, and on or after ``overlap_from`` (they overlap in between)."""
+    from shelfstar.functions.parsing import parse_utc_time
+    t = parse_utc_time(time_col)
+    b1 = feed.filter(t < F.lit(cutoff).cast("timestamp_ntz"))
+    b2 = feed.filter(t >= F.lit(overlap_from).cast("timestamp_ntz"))
+    return b1, b2
+
+
+class StopLoad(RuntimeError):
+    """Raised by a stop hook to interrupt a load, as a crash would."""
+
+
+def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, DataFrame],
+               batch: str, at: Column | None = None, resume: bool = True,
+               stop: Callable[[str, str], None] | None = None) -> None:
+    """Apply one batch of feed rows to the warehouse.
+
+    ``batch_feeds`` holds the batch's item logs and purchases and the whole
+    promotions feed. With ``resume``, tables whose latest commit already
+    holds ``batch`` are skipped, so re-running a stopped load finishes it.
+    ``stop(table, phase)`` is called before writing (``'write'``) and before
+    committing (``'commit'``) each table, and may raise to interrupt.
+    """
+    at = at if at is not None else M.load_time()
+
+    def done(name: str) -> bool:
+        return resume and store.committed_batch(name) == batch
+
+    def hook(name: str, phase: str) -> None:
+        if stop is not None:
+            stop(name, phase)
+
+    def put(name: str, df: DataFrame, replace_parts=None) -> None:
+        hook(name, "write")
+        publish_table(store, name, df, batch, replace_parts=replace_parts,
+                      before_commit=lambda n: hook(n, "commit"))
+
+    def put_raw(name: str, df: DataFrame) -> None:
+        hook(name, "write")
+        store.publish(name, df, batch=batch, before_commit=lambda n: hook(n, "commit"))
+
+    exists = store.exists
+
+    # raw item logs: keep every accepted-time log above the mark; they are
+    # the input from which item histories are rebuilt.
+    items_typed = validation.typed_item_logs(batch_feeds["item_logs"])
+    if not done("raw_item_logs"):
+        new_logs = items_typed
+        if exists("raw_item_logs"):
+            old = store.read("raw_item_logs")
+            mark = high_water_mark(validation.typed_item_logs(old.drop("loaded_timestamp")), "_time")
+            new_logs = newer_than(items_typed, "_time", mark)
+            new = new_logs.select(*[c for c in old.columns if c != "loaded_timestamp"]).withColumn(
+                "loaded_timestamp", at)
+            guard_schema(new, old)
+            put_raw("raw_item_logs", old.unionByName(new))
+        else:
+            put_raw("raw_item_logs", M.raw_table(batch_feeds["item_logs"], at, "raw_item_logs"))
+
+    # item history: rebuild the items that received logs in this batch
+    if not done("staging_item_logs") or not done("dim_items_scd"):
+        raw_logs = store.read("raw_item_logs").drop("loaded_timestamp")
+        if exists("staging_item_logs"):
+            # Items touched by this batch. Rebuilding an item from all of its
+            # logs is idempotent, so overlap rows and restarts are harmless.
+            touched = validation.loadable(items_typed, "item_logs").select("item_key").distinct()
+            rebuilt_all = M.staging_item_logs(raw_logs.join(touched, "item_key", "left_semi"))
+            for name in ("staging_item_logs", "dim_items_scd"):
+                if done(name):
+                    continue
+                old = store.read(name)
+                kept = old.join(touched, "item_key", "left_anti")
+                new = M.dim_items_scd(rebuilt_all) if name == "dim_items_scd" else rebuilt_all
+                guard_schema(new, old)
+                put(name, kept.unionByName(new))
+        else:
+            staged = M.staging_item_logs(raw_logs)
+            if not done("staging_item_logs"):
+                put("staging_item_logs", staged)
+            if not done("dim_items_scd"):
+                put("dim_items_scd", M.dim_items_scd(store.read("staging_item_logs")))
+    if not done("dim_items"):
+        put("dim_items", M.dim_items(store.read("dim_items_scd")))
+
+    # promotions and calendar: whole at every load
+    if not done("staging_promotions"):
+        put("staging_promotions", M.staging_promotions(batch_feeds["promotions"], at))
+    if not done("dim_promotions"):
+        put("dim_promotions", M.dim_promotions(store.read("staging_promotions"), at))
+    if not done("dim_time"):
+        put("dim_time", M.dim_time(spark))
+
+    # purchases: append above the staging mark
+    staged_batch = M.staging_purchase_logs(batch_feeds["purchase_logs"], at)
+    if not done("staging_purchase_logs"):
+        if exists("staging_purchase_logs"):
+            old = store.read("staging_purchase_logs")
+            mark = high_water_mark(old, "time_order_received_utc")
+            new = newer_than(staged_batch, "time_order_received_utc", mark)
+            guard_schema(new, old)
+            put("staging_purchase_logs", old.unionByName(new))
+        else:
+            put("staging_purchase_logs", staged_batch)
+
+    # order headers: upsert by order_id, rewriting touched months only
+    if not done("fact_order"):
+        if exists("fact_order"):
+            old = store.read("fact_order")
+            mark = high_water_mark(old, "order_timestamp")
+            orders = M.latest_orders(newer_than(staged_batch, "time_order_received_utc", mark))
+            new = M.fact_order(orders, at)
+            guard_schema(new, old)
+            _upsert_months(store, "fact_order", old, new, put)
+        else:
+            put("fact_order", M.fact_order(M.latest_orders(staged_batch), at))
+    if not done("dim_customer"):
+        put("dim_customer", M.dim_customer(store.read("fact_order")))
+
+    # order lines: replace all lines of every reloaded order
+    if not done("fact_order_item"):
+        scd_now, promos_now = store.read("dim_items_scd"), store.read("dim_promotions")
+        if exists("fact_order_item"):
+            old = store.read("fact_order_item")
+            mark = high_water_mark(old, "order_timestamp")
+            orders = M.latest_orders(newer_than(staged_batch, "time_order_received_utc", mark))
+            new = M.fact_order_item(orders, scd_now, promos_now, at)
+            guard_schema(new, old)
+            _replace_order_lines(store, old, orders, new, put)
+        else:
+            put("fact_order_item", M.fact_order_item(M.latest_orders(staged_batch),
+                                                     scd_now, promos_now, at))
+
+
+def _upsert_months(store, name, old, new, put) -> None:
+    """Replace rows of ``old`` whose ``order_id`` is in ``new``; rewrite only the
+    months that hold new rows or replaced rows."""
+    keys = new.select("order_id")
+    replaced = old.join(keys, "order_id", "left_semi")
+    months = touched_values(new.select(month_start("order_date").alias("m"))
+                            .unionByName(replaced.select(month_start("order_date").alias("m"))), "m")
+    if not months:
+        return
+    in_months = month_start("order_date").isin(*months)
+    kept = old.filter(in_months).join(keys, "order_id", "left_anti")
+    put(name, kept.unionByName(new), replace_parts=[str(m) for m in months])
+
+
+def _replace_order_lines(store, old, orders, new, put) -> None:
+    """Delete every line of the reloaded orders and insert their new lines."""
+    keys = orders.select(F.col("order_id"))
+    replaced = old.join(keys, "order_id", "left_semi")
+    months = touched_values(new.select(month_start("order_date").alias("m"))
+                            .unionByName(replaced.select(month_start("order_date").alias("m"))), "m")
+    if not months:
+        return
+    in_months = month_start("order_date").isin(*months)
+    kept = old.filter(in_months).join(keys, "order_id", "left_anti")
+    put("fact_order_item", kept.unionByName(new), replace_parts=[str(m) for m in months])
+
+
+def table_differences(a: DataFrame, b: DataFrame) -> int:
+    """Rows present in one table but not the other (multiset), ignoring load time."""
+    a = a.drop("loaded_timestamp")
+    b = b.drop("loaded_timestamp").select(*a.columns)
+    return a.exceptAll(b).count() + b.exceptAll(a).count()
+
+
+def load_time_for(at: _dt.datetime | None = None) -> Column:
+    return M.load_time(at)
