@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted event-time text: date, 'T' or one space, time, optional 1-6 digit
-# fraction, optional 'Z'. The text is read as UTC wall-clock time.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
+# Accepted event-time text: date, 'T' or one space, time of day (00:00:00 to
+# 23:59:59), optional 1-6 digit fraction, optional 'Z'. The text is read as
+# UTC wall-clock time; an impossible date is rejected by the cast.
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?Z?$"
 # Accepted calendar-day text.
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 # Accepted whole-number text: optional minus, digits.

@@ -39,7 +39,7 @@ def weekday_profile(orders: DataFrame, calendar: DataFrame) -> DataFrame:
                          "order_date")
     return joined.groupBy("day_of_week").agg(
         F.count("*").alias("orders"),
-        F.avg(F.col("total_basket_value").cast("double")).alias("avg_basket_value"),
+        F.avg("total_basket_value").cast("double").alias("avg_basket_value"),
         F.avg(F.col("delivery_distance_line_meters").cast("double")).alias("avg_distance"),
     )
 
@@ -48,8 +48,8 @@ def distance_band_fees(orders: DataFrame) -> DataFrame:
     band = F.floor(F.col("delivery_distance_line_meters") / F.lit(1000)).cast("int")
     return orders.groupBy(band.alias("band_km")).agg(
         F.count("*").alias("orders"),
-        F.avg(F.col("courier_base_fee").cast("double")).alias("avg_courier_fee"),
-        F.avg(F.col("service_fee").cast("double")).alias("avg_service_fee"),
+        F.avg("courier_base_fee").cast("double").alias("avg_courier_fee"),
+        F.avg("service_fee").cast("double").alias("avg_service_fee"),
     )
 
 
