@@ -313,3 +313,127 @@ def basket_size_by_month(spark, feeds_dir):
 def order_value_reconciliation(spark, feeds_dir):
     s = _star(spark, feeds_dir)
     return R.order_value_reconciliation(s.fact_order, s.fact_order_item)
+
+
+# -- batch loads -------------------------------------------------------------------
+
+# Two time-ordered batches: before the cutoff, and from the overlap start on.
+BATCH_CUTOFF = "2024-01-01"
+BATCH_OVERLAP_FROM = "2023-12-01"
+
+
+def _batches(spark, feeds_dir):
+    feeds = read_feeds(spark, feeds_dir)
+    il1, il2 = PL.split_batches(feeds["item_logs"], "time_log_created_utc",
+                                BATCH_CUTOFF, BATCH_OVERLAP_FROM)
+    pl1, pl2 = PL.split_batches(feeds["purchase_logs"], "time_order_received_utc",
+                                BATCH_CUTOFF, BATCH_OVERLAP_FROM)
+    b1 = {"item_logs": il1, "purchase_logs": pl1, "promotions": feeds["promotions"]}
+    b2 = {"item_logs": il2, "purchase_logs": pl2, "promotions": feeds["promotions"]}
+    return feeds, b1, b2
+
+
+def _two_batch_load(spark, feeds_dir, only=None):
+    store = PL.new_warehouse(spark, "incremental")
+    _, b1, b2 = _batches(spark, feeds_dir)
+    PL.load_batch(spark, store, b1, "B1", only=only)
+    PL.load_batch(spark, store, b2, "B2", only=only)
+    return store
+
+
+def incremental_purchase_append(spark, feeds_dir):
+    store = _two_batch_load(spark, feeds_dir, only={"staging_purchase_logs"})
+    return store.read("staging_purchase_logs")
+
+
+def incremental_item_history(spark, feeds_dir):
+    store = _two_batch_load(spark, feeds_dir, only={"staging_item_logs", "dim_items_scd"})
+    return store.read("dim_items_scd")
+
+
+def incremental_fact_order(spark, feeds_dir):
+    store = _two_batch_load(spark, feeds_dir, only={"fact_order"})
+    return store.read("fact_order")
+
+
+def incremental_fact_order_item(spark, feeds_dir):
+    store = _two_batch_load(spark, feeds_dir, only={"fact_order_item"})
+    return store.read("fact_order_item")
+
+
+def _against_full_build(spark, feeds_dir, store, col="rows_differing"):
+    full = PL.new_warehouse(spark, "full")
+    PL.build(spark, read_feeds(spark, feeds_dir), full)
+    rows = []
+    for name in PL.STAGING_AND_CORE:
+        got = store.read(name)
+        rows.append((name, got.count(), PL.table_differences(got, full.read(name))))
+    return spark.createDataFrame(rows, f"table_name string, row_count bigint, {col} bigint")
+
+
+def incremental_star_schema(spark, feeds_dir):
+    """Load B1 then B2 and compare every staging and core table with a full build."""
+    return _against_full_build(spark, feeds_dir, _two_batch_load(spark, feeds_dir))
+
+
+def resume_after_stop(spark, feeds_dir, stop_table: str = "fact_order", stop_phase: str = "commit"):
+    """Stop the B2 load while ``stop_table`` is being published, then restart it."""
+    store = PL.new_warehouse(spark, "resume")
+    _, b1, b2 = _batches(spark, feeds_dir)
+    PL.load_batch(spark, store, b1, "B1")
+
+    def stop(table, phase):
+        if table == stop_table and phase == stop_phase:
+            raise PL.StopLoad(f"stopped while publishing {table}")
+
+    try:
+        PL.load_batch(spark, store, b2, "B2", stop=stop)
+    except PL.StopLoad:
+        pass
+    PL.load_batch(spark, store, b2, "B2")
+    return _against_full_build(spark, feeds_dir, store)
+
+
+def replay_batch_noop(spark, feeds_dir):
+    """Load B2 a second time and count the rows it changed in every table."""
+    store = PL.new_warehouse(spark, "replay")
+    _, b1, b2 = _batches(spark, feeds_dir)
+    PL.load_batch(spark, store, b1, "B1")
+    PL.load_batch(spark, store, b2, "B2")
+    before = {n: store.latest_seq(n) for n in PL.STAGING_AND_CORE}
+    PL.load_batch(spark, store, b2, "B2-replay", resume=False)
+    rows = []
+    for name in PL.STAGING_AND_CORE:
+        after = store.read(name)
+        rows.append((name, after.count(),
+                     PL.table_differences(after, store.read(name, before[name]))))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, rows_changed bigint")
+
+
+# -- streaming ---------------------------------------------------------------------
+
+def _stream(spark, feeds_dir, tables, with_lines=False):
+    from shelfstar.streaming.orders import run_order_stream
+    store = PL.new_warehouse(spark, "stream")
+    scd_df = promos = None
+    if with_lines:
+        s = _star(spark, feeds_dir)
+        side = PL.new_warehouse(spark, "stream-dims")
+        PL.publish_table(side, "dim_items_scd", s.dim_items_scd, "full")
+        PL.publish_table(side, "dim_promotions", s.dim_promotions, "full")
+        scd_df, promos = side.read("dim_items_scd"), side.read("dim_promotions")
+    run_order_stream(spark, f"{feeds_dir.rstrip('/')}/purchase_logs.parquet", store, tables,
+                     scd_df, promos)
+    return store
+
+
+def stream_fact_order(spark, feeds_dir):
+    return _stream(spark, feeds_dir, ("fact_order",)).read("fact_order")
+
+
+def stream_fact_order_item(spark, feeds_dir):
+    return _stream(spark, feeds_dir, ("fact_order_item",), with_lines=True).read("fact_order_item")
+
+
+def stream_daily_order_totals(spark, feeds_dir):
+    return _stream(spark, feeds_dir, ("daily_order_totals",)).read("daily_order_totals")

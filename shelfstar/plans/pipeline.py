@@ -164,9 +164,47 @@ class StopLoad(RuntimeError):
     """Raised by a stop hook to interrupt a load, as a crash would."""
 
 
+# Tables each table's load reads, so a partial load can include them.
+_NEEDS = {
+    "staging_item_logs": {"raw_item_logs"},
+    "dim_items_scd": {"raw_item_logs", "staging_item_logs"},
+    "dim_items": {"dim_items_scd"},
+    "dim_promotions": {"staging_promotions"},
+    "dim_customer": {"fact_order"},
+    "fact_order_item": {"dim_items_scd", "dim_promotions"},
+}
+
+
+def _closure(tables) -> set[str]:
+    out = set(tables)
+    while True:
+        more = set().union(*[_NEEDS.get(t, set()) for t in out]) - out
+        if not more:
+            return out
+        out |= more
+
+
+def append_newer(store: TableStore, name: str, batch: DataFrame, ts: str, batch_id: str,
+                 put: Callable | None = None) -> None:
+    """Append the batch rows strictly after the target's high-water mark.
+
+    An empty or missing target takes every row. A batch whose columns or
+    types differ from the target is rejected and the target is unchanged.
+    """
+    put = put or (lambda n, df: publish_table(store, n, df, batch_id))
+    if not store.exists(name):
+        put(name, batch)
+        return
+    old = store.read(name)
+    guard_schema(batch, old)
+    mark = high_water_mark(old, ts)
+    put(name, old.unionByName(newer_than(batch, ts, mark)))
+
+
 def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, DataFrame],
                batch: str, at: Column | None = None, resume: bool = True,
-               stop: Callable[[str, str], None] | None = None) -> None:
+               stop: Callable[[str, str], None] | None = None,
+               only=None) -> None:
     """Apply one batch of feed rows to the warehouse.
 
     ``batch_feeds`` holds the batch's item logs and purchases and the whole
@@ -174,10 +212,14 @@ def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, Da
     holds ``batch`` are skipped, so re-running a stopped load finishes it.
     ``stop(table, phase)`` is called before writing (``'write'``) and before
     committing (``'commit'``) each table, and may raise to interrupt.
+    ``only`` limits the load to some tables (and the tables they read).
     """
     at = at if at is not None else M.load_time()
+    wanted = None if only is None else _closure(only)
 
     def done(name: str) -> bool:
+        if wanted is not None and name not in wanted:
+            return True
         return resume and store.committed_batch(name) == batch
 
     def hook(name: str, phase: str) -> None:
@@ -247,14 +289,8 @@ def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, Da
     # purchases: append above the staging mark
     staged_batch = M.staging_purchase_logs(batch_feeds["purchase_logs"], at)
     if not done("staging_purchase_logs"):
-        if exists("staging_purchase_logs"):
-            old = store.read("staging_purchase_logs")
-            mark = high_water_mark(old, "time_order_received_utc")
-            new = newer_than(staged_batch, "time_order_received_utc", mark)
-            guard_schema(new, old)
-            put("staging_purchase_logs", old.unionByName(new))
-        else:
-            put("staging_purchase_logs", staged_batch)
+        append_newer(store, "staging_purchase_logs", staged_batch, "time_order_received_utc",
+                     batch, put=put)
 
     # order headers: upsert by order_id, rewriting touched months only
     if not done("fact_order"):

@@ -99,12 +99,19 @@ class TableStore:
     def _commit_dir_of(path: str) -> str:
         return path.rsplit("/", 1)[0]
 
-    def commit_record(self, name: str) -> dict | None:
-        """The latest commit record of a table, or None if never published."""
+    def commit_record(self, name: str, seq: int | None = None) -> dict | None:
+        """A commit record of a table (the latest unless ``seq`` is given), or
+        None if the table was never published."""
         seqs = self._commit_seqs(name)
         if not seqs:
             return None
-        return json.loads(self._read_text(f"{self._commit_dir(name)}/{seqs[-1]:010d}.json"))
+        seq = seqs[-1] if seq is None else seq
+        return json.loads(self._read_text(f"{self._commit_dir(name)}/{seq:010d}.json"))
+
+    def latest_seq(self, name: str) -> int | None:
+        """Sequence number of the latest commit, to read that version later."""
+        seqs = self._commit_seqs(name)
+        return seqs[-1] if seqs else None
 
     def exists(self, name: str) -> bool:
         return self.commit_record(name) is not None
@@ -114,15 +121,15 @@ class TableStore:
         return None if rec is None else rec.get("batch")
 
     # -- reading ------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        """The published version of a table.
+    def read(self, name: str, seq: int | None = None) -> DataFrame:
+        """The published version of a table (or the version of commit ``seq``).
 
         Partition values listed in the commit come from their own version
         directories; every other partition comes from the base version.
         Each directory is read with a partition filter, so only the listed
         partitions of it are scanned.
         """
-        rec = self.commit_record(name)
+        rec = self.commit_record(name, seq)
         if rec is None:
             raise FileNotFoundError(f"table {name} has not been published")
         schema = StructType.fromJson(rec["schema"])
