@@ -77,15 +77,24 @@ def is_json_object(c: str | Column) -> Column:
     return F.json_object_keys(c).isNotNull() & c.rlike(r"\}\s*$")
 
 
-def is_json_object_array(c: str | Column) -> Column:
+def json_array_of(c: str | Column, element_schema: str) -> Column:
+    """Parse a JSON array of objects with one ``from_json`` call.
+
+    Returns the parsed array, or NULL when the text is not an array whose
+    elements are all objects. ``from_json`` alone would accept a lone object
+    (wrapping it in an array) or text after the closing bracket, so the first
+    and last non-blank characters are checked as well; both checks are
+    constant-time.
+    """
+    c = _col(c)
+    parsed = F.from_json(c, f"array<{element_schema}>")
+    framed = (F.substring(F.ltrim(c), 1, 1) == "[") & (F.substring(F.rtrim(c), -1, 1) == "]")
+    return F.when(framed & F.forall(parsed, lambda e: e.isNotNull()), parsed)
+
+
+def is_json_object_array(c: str | Column, element_schema: str = "struct<>") -> Column:
     """True when the text is a JSON array whose elements are all objects."""
-    elements = F.from_json(_col(c), "array<string>")
-    return (
-        F.json_array_length(_col(c)).isNotNull()
-        & elements.isNotNull()
-        & F.forall(elements, lambda e: e.isNotNull() & e.startswith("{"))
-        & _col(c).rlike(r"\]\s*$")
-    )
+    return json_array_of(c, element_schema).isNotNull()
 
 
 def strip_space(c: str | Column) -> Column:

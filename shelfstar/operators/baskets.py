@@ -19,25 +19,27 @@ MESSAGE_COLS = [
 ]
 
 
-def latest_message_per_order(staged: DataFrame) -> DataFrame:
+def latest_message_per_order(staged: DataFrame, with_basket: bool = True) -> DataFrame:
     """One row per ``purchase_key``: its message with the latest time.
 
     A ``max`` over a struct led by the time is a plain aggregate, so it is
     combined map-side before the shuffle: a customer or order with very many
     messages never gathers them all in one task. Ties at the latest time are
-    broken by the remaining fields, so the choice is deterministic.
+    broken by the remaining fields, so the choice is deterministic. The basket
+    comes last in that order, so leaving it out (``with_basket=False``, for
+    headers only) picks the same header without moving basket text.
     """
+    cols = MESSAGE_COLS if with_basket else MESSAGE_COLS[:-1]
     latest = staged.groupBy("purchase_key").agg(
-        F.max(F.struct(*[F.col(c) for c in MESSAGE_COLS])).alias("_m")
+        F.max(F.struct(*[F.col(c) for c in cols])).alias("_m")
     )
-    return latest.select("purchase_key", *[F.col(f"_m.{c}").alias(c) for c in MESSAGE_COLS])
+    return latest.select("purchase_key", *[F.col(f"_m.{c}").alias(c) for c in cols])
 
 
 def parsed_basket(basket: str = "basket_items"):
     """The basket as an array of (item_key, item_count text); NULL if not a
     JSON array of objects."""
-    return F.when(P.is_json_object_array(F.col(basket)),
-                  F.from_json(F.col(basket), BASKET))
+    return P.json_array_of(basket, BASKET[len("array<"):-1])
 
 
 def basket_elements(orders: DataFrame, basket: str = "basket_items",

@@ -81,25 +81,33 @@ def duplicate_or_null_keys(df: DataFrame, table: str, key: str) -> DataFrame:
 
 
 def assert_unique_key(df: DataFrame, table: str, keys: Sequence[str],
-                      not_null: Sequence[str] = ()) -> None:
-    """Raise if a key is repeated or NULL, or a not-null column holds NULL.
+                      not_null: Sequence[str] = ()) -> int:
+    """Raise if a key is repeated or NULL, or a not-null column holds NULL;
+    return the number of rows.
 
-    One aggregation over the key; only offending keys reach the driver, and
-    at most a handful of them are fetched for the message.
+    One aggregation job: counts per key (combined map-side), then one summary
+    row with the total, the offending keys and the NULL counts.
     """
     keys = list(keys)
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    bad = df.groupBy(*keys).count().filter(null_key | (F.col("count") > 1))
-    sample = bad.take(3)
-    if sample:
+    per_key = df.groupBy(*keys).agg(
+        F.count("*").alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in not_null],
+    )
+    summary = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.count_if(null_key | (F.col("_n") > 1)).alias("bad_keys"),
+        *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(c) for c in not_null],
+    ).first()
+    if summary["bad_keys"]:
+        sample = per_key.filter(null_key | (F.col("_n") > 1)).select(*keys, "_n").take(3)
         raise ContractError(f"{table}: key {keys} repeated or null, e.g. {sample}")
-    if not_null:
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in not_null]).first()
-        nulls = {c: counts[c] for c in not_null if counts[c]}
-        if nulls:
-            raise ContractError(f"{table}: nulls in not-null columns {nulls}")
+    nulls = {c: summary[c] for c in not_null if summary[c]}
+    if nulls:
+        raise ContractError(f"{table}: nulls in not-null columns {nulls}")
+    return int(summary["rows"])
 
 
 def null_counts(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:

@@ -3,12 +3,13 @@
 Point-in-time join
     An equi-join on the item followed by a range filter does work proportional
     to lines x versions for each item, and puts every line of a hot item in one
-    task. Instead, lines and versions are unioned and sorted by time inside
-    (item, day) buckets: each line takes the latest version that started at or
-    before it (a running ``last``), and lines whose day holds no earlier
-    version take the last version of the nearest earlier day through a small
-    per-(item, day) link table. Cost is one shuffle of lines plus versions and
-    is linear in their sum, however long an item's history is.
+    task. Instead, each version is copied into the (item, day) buckets of the
+    days it is valid on, and lines and versions are unioned and sorted by time
+    inside those buckets: each line takes the latest version that started at
+    or before it (a running ``last``). That is one shuffle and one sort, linear
+    in lines plus version-days. Version-days are bounded by items x days of
+    the order period, not by the number of orders, and a hot item's bucket
+    holds one day of its lines with only the versions valid that day.
 
 Date-range join
     Each promotion is expanded into the days it covers, clipped to the days the
@@ -34,6 +35,7 @@ def point_in_time_join(
     version_id: str = "log_item_id",
     version_cols: Sequence[str] = (),
     line_key: str | None = None,
+    span: tuple | None = None,
 ) -> DataFrame:
     """Attach to each line the version of its key valid at ``lines[at]``.
 
@@ -42,39 +44,43 @@ def point_in_time_join(
     ``valid_from`` wins. Versions of one key must not overlap, as in a type-2
     history. Unmatched lines keep NULL version columns. Output: the line
     columns plus ``version_id``, ``valid_from`` and ``version_cols``.
+
+    ``span`` is the (first, last) day of the lines' times; open versions are
+    copied up to its last day. It is computed from the lines when not given.
     """
     line_key = line_key or key
     vcols = [version_id, valid_from, valid_to, *version_cols]
     line_cols = lines.columns
+    lo, hi = span if span is not None else date_span(
+        lines.select(F.to_date(at).alias("_d")), "_d")
+    if lo is None:
+        return lines.select(*line_cols, *[F.lit(None).cast(versions.schema[c].dataType).alias(c)
+                                          for c in [version_id, valid_from, *version_cols]])
     left = lines.select(
         F.col(line_key).alias("_k"),
         F.col(at).alias("_t"),
         F.lit(1).alias("_kind"),
         F.struct(*[F.col(c) for c in line_cols]).alias("_line"),
+        F.to_date(at).alias("_day"),
     )
+    # Each version is copied into every day it is valid on (clipped to the
+    # lines' span), so a line's own (key, day) bucket holds every candidate.
+    first = F.greatest(F.to_date(valid_from), F.lit(lo))
+    last = F.least(F.coalesce(F.to_date(valid_to), F.lit(hi)), F.lit(hi))
     right = versions.filter(F.col(valid_from).isNotNull()).select(
         F.col(key).alias("_k"),
         F.col(valid_from).alias("_t"),
         F.lit(0).alias("_kind"),
         F.struct(*[F.col(c) for c in vcols]).alias("_ver"),
+        F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 DAY")))).alias("_day"),
     )
-    u = left.unionByName(right, allowMissingColumns=True).withColumn("_day", F.to_date("_t"))
+    u = left.unionByName(right, allowMissingColumns=True)
     # Versions sort before lines at the same instant, so a line at a change
     # instant sees the version that starts there.
     w = Window.partitionBy("_k", "_day").orderBy("_t", "_kind").rowsBetween(
         Window.unboundedPreceding, 0
     )
-    u = u.withColumn("_cur", F.last("_ver", ignorenulls=True).over(w))
-    per_day = u.groupBy("_k", "_day").agg(
-        F.max(F.when(F.col("_kind") == 0, F.struct(F.col("_t").alias("t"), F.col("_ver").alias("v")))).alias("_last")
-    )
-    wd = Window.partitionBy("_k").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    links = per_day.select(
-        "_k", "_day", F.last("_last", ignorenulls=True).over(wd).alias("_before")
-    )
-    got = u.filter(F.col("_kind") == 1).join(links, ["_k", "_day"])
-    ver = F.coalesce(F.col("_cur"), F.col("_before.v"))
-    got = got.withColumn("_v", ver)
+    got = u.withColumn("_v", F.last("_ver", ignorenulls=True).over(w)).filter(F.col("_kind") == 1)
     hit = F.col("_v").isNotNull() & (
         F.col(f"_v.{valid_to}").isNull() | (F.col("_t") <= F.col(f"_v.{valid_to}"))
     )

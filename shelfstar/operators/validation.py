@@ -29,8 +29,12 @@ QUARANTINE_RULES = {
 }
 
 
-def typed_purchases(feed: DataFrame) -> DataFrame:
-    """Purchase feed with typed columns and the list of broken rules."""
+def typed_purchases(feed: DataFrame, quarantine_only: bool = False) -> DataFrame:
+    """Purchase feed with typed columns and the list of broken rules.
+
+    With ``quarantine_only`` the basket rule, which parses the whole basket,
+    is not evaluated: staging needs only the rules that keep a row out.
+    """
     t = P.parse_utc_time("time_order_received_utc")
     dist = P.parse_int("delivery_distance_line_meters")
     fees = {c: P.parse_money(c) for c in
@@ -42,8 +46,10 @@ def typed_purchases(feed: DataFrame) -> DataFrame:
     rules = [
         ("bad_time", t.isNull()),
         ("bad_number", bad_number),
-        ("bad_basket", basket.isNotNull() & ~F.coalesce(P.is_json_object_array(basket), F.lit(False))),
     ]
+    if not quarantine_only:
+        rules.append(("bad_basket", basket.isNotNull()
+                      & ~F.coalesce(P.is_json_object_array(basket, "struct<item_key:string>"), F.lit(False))))
     return feed.select(
         "*",
         t.alias("_time"),

@@ -93,8 +93,9 @@ def check_scd2_versions(t: Tables) -> DataFrame:
 
 def check_version_coverage(t: Tables) -> DataFrame:
     lines = t["fact_order_item"].select("order_item_id", "order_id", "item_id", "order_timestamp")
+    span = temporal.date_span(t["fact_order"], "order_date")
     matched = temporal.point_in_time_join(lines, t["dim_items_scd"], key="item_key",
-                                          at="order_timestamp", line_key="item_id")
+                                          at="order_timestamp", line_key="item_id", span=span)
     return matched.filter(F.col("log_item_id").isNull()).select(
         "order_item_id", "order_id", "item_id", "order_timestamp")
 

@@ -120,13 +120,13 @@ def basket_lines(spark, feeds_dir):
 
 def order_line_item_version(spark, feeds_dir):
     s = _star(spark, feeds_dir)
-    return M.order_line_item_version(s.orders, s.dim_items_scd).select(
+    return M.order_line_item_version(s.orders, s.dim_items_scd, span=s.order_span).select(
         "order_id", "item_id", "order_timestamp", "item_count", "log_item_id", "record_valid_from")
 
 
 def order_line_promotion(spark, feeds_dir):
     s = _star(spark, feeds_dir)
-    return M.order_line_promotion(s.orders, s.dim_items_scd, s.dim_promotions)
+    return M.order_line_promotion(s.orders, s.dim_items_scd, s.dim_promotions, span=s.order_span)
 
 
 def fact_order_item(spark, feeds_dir):

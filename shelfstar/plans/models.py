@@ -49,7 +49,8 @@ def staging_purchase_logs(purchases: DataFrame, at: Column) -> DataFrame:
 
     Repeated and re-sent messages are all kept; the basket stays text.
     """
-    typed = validation.loadable(validation.typed_purchases(purchases), "purchase_logs")
+    typed = validation.loadable(validation.typed_purchases(purchases, quarantine_only=True),
+                               "purchase_logs")
     out = typed.select(
         F.col("_time").alias("time_order_received_utc"),
         "purchase_key",
@@ -141,9 +142,11 @@ def dim_time(spark: SparkSession, start: str = CALENDAR_START,
 
 # -- core facts -----------------------------------------------------------------
 
-def latest_orders(staged_purchases: DataFrame) -> DataFrame:
-    """Each order's latest purchase message, with header columns renamed."""
-    latest = baskets.latest_message_per_order(staged_purchases)
+def latest_orders(staged_purchases: DataFrame, headers_only: bool = False) -> DataFrame:
+    """Each order's latest purchase message, with header columns renamed
+    (and the basket text unless ``headers_only``)."""
+    latest = baskets.latest_message_per_order(staged_purchases, with_basket=not headers_only)
+    cols = [] if headers_only else ["basket_items"]
     return latest.select(
         F.col("purchase_key").alias("order_id"),
         F.col("customer_key").alias("customer_id"),
@@ -153,16 +156,15 @@ def latest_orders(staged_purchases: DataFrame) -> DataFrame:
         "service_fee",
         "courier_base_fee",
         "total_basket_value",
-        "basket_items",
+        *cols,
     )
 
 
 def fact_order(orders: DataFrame, at: Column) -> DataFrame:
     """One header per order from its latest message (``orders`` is
     :func:`latest_orders`)."""
-    return enforce_contract(
-        orders.drop("basket_items").withColumn("loaded_timestamp", at), "fact_order"
-    )
+    headers = orders.drop("basket_items") if "basket_items" in orders.columns else orders
+    return enforce_contract(headers.withColumn("loaded_timestamp", at), "fact_order")
 
 
 def dim_customer(orders: DataFrame) -> DataFrame:
@@ -206,11 +208,12 @@ ITEM_ATTRS = ["product_name", "brand_name", "item_category", "currency",
 
 
 def order_line_item_version(orders: DataFrame, items_scd: DataFrame,
-                            version_cols=()) -> DataFrame:
+                            version_cols=(), span: tuple | None = None) -> DataFrame:
     """Each order line with the item version valid at its order time."""
+    span = span if span is not None else temporal.date_span(orders, "order_date")
     return temporal.point_in_time_join(
         order_lines(orders), items_scd, key="item_key", at="order_timestamp",
-        line_key="item_id", version_cols=version_cols,
+        line_key="item_id", version_cols=version_cols, span=span,
     )
 
 
@@ -221,12 +224,10 @@ def promotion_days(promos: DataFrame, lo, hi) -> DataFrame:
 
 
 def order_line_promotion(orders: DataFrame, items_scd: DataFrame,
-                         promos: DataFrame) -> DataFrame:
+                         promos: DataFrame, span: tuple | None = None) -> DataFrame:
     """Every (line, active promotion of its item on the order date) pair."""
-    lines = order_line_item_version(orders, items_scd).withColumn(
-        "order_date", F.to_date("order_timestamp")
-    )
-    lo, hi = temporal.date_span(orders, "order_date")
+    lo, hi = span if span is not None else temporal.date_span(orders, "order_date")
+    lines = order_line_item_version(orders, items_scd, span=(lo, hi))
     days = promotion_days(promos, lo, hi).select(
         F.col("item_key").alias("item_id"), "order_date", "promo_id",
         "promo_start_date", "promo_end_date", "discount_in_percentage",
@@ -246,8 +247,8 @@ def fact_order_item(orders: DataFrame, items_scd: DataFrame, promos: DataFrame,
     discount, NULL lowest, then smallest ``promo_id``), so the join adds at
     most one row per line. The discount is reported, never applied.
     """
-    lines = order_line_item_version(orders, items_scd, version_cols=ITEM_ATTRS)
     lo, hi = span if span is not None else temporal.date_span(orders, "order_date")
+    lines = order_line_item_version(orders, items_scd, version_cols=ITEM_ATTRS, span=(lo, hi))
     best = temporal.best_per_key_day(
         promotion_days(promos, lo, hi), "item_key", "order_date",
         rank_desc="discount_in_percentage", tiebreak="promo_id",

@@ -68,12 +68,15 @@ def new_warehouse(spark: SparkSession, label: str = "warehouse") -> TableStore:
     return TableStore(spark, root)
 
 
-def _table_checks(name: str) -> Callable[[DataFrame], None]:
-    def run(written: DataFrame) -> None:
+def _table_checks(name: str) -> Callable[[DataFrame], int]:
+    """Contract, key and not-null checks on the written files; returns the
+    row count, recorded in the commit."""
+    def run(written: DataFrame) -> int:
         Q.enforce_contract(written, name)
         key = _KEYS.get(name)
         if key is not None and name not in _REPORTED_KEYS:
-            Q.assert_unique_key(written, name, [key], _NOT_NULL.get(name, ()))
+            return Q.assert_unique_key(written, name, [key], _NOT_NULL.get(name, ()))
+        return written.count()
     return run
 
 
@@ -120,7 +123,7 @@ def build(spark: SparkSession, feeds: dict[str, DataFrame], store: TableStore,
         "dim_items": lambda: M.dim_items(r("dim_items_scd")),
         "dim_promotions": lambda: M.dim_promotions(r("staging_promotions"), at),
         "dim_time": lambda: M.dim_time(spark),
-        "fact_order": lambda: M.fact_order(M.latest_orders(r("staging_purchase_logs")), at),
+        "fact_order": lambda: M.fact_order(M.latest_orders(r("staging_purchase_logs"), headers_only=True), at),
         "dim_customer": lambda: M.dim_customer(r("fact_order")),
         "fact_order_item": lambda: M.fact_order_item(
             M.latest_orders(r("staging_purchase_logs")), r("dim_items_scd"),
@@ -128,7 +131,7 @@ def build(spark: SparkSession, feeds: dict[str, DataFrame], store: TableStore,
     }
     for name in BUILD_ORDER:
         publish_table(store, name, steps[name](), batch)
-    return {name: store.read(name).count() for name in BUILD_ORDER}
+    return {name: store.commit_record(name)["rows"] for name in BUILD_ORDER}
 
 
 def audit(spark: SparkSession, store: TableStore, batch: str = "audit") -> DataFrame:

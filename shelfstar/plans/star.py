@@ -82,7 +82,7 @@ class StarSchema:
 
     @cached_property
     def fact_order(self) -> DataFrame:
-        return M.fact_order(self.orders, self.at)
+        return M.fact_order(M.latest_orders(self.staging_purchase_logs, headers_only=True), self.at)
 
     @cached_property
     def dim_customer(self) -> DataFrame:

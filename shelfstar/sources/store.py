@@ -168,7 +168,7 @@ class TableStore:
         partition_by: str | None = None,
         hide_partition: bool = False,
         replace_parts: Iterable | None = None,
-        checks: Callable[[DataFrame], None] | None = None,
+        checks: Callable[[DataFrame], int | None] | None = None,
         before_commit: Callable[[str], None] | None = None,
     ) -> str:
         """Write ``df`` as a new version of ``name`` and make it visible.
@@ -179,7 +179,8 @@ class TableStore:
         values are taken from ``df`` and the other partitions keep their
         current directories; otherwise the whole table is replaced.
         ``checks`` runs on the written files before the commit; if it raises,
-        the table stays as it was.
+        the table stays as it was. A row count it returns is kept in the
+        commit record (``rows``).
         """
         version = f"v{uuid.uuid4().hex[:16]}"
         path = self._data_dir(name, version)
@@ -187,9 +188,10 @@ class TableStore:
         if partition_by is not None:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
+        rows = None
         if checks is not None:
             written = self.spark.read.schema(df.schema).parquet(path)
-            checks(written.drop(partition_by) if partition_by and hide_partition else written)
+            rows = checks(written.drop(partition_by) if partition_by and hide_partition else written)
         if before_commit is not None:
             before_commit(name)
         prev = self.commit_record(name)
@@ -206,6 +208,7 @@ class TableStore:
             "partition_by": partition_by,
             "hide_partition": hide_partition,
             "parts": parts,
+            "rows": rows if replace_parts is None else None,
         }
         seqs = self._commit_seqs(name)
         seq = (seqs[-1] + 1) if seqs else 1
