@@ -346,7 +346,7 @@ FROM matched m JOIN dim_promos p
   ON p.item_key = m.item_id AND p.promo_start_date <= m.order_date AND m.order_date <= p.promo_end_date
 """
 
-FACT_ORDER_ITEM_SQL = _with(TYPED_PURCHASES, TYPED_ITEMS, TYPED_PROMOTIONS, LINES) + """,
+FACT_LINES = """
 best AS (
     SELECT * FROM (
         SELECT m.order_id, m.item_id, p.promo_id, p.discount_in_percentage,
@@ -356,15 +356,189 @@ best AS (
           ON p.item_key = m.item_id AND p.promo_start_date <= m.order_date AND m.order_date <= p.promo_end_date
         WHERE m.log_item_id IS NOT NULL
     ) WHERE prn = 1
-)
-SELECT m.customer_id, m.order_id,
-    md5(m.order_id || m.item_id || CAST(m.order_timestamp AS VARCHAR)) AS order_item_id,
-    m.item_id, m.order_date, m.order_timestamp, m.product_name, m.brand_name, m.item_category,
-    m.item_count, m.currency, m.product_base_price AS product_price,
-    m.product_base_price_ex_vat AS product_price_ex_vat, m.weight_in_grams,
-    b.promo_id IS NOT NULL AS had_promotion, b.promo_id,
-    CASE WHEN b.promo_id IS NOT NULL THEN b.discount_in_percentage ELSE 0 END AS discount
-FROM matched m LEFT JOIN best b ON b.order_id = m.order_id AND b.item_id = m.item_id
+),
+foi AS (
+    SELECT m.customer_id, m.order_id,
+        md5(m.order_id || m.item_id || CAST(m.order_timestamp AS VARCHAR)) AS order_item_id,
+        m.item_id, m.order_date, m.order_timestamp, m.product_name, m.brand_name, m.item_category,
+        m.item_count, m.currency, m.product_base_price AS product_price,
+        m.product_base_price_ex_vat AS product_price_ex_vat, m.weight_in_grams,
+        b.promo_id IS NOT NULL AS had_promotion, b.promo_id,
+        CASE WHEN b.promo_id IS NOT NULL THEN b.discount_in_percentage ELSE 0 END AS discount
+    FROM matched m LEFT JOIN best b ON b.order_id = m.order_id AND b.item_id = m.item_id
+)"""
+
+_ALL = (TYPED_PURCHASES, TYPED_ITEMS, TYPED_PROMOTIONS, LINES, FACT_LINES)
+
+FACT_ORDER_ITEM_SQL = _with(*_ALL) + "SELECT * FROM foi\n"
+
+_LIST_VALUE = "CAST(sum(CAST(item_count AS DECIMAL(10,0)) * product_price) AS DECIMAL(38,4))"
+
+TOP_ITEMS_MONTHLY_SQL = _with(*_ALL) + """
+SELECT month, CAST(rank AS INTEGER) AS rank, item_id, units FROM (
+    SELECT month, item_id, units,
+        row_number() OVER (PARTITION BY month ORDER BY units DESC, item_id) AS rank
+    FROM (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, item_id, CAST(sum(item_count) AS BIGINT) AS units
+          FROM foi GROUP BY 1, 2) WHERE units IS NOT NULL
+) WHERE rank <= 10
+"""
+
+DAILY_ITEM_SALES_SQL = _with(*_ALL) + f"""
+SELECT order_date, item_id, count(*) AS lines, CAST(sum(item_count) AS BIGINT) AS units,
+    {_LIST_VALUE} AS list_value,
+    CAST(coalesce(sum(CASE WHEN had_promotion THEN item_count END), 0) AS BIGINT) AS promo_units
+FROM foi GROUP BY order_date, item_id
+"""
+
+MONTHLY_CATEGORY_SALES_SQL = _with(*_ALL) + f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, item_category,
+    count(DISTINCT order_id) AS orders, CAST(sum(item_count) AS BIGINT) AS units,
+    {_LIST_VALUE} AS list_value
+FROM foi GROUP BY 1, 2
+"""
+
+PROMOTION_PERFORMANCE_SQL = _with(*_ALL) + f""",
+sold AS (SELECT promo_id, count(*) AS lines, sum(item_count) AS units, {_LIST_VALUE} AS list_value
+         FROM foi WHERE promo_id IS NOT NULL GROUP BY promo_id)
+SELECT p.promo_id, coalesce(s.lines, 0) AS lines, CAST(coalesce(s.units, 0) AS BIGINT) AS units, s.list_value
+FROM (SELECT DISTINCT promo_id FROM dim_promos) p LEFT JOIN sold s ON s.promo_id = p.promo_id
+"""
+
+PROMOTION_UPLIFT_SQL = _with(*_ALL) + """,
+period AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2022-01-01', DATE '2024-12-31', INTERVAL 1 DAY) AS r(d)),
+pdays AS (SELECT DISTINCT p.item_key AS item_id, day FROM dim_promos p JOIN period
+          ON p.promo_start_date <= day AND day <= p.promo_end_date),
+pcount AS (SELECT item_id, CAST(count(*) AS INTEGER) AS promo_days FROM pdays GROUP BY item_id),
+units AS (
+    SELECT f.item_id,
+        CAST(coalesce(sum(CASE WHEN d.day IS NOT NULL THEN f.item_count END), 0) AS BIGINT) AS promo_units,
+        CAST(coalesce(sum(CASE WHEN d.day IS NULL THEN f.item_count END), 0) AS BIGINT) AS other_units
+    FROM foi f LEFT JOIN pdays d ON d.item_id = f.item_id AND d.day = f.order_date
+    GROUP BY f.item_id)
+SELECT u.item_id, c.promo_days, 1095 - c.promo_days AS other_days, u.promo_units, u.other_units,
+    CASE WHEN u.other_units <> 0 AND 1095 - c.promo_days <> 0
+         THEN (u.promo_units / c.promo_days) / (u.other_units / (1095 - c.promo_days)) END AS uplift
+FROM units u JOIN pcount c ON c.item_id = u.item_id
+"""
+
+CUSTOMER_COHORTS_SQL = _with(TYPED_PURCHASES) + """,
+firsts AS (SELECT customer_id, date_trunc('month', min(order_date)) AS cohort_month FROM orders GROUP BY 1),
+active AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS m FROM orders),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT CAST(f.cohort_month AS DATE) AS cohort_month,
+    CAST(date_diff('month', f.cohort_month, a.m) AS INTEGER) AS month_offset,
+    count(*) AS active_customers, any_value(s.cohort_size) AS cohort_size
+FROM active a JOIN firsts f USING (customer_id) JOIN sizes s USING (cohort_month)
+GROUP BY 1, 2 HAVING month_offset >= 0
+"""
+
+REPEAT_RATE_BY_MONTH_SQL = _with(TYPED_PURCHASES) + """,
+firsts AS (SELECT customer_id, date_trunc('month', min(order_date)) AS first_month FROM orders GROUP BY 1),
+active AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS month FROM orders)
+SELECT CAST(month AS DATE) AS month, count(*) AS ordering_customers,
+    count_if(first_month = month) AS new_customers,
+    count(*) - count_if(first_month = month) AS returning_customers,
+    (count(*) - count_if(first_month = month)) / count(*) AS repeat_share
+FROM active LEFT JOIN firsts USING (customer_id) GROUP BY month
+"""
+
+BASKET_SIZE_BY_MONTH_SQL = _with(*_ALL) + """,
+per_order AS (SELECT order_id, count(*) AS n, sum(item_count) AS u FROM foi GROUP BY order_id)
+SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month, count(*) AS orders,
+    CAST(coalesce(sum(p.n), 0) AS BIGINT) AS lines, CAST(coalesce(sum(p.u), 0) AS BIGINT) AS units,
+    coalesce(sum(p.n), 0) / count(*) AS avg_lines_per_order,
+    count_if(p.n IS NULL) AS orders_without_lines
+FROM orders o LEFT JOIN per_order p USING (order_id) GROUP BY 1
+"""
+
+ORDER_VALUE_RECONCILIATION_SQL = _with(*_ALL) + f""",
+per_order AS (SELECT order_id, count(*) AS lines,
+                     count_if(product_price IS NOT NULL AND item_count IS NOT NULL) AS priced_lines,
+                     {_LIST_VALUE} AS list_value
+              FROM foi GROUP BY order_id)
+SELECT o.order_id, o.total_basket_value AS basket_value, coalesce(p.lines, 0) AS lines,
+    coalesce(p.priced_lines, 0) AS priced_lines, p.list_value,
+    CAST(o.total_basket_value - p.list_value AS DECIMAL(38,4)) AS difference
+FROM orders o LEFT JOIN per_order p USING (order_id)
+"""
+
+CO_PURCHASED_ITEM_PAIRS_SQL = _with(*_ALL) + """,
+oi AS (SELECT DISTINCT order_id, item_id FROM foi WHERE item_id IS NOT NULL)
+SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS orders
+FROM oi a JOIN oi b ON a.order_id = b.order_id AND a.item_id < b.item_id
+GROUP BY 1, 2 HAVING count(*) >= 10
+"""
+
+CHECK_FACT_ORDER_ITEM_SQL = _with(*_ALL) + """
+SELECT order_item_id, order_id, rule FROM foi, unnest([
+    CASE WHEN item_count < 0 THEN 'count_negative' END,
+    CASE WHEN item_count > 1000 THEN 'count_over_1000' END,
+    CASE WHEN product_price < 0 THEN 'price_negative' END,
+    CASE WHEN product_price > 10000 THEN 'price_over_10000' END,
+    CASE WHEN product_price_ex_vat > product_price THEN 'ex_vat_above_price' END,
+    CASE WHEN weight_in_grams < 0 THEN 'weight_negative' END,
+    CASE WHEN weight_in_grams > 10000 THEN 'weight_over_10000' END,
+    CASE WHEN currency <> 'EUR' THEN 'currency_not_eur' END,
+    CASE WHEN discount < 0 THEN 'discount_negative' END,
+    CASE WHEN discount > 100 THEN 'discount_over_100' END]) AS r(rule)
+WHERE rule IS NOT NULL
+"""
+
+CHECK_DIM_ITEMS_SCD_SQL = _with(TYPED_ITEMS) + """
+SELECT log_item_id, item_key, rule FROM history, unnest([
+    CASE WHEN product_base_price < 0 THEN 'price_negative' END,
+    CASE WHEN product_base_price = 0 THEN 'price_zero' END,
+    CASE WHEN product_base_price > 1000 THEN 'price_too_high' END,
+    CASE WHEN product_base_price_ex_vat >= product_base_price THEN 'ex_vat_not_below_price' END,
+    CASE WHEN currency <> 'EUR' THEN 'currency_not_eur' END,
+    CASE WHEN weight_in_grams <= 0 THEN 'weight_not_positive' END,
+    CASE WHEN weight_in_grams > 10000 THEN 'weight_too_high' END,
+    CASE WHEN vat_rate < 0 THEN 'vat_negative' END,
+    CASE WHEN vat_rate > 50 THEN 'vat_too_high' END,
+    CASE WHEN product_base_price IS NULL THEN 'price_null' END]) AS r(rule)
+WHERE rule IS NOT NULL
+"""
+
+CHECK_DIM_PROMOTIONS_SQL = _with(TYPED_PROMOTIONS) + """
+SELECT promo_id, item_key, promo_start_date, rule FROM dim_promos, unnest([
+    CASE WHEN promo_end_date < promo_start_date THEN 'end_before_start' END,
+    CASE WHEN promo_type IS NULL THEN 'type_null' END,
+    CASE WHEN discount_in_percentage < 0 THEN 'discount_negative' END,
+    CASE WHEN discount_in_percentage > 100 THEN 'discount_over_100' END,
+    CASE WHEN item_key IS NULL THEN 'item_null' END,
+    CASE WHEN promo_id IS NULL THEN 'promo_id_null' END]) AS r(rule)
+WHERE rule IS NOT NULL
+"""
+
+CHECK_VERSION_COVERAGE_SQL = _with(*_ALL) + """
+SELECT f.order_item_id, f.order_id, f.item_id, f.order_timestamp FROM foi f
+WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.item_key = f.item_id
+    AND h.record_valid_from <= f.order_timestamp
+    AND (h.record_valid_to IS NULL OR f.order_timestamp <= h.record_valid_to))
+"""
+
+CHECK_SCD2_VERSIONS_SQL = _with(TYPED_ITEMS) + """,
+ordered AS (SELECT *, lead(record_valid_from) OVER (PARTITION BY item_key ORDER BY record_valid_from, log_item_id) AS nxt,
+                   count(*) FILTER (WHERE record_valid_to IS NULL) OVER (PARTITION BY item_key) AS n_open
+            FROM history)
+SELECT item_key, log_item_id, rule FROM ordered, unnest([
+    CASE WHEN record_valid_to IS NOT NULL AND record_valid_to <= record_valid_from THEN 'inverted' END,
+    CASE WHEN (nxt IS NOT NULL AND record_valid_to IS NOT NULL AND nxt < record_valid_to)
+           OR (record_valid_to IS NULL AND nxt IS NOT NULL) THEN 'overlap' END,
+    CASE WHEN record_valid_to IS NULL AND n_open > 1 THEN 'many_open' END]) AS r(rule)
+WHERE rule IS NOT NULL
+"""
+
+ITEM_PRICE_DAILY_SNAPSHOT_SQL = _with(TYPED_ITEMS) + """,
+days AS (SELECT CAST(d AS DATE) AS calendar_date FROM range(DATE '2022-01-01', DATE '2024-12-31', INTERVAL 1 DAY) AS r(d))
+SELECT item_key, calendar_date, log_item_id, product_base_price FROM (
+    SELECT h.item_key, days.calendar_date, h.log_item_id, h.product_base_price,
+        row_number() OVER (PARTITION BY h.item_key, days.calendar_date ORDER BY h.record_valid_from DESC) AS rn
+    FROM history h JOIN days
+      ON h.record_valid_from <= CAST(days.calendar_date AS TIMESTAMP) + INTERVAL 86399999999 MICROSECOND
+     AND (h.record_valid_to IS NULL
+          OR CAST(days.calendar_date AS TIMESTAMP) + INTERVAL 86399999999 MICROSECOND <= h.record_valid_to)
+) WHERE rn = 1
 """
 
 DIM_TIME_SQL = """
