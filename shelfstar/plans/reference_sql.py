@@ -578,3 +578,99 @@ SELECT calendar_date, count(p.promo_id) AS active_promotions,
 FROM days LEFT JOIN dim_promos p ON p.promo_start_date <= calendar_date AND calendar_date <= p.promo_end_date
 GROUP BY calendar_date
 """
+
+CHECK_DIM_CUSTOMER_SQL = _with(TYPED_PURCHASES) + """,
+cust AS (SELECT customer_id, min(order_date) AS first_order_date, count(*) AS total_orders,
+                count(*) > 1 AS is_repeat_customer, sum(total_basket_value) AS total_spent
+         FROM orders GROUP BY customer_id)
+SELECT customer_id, rule FROM cust, unnest([
+    CASE WHEN first_order_date IS NULL THEN 'first_order_date_null' END,
+    CASE WHEN is_repeat_customer AND total_orders <= 1 THEN 'repeat_with_one_order' END,
+    CASE WHEN NOT is_repeat_customer AND total_orders > 1 THEN 'not_repeat_with_many_orders' END,
+    CASE WHEN total_spent < 0 THEN 'negative_spend' END]) AS r(rule)
+WHERE rule IS NOT NULL
+"""
+
+CHECK_DIM_ITEMS_SQL = _with(TYPED_ITEMS) + """
+SELECT item_key, rule FROM history, unnest([
+    CASE WHEN product_base_price < 0 THEN 'price_negative' END,
+    CASE WHEN product_base_price = 0 THEN 'price_zero' END,
+    CASE WHEN product_base_price > 1000 THEN 'price_too_high' END,
+    CASE WHEN product_base_price_ex_vat >= product_base_price THEN 'ex_vat_not_below_price' END,
+    CASE WHEN currency <> 'EUR' THEN 'currency_not_eur' END,
+    CASE WHEN weight_in_grams <= 0 THEN 'weight_not_positive' END,
+    CASE WHEN weight_in_grams > 10000 THEN 'weight_too_high' END,
+    CASE WHEN vat_rate < 0 THEN 'vat_negative' END,
+    CASE WHEN vat_rate > 50 THEN 'vat_too_high' END]) AS r(rule)
+WHERE rule IS NOT NULL AND record_valid_to IS NULL
+"""
+
+CHECK_REFERENCES_SQL = _with(*_ALL) + """,
+cal AS (SELECT CAST(d AS DATE) AS calendar_date FROM range(DATE '2020-01-01', DATE '2024-12-31', INTERVAL 1 DAY) AS r(d)),
+cust AS (SELECT DISTINCT customer_id FROM orders)
+SELECT 'fact_order_item.order_id' AS relation, order_id AS key_value, count(*) AS rows FROM foi
+  WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM orders) GROUP BY 2
+UNION ALL SELECT 'fact_order_item.item_id', item_id, count(*) FROM foi
+  WHERE item_id IS NOT NULL AND item_id NOT IN (SELECT item_key FROM history) GROUP BY 2
+UNION ALL SELECT 'fact_order_item.promo_id', promo_id, count(*) FROM foi
+  WHERE promo_id IS NOT NULL AND promo_id NOT IN (SELECT promo_id FROM dim_promos) GROUP BY 2
+UNION ALL SELECT 'fact_order_item.order_date', strftime(order_date, '%Y-%m-%d'), count(*) FROM foi
+  WHERE order_date IS NOT NULL AND order_date NOT IN (SELECT calendar_date FROM cal) GROUP BY 2
+UNION ALL SELECT 'fact_order.customer_id', customer_id, count(*) FROM orders
+  WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM cust) GROUP BY 2
+UNION ALL SELECT 'fact_order.order_date', strftime(order_date, '%Y-%m-%d'), count(*) FROM orders
+  WHERE order_date IS NOT NULL AND order_date NOT IN (SELECT calendar_date FROM cal) GROUP BY 2
+"""
+
+CHECK_DOMAIN_SQL = _with(*_ALL) + """
+SELECT 'fact_order' AS table_name, 'order_id' AS column_name, order_id AS value, count(*) AS rows
+  FROM orders WHERE NOT regexp_matches(order_id, '^[0-9a-f]{32}$') GROUP BY 3
+UNION ALL SELECT 'fact_order', 'customer_id', customer_id, count(*) FROM orders
+  WHERE NOT regexp_matches(customer_id, '^[0-9a-f]{32}$') GROUP BY 3
+UNION ALL SELECT 'dim_items_scd', 'item_key', item_key, count(*) FROM history
+  WHERE NOT regexp_matches(item_key, '^[0-9a-f]{32}$') GROUP BY 3
+UNION ALL SELECT 'fact_order_item', 'item_id', item_id, count(*) FROM foi
+  WHERE NOT regexp_matches(item_id, '^[0-9a-f]{32}$') GROUP BY 3
+UNION ALL SELECT 'dim_promotions', 'item_key', item_key, count(*) FROM dim_promos
+  WHERE NOT regexp_matches(item_key, '^[0-9a-f]{32}$') GROUP BY 3
+UNION ALL SELECT 'dim_items_scd', 'log_item_id', log_item_id, count(*) FROM history
+  WHERE NOT regexp_matches(log_item_id, '^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$') GROUP BY 3
+UNION ALL SELECT 'dim_promotions', 'promo_type', promo_type, count(*) FROM dim_promos
+  WHERE promo_type <> 'discount' GROUP BY 3
+UNION ALL SELECT 'dim_items_scd', 'currency', currency, count(*) FROM history
+  WHERE currency <> 'EUR' GROUP BY 3
+UNION ALL SELECT 'fact_order', 'order_date', strftime(order_date, '%Y-%m-%d'), count(*) FROM orders
+  WHERE order_date NOT BETWEEN DATE '2020-01-01' AND DATE '2024-12-30' GROUP BY 3
+UNION ALL SELECT 'dim_promotions', 'promo_start_date', strftime(promo_start_date, '%Y-%m-%d'), count(*) FROM dim_promos
+  WHERE promo_start_date NOT BETWEEN DATE '2020-01-01' AND DATE '2024-12-30' GROUP BY 3
+UNION ALL SELECT 'dim_promotions', 'promo_end_date', strftime(promo_end_date, '%Y-%m-%d'), count(*) FROM dim_promos
+  WHERE promo_end_date NOT BETWEEN DATE '2020-01-01' AND DATE '2024-12-30' GROUP BY 3
+"""
+
+CHECK_PRIMARY_KEYS_SQL = _with(*_ALL) + """,
+cal AS (SELECT CAST(d AS DATE) AS calendar_date FROM range(DATE '2020-01-01', DATE '2024-12-31', INTERVAL 1 DAY) AS r(d)),
+cust AS (SELECT customer_id FROM orders GROUP BY customer_id),
+keys AS (
+    SELECT 'dim_items_scd' AS table_name, log_item_id AS key_value FROM history
+    UNION ALL SELECT 'dim_items', item_key FROM history WHERE record_valid_to IS NULL
+    UNION ALL SELECT 'dim_promotions', promo_id FROM dim_promos
+    UNION ALL SELECT 'dim_time', strftime(calendar_date, '%Y-%m-%d') FROM cal
+    UNION ALL SELECT 'dim_customer', customer_id FROM cust
+    UNION ALL SELECT 'fact_order', order_id FROM orders
+    UNION ALL SELECT 'fact_order_item', order_item_id FROM foi)
+SELECT table_name, key_value, count(*) AS rows FROM keys GROUP BY 1, 2
+HAVING count(*) > 1 OR key_value IS NULL
+"""
+
+CHECK_NOT_NULL_SQL = _with(*_ALL) + """
+SELECT 'dim_items_scd' AS table_name, 'item_key' AS column_name, count_if(item_key IS NULL) AS null_rows FROM history
+UNION ALL SELECT 'dim_items_scd', 'record_valid_from', count_if(record_valid_from IS NULL) FROM history
+UNION ALL SELECT 'fact_order', 'customer_id', count_if(customer_id IS NULL) FROM orders
+UNION ALL SELECT 'fact_order', 'order_date', count_if(order_date IS NULL) FROM orders
+UNION ALL SELECT 'fact_order', 'order_timestamp', count_if(order_timestamp IS NULL) FROM orders
+UNION ALL SELECT 'fact_order_item', 'customer_id', count_if(customer_id IS NULL) FROM foi
+UNION ALL SELECT 'fact_order_item', 'order_id', count_if(order_id IS NULL) FROM foi
+UNION ALL SELECT 'fact_order_item', 'item_id', count_if(item_id IS NULL) FROM foi
+UNION ALL SELECT 'fact_order_item', 'order_date', count_if(order_date IS NULL) FROM foi
+UNION ALL SELECT 'fact_order_item', 'order_timestamp', count_if(order_timestamp IS NULL) FROM foi
+"""
