@@ -25,6 +25,8 @@ CATALOGUE_AS_OF = "2023-06-30 23:59:59"
 RFM_AS_OF = "2024-12-31"
 PURCHASE_MARK = "2024-06-30 12:00:00"
 MIN_PAIR_ORDERS = 10
+# First and last month of the order period, for the monthly price report.
+PRICE_MONTHS = ("2022-01-01", "2024-12-01")
 
 
 def _star(spark: SparkSession, feeds_dir: str) -> StarSchema:
@@ -269,6 +271,19 @@ def promotion_calendar(spark, feeds_dir):
     return R.promotion_calendar(s.dim_time, s.dim_promotions)
 
 
+def promotion_overlap_days(spark, feeds_dir):
+    s = _star(spark, feeds_dir)
+    return R.promotion_overlap_days(s.dim_time, s.dim_promotions)
+
+
+def category_price_monthly(spark, feeds_dir):
+    return R.category_price_monthly(_star(spark, feeds_dir).dim_items_scd, *PRICE_MONTHS)
+
+
+def hourly_order_profile(spark, feeds_dir):
+    return R.hourly_order_profile(_star(spark, feeds_dir).fact_order)
+
+
 def daily_order_totals(spark, feeds_dir):
     return R.daily_order_totals(_star(spark, feeds_dir).fact_order)
 

@@ -674,3 +674,57 @@ UNION ALL SELECT 'fact_order_item', 'item_id', count_if(item_id IS NULL) FROM fo
 UNION ALL SELECT 'fact_order_item', 'order_date', count_if(order_date IS NULL) FROM foi
 UNION ALL SELECT 'fact_order_item', 'order_timestamp', count_if(order_timestamp IS NULL) FROM foi
 """
+
+PROMOTION_OVERLAP_DAYS_SQL = _with(TYPED_PROMOTIONS) + """,
+days AS (SELECT CAST(d AS DATE) AS calendar_date FROM range(DATE '2020-01-01', DATE '2024-12-31', INTERVAL 1 DAY) AS r(d)),
+active AS (
+    SELECT p.item_key, days.calendar_date, p.promo_id, p.discount_in_percentage
+    FROM days JOIN dim_promos p ON p.promo_start_date <= days.calendar_date AND days.calendar_date <= p.promo_end_date
+),
+ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY item_key, calendar_date) AS n,
+        row_number() OVER (PARTITION BY item_key, calendar_date
+                           ORDER BY discount_in_percentage DESC NULLS LAST, promo_id) AS rn
+    FROM active
+)
+SELECT item_key, calendar_date, n AS active_promotions, promo_id, discount_in_percentage
+FROM ranked WHERE rn = 1 AND n >= 2
+"""
+
+CATEGORY_PRICE_MONTHLY_SQL = _with(TYPED_ITEMS) + """,
+months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '2022-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) AS r(m)),
+at_end AS (
+    SELECT * FROM (
+        SELECT months.month, h.item_key, h.item_category, h.product_base_price,
+            row_number() OVER (PARTITION BY h.item_key, months.month
+                               ORDER BY h.record_valid_from DESC, h.log_item_id DESC) AS rn
+        FROM months JOIN history h
+          ON h.record_valid_from <= CAST(last_day(months.month) AS TIMESTAMP) + INTERVAL 86399999999 MICROSECOND
+         AND (h.record_valid_to IS NULL
+              OR CAST(last_day(months.month) AS TIMESTAMP) + INTERVAL 86399999999 MICROSECOND <= h.record_valid_to)
+    ) WHERE rn = 1
+),
+changes AS (
+    SELECT CAST(date_trunc('month', record_valid_from) AS DATE) AS month, item_category FROM (
+        SELECT *, lag(log_item_id) OVER w AS prev_id, lag(product_base_price) OVER w AS prev_price
+        FROM history WINDOW w AS (PARTITION BY item_key ORDER BY record_valid_from, log_item_id)
+    ) WHERE prev_id IS NOT NULL AND prev_price <> product_base_price
+      AND date_trunc('month', record_valid_from) BETWEEN DATE '2022-01-01' AND DATE '2024-12-01'
+),
+parts AS (
+    SELECT month, item_category, product_base_price AS price, 1 AS item, 0 AS change FROM at_end
+    UNION ALL
+    SELECT month, item_category, NULL, 0, 1 FROM changes
+)
+SELECT month, item_category, CAST(sum(item) AS BIGINT) AS priced_items,
+    CASE WHEN sum(item) > 0 THEN CAST(sum(price) AS DOUBLE) / CAST(sum(item) AS DOUBLE) END AS avg_list_price,
+    CAST(sum(change) AS BIGINT) AS price_changes
+FROM parts GROUP BY month, item_category
+"""
+
+HOURLY_ORDER_PROFILE_SQL = _with(TYPED_PURCHASES) + """
+SELECT CAST(hour(order_timestamp) AS INTEGER) AS hour, count(*) AS orders,
+    CAST(avg(total_basket_value) AS DOUBLE) AS avg_basket_value,
+    avg(CAST(delivery_distance_line_meters AS DOUBLE)) AS avg_distance
+FROM orders GROUP BY 1
+"""

@@ -298,3 +298,96 @@ def order_value_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame
         "list_value",
         (F.col("basket_value") - F.col("list_value")).cast("decimal(38,4)").alias("difference"),
     )
+
+
+def promotion_overlap_days(calendar: DataFrame, promos: DataFrame) -> DataFrame:
+    """Item-days on which two or more promotions of the item run, with the
+    promotion an order line of that day gets.
+
+    The applying promotion follows the order-line rule: highest discount
+    (NULL lowest), then smallest ``promo_id``. Promotions are expanded only
+    over the calendar's days and grouped by (item, day); the count and the
+    best promotion are one plain aggregate, combined map-side.
+    """
+    first, last = calendar.agg(F.min("calendar_date"), F.max("calendar_date")).first()
+    days = temporal.expand_to_days(promos, "promo_start_date", "promo_end_date",
+                                   first, last, day_col="calendar_date")
+    order = F.struct(
+        F.col("discount_in_percentage").isNull().alias("_n"),
+        (-F.col("discount_in_percentage").cast("bigint")).alias("_r"),
+        F.col("promo_id").alias("promo_id"),
+        F.col("discount_in_percentage").alias("discount_in_percentage"),
+    )
+    per = days.groupBy("item_key", "calendar_date").agg(
+        F.count("*").alias("active_promotions"), F.min(order).alias("_b"))
+    return per.filter(F.col("active_promotions") >= 2).select(
+        "item_key", "calendar_date", "active_promotions",
+        F.col("_b.promo_id").alias("promo_id"),
+        F.col("_b.discount_in_percentage").alias("discount_in_percentage"),
+    )
+
+
+def category_price_monthly(items_scd: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """Per month and item category: how many items have a list price at the
+    month's last instant, their average price, and how many price changes
+    took effect in the month.
+
+    The month-end price is the version containing 23:59:59.999999 of the
+    month's last day (the later one when two touch there); its category is
+    that version's. A price change is a version whose price differs from
+    the item's previous version, counted in the month and category where it
+    starts. Each version is expanded to the months it spans, so the work is
+    bounded by versions plus items x months; the previous version comes from
+    the hot-key-safe neighbour lookup, and both parts meet in one aggregate.
+    """
+    lo = F.lit(first_month).cast("date")
+    hi = F.lit(last_month).cast("date")
+    frm, to = F.col("record_valid_from"), F.col("record_valid_to")
+    m_first = F.greatest(F.trunc(frm, "month"), lo)
+    m_last = F.least(F.coalesce(F.trunc(to, "month"), hi), hi)
+    months = F.when(m_first <= m_last, F.sequence(m_first, m_last, F.expr("INTERVAL 1 MONTH")))
+    spans = items_scd.select("item_key", "log_item_id", "item_category", "product_base_price",
+                             "record_valid_from", "record_valid_to",
+                             F.explode(months).alias("month"))
+    month_end = F.last_day("month").cast("timestamp_ntz") + F.expr(
+        "INTERVAL '23:59:59.999999' HOUR TO SECOND")
+    contains = (frm <= month_end) & (to.isNull() | (month_end <= to))
+    at_end = spans.filter(contains).groupBy("item_key", "month").agg(
+        F.max_by(F.struct("item_category", "product_base_price"),
+                 F.struct("record_valid_from", "log_item_id")).alias("_v"))
+    priced = at_end.select(
+        "month", F.col("_v.item_category").alias("item_category"),
+        F.col("_v.product_base_price").alias("_price"),
+        F.lit(1).alias("_item"), F.lit(0).alias("_change"),
+    )
+    linked = S.neighbour_in_time(items_scd, "item_key", "record_valid_from", "log_item_id",
+                                 ["product_base_price"], direction="prev")
+    start_month = F.trunc(frm, "month")
+    changes = linked.filter(
+        F.col("_neighbour").isNotNull()
+        & (F.col("_neighbour.product_base_price") != F.col("product_base_price"))
+        & start_month.between(lo, hi)
+    ).select(
+        start_month.alias("month"), "item_category",
+        F.lit(None).cast("decimal(10,4)").alias("_price"),
+        F.lit(0).alias("_item"), F.lit(1).alias("_change"),
+    )
+    out = priced.unionByName(changes).groupBy("month", "item_category").agg(
+        F.sum("_item").cast("bigint").alias("priced_items"),
+        F.sum("_price").alias("_total"),
+        F.sum("_change").cast("bigint").alias("price_changes"),
+    )
+    avg_price = F.when(F.col("priced_items") > 0,
+                       F.col("_total").cast("double") / F.col("priced_items").cast("double"))
+    return out.select("month", "item_category", "priced_items",
+                      avg_price.alias("avg_list_price"), "price_changes")
+
+
+def hourly_order_profile(orders: DataFrame) -> DataFrame:
+    """Orders, average basket value and average distance by hour of day of
+    the order time (0 to 23), showing the lunch and evening peaks."""
+    return orders.groupBy(F.hour("order_timestamp").cast("int").alias("hour")).agg(
+        F.count("*").alias("orders"),
+        F.avg("total_basket_value").cast("double").alias("avg_basket_value"),
+        F.avg(F.col("delivery_distance_line_meters").cast("double")).alias("avg_distance"),
+    )

@@ -85,3 +85,38 @@ def test_calendar(star):
     assert last.calendar_date == dt.date(2024, 12, 30)
     sunday = cal.filter("calendar_date = DATE'2023-05-07'").first()
     assert sunday.day_of_week == 0
+
+
+def test_promotion_overlap_days(star):
+    from shelfstar.plans import reports as R
+
+    rows = R.promotion_overlap_days(star.dim_time, star.dim_promotions).collect()
+    assert sorted(r.calendar_date.isoformat() for r in rows) == [
+        "2023-05-12", "2023-05-13", "2023-05-14"]
+    winner = {r.promo_id for r in star.dim_promotions.collect()
+              if r.item_key == "A" and r.discount_in_percentage == 30}
+    for r in rows:
+        assert (r.item_key, r.active_promotions, r.discount_in_percentage) == ("A", 2, 30)
+        assert {r.promo_id} == winner
+
+
+def test_category_price_monthly(star):
+    from shelfstar.plans import reports as R
+
+    rows = {r.month.isoformat(): r for r in
+            R.category_price_monthly(star.dim_items_scd, "2022-01-01", "2024-12-01").collect()}
+    # A and C are priced from May 2023 on; B's only version ends on 10 May.
+    assert sorted(rows)[0] == "2023-05-01" and sorted(rows)[-1] == "2024-12-01"
+    assert len(rows) == 20
+    may = rows["2023-05-01"]
+    assert (may.item_category, may.priced_items, may.price_changes) == ("Snacks", 2, 2)
+    assert may.avg_list_price == pytest.approx((2.38 + 3.21) / 2)
+    june = rows["2023-06-01"]
+    assert (june.priced_items, june.price_changes) == (2, 0)
+
+
+def test_hourly_order_profile(star):
+    from shelfstar.plans import reports as R
+
+    got = {r.hour: r.orders for r in R.hourly_order_profile(star.fact_order).collect()}
+    assert got == {9: 1, 10: 2, 12: 1, 23: 1}
