@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfstar.operators import scd, validation
 from shelfstar.plans import checks as C
 from shelfstar.plans import models as M
-from shelfstar.plans import pipeline as PL
+from shelfstar.plans import loads as PL
 from shelfstar.plans import reports as R
 from shelfstar.plans.star import StarSchema
 from shelfstar.sources.feeds import read_feed, read_feeds

@@ -5,7 +5,7 @@ written as a new version, checked on the written files (contract, key and
 not-null checks), and only then published; a failing table stops the run and
 leaves the previously published version readable. Every table reads its
 upstream tables back from the warehouse, which cuts the lineage at each layer
-so no plan grows with the depth of the pipeline.
+so no plan grows with the depth of the lineage.
 
 ``load_batch`` applies one time-ordered batch of feed rows to an existing
 warehouse: appends above the high-water mark, rebuilds the histories of items

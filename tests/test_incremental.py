@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfstar.operators.incremental import SchemaChangeError
-from shelfstar.plans import pipeline as PL
+from shelfstar.plans import loads as PL
 
 
 def _split(spark, cutoff="2023-05-08", overlap="2023-05-05"):

@@ -6,7 +6,7 @@ import tempfile
 
 from compare import rows_of_spark
 
-from shelfstar.plans import pipeline as PL
+from shelfstar.plans import loads as PL
 from shelfstar.plans import reports as R
 from shelfstar.plans.star import StarSchema
 from shelfstar.sources.feeds import read_feeds
