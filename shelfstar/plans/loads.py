@@ -333,8 +333,7 @@ def _upsert_months(store, name, old, new, put) -> None:
                             .unionByName(replaced.select(month_start("order_date").alias("m"))), "m")
     if not months:
         return
-    in_months = month_start("order_date").isin(*months)
-    kept = old.filter(in_months).join(keys, "order_id", "left_anti")
+    kept = store.read(name, only_parts=months).join(keys, "order_id", "left_anti")
     put(name, kept.unionByName(new), replace_parts=[str(m) for m in months])
 
 
@@ -346,8 +345,7 @@ def _replace_order_lines(store, old, orders, new, put) -> None:
                             .unionByName(replaced.select(month_start("order_date").alias("m"))), "m")
     if not months:
         return
-    in_months = month_start("order_date").isin(*months)
-    kept = old.filter(in_months).join(keys, "order_id", "left_anti")
+    kept = store.read("fact_order_item", only_parts=months).join(keys, "order_id", "left_anti")
     put("fact_order_item", kept.unionByName(new), replace_parts=[str(m) for m in months])
 
 

@@ -121,13 +121,15 @@ class TableStore:
         return None if rec is None else rec.get("batch")
 
     # -- reading ------------------------------------------------------------
-    def read(self, name: str, seq: int | None = None) -> DataFrame:
+    def read(self, name: str, seq: int | None = None, only_parts: Iterable | None = None) -> DataFrame:
         """The published version of a table (or the version of commit ``seq``).
 
         Partition values listed in the commit come from their own version
         directories; every other partition comes from the base version.
         Each directory is read with a partition filter, so only the listed
-        partitions of it are scanned.
+        partitions of it are scanned. ``only_parts`` restricts a partitioned table
+        to those partition values; the filter is on the partition column
+        itself, so the scan lists and reads only their directories.
         """
         rec = self.commit_record(name, seq)
         if rec is None:
@@ -156,6 +158,10 @@ class TableStore:
             out = frames[0]
             for f in frames[1:]:
                 out = out.unionByName(f)
+        if only_parts is not None:
+            if pcol is None:
+                raise ValueError(f"table {name} is not partitioned")
+            out = out.filter(F.col(pcol).cast("string").isin(*[str(p) for p in only_parts]))
         names = [f.name for f in schema.fields if not (hide and f.name == pcol)]
         return out.select(*names)
 

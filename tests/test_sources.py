@@ -14,3 +14,23 @@ def test_csv_feed_round_trip(spark, small_dir, tmp_path):
         parquet.write.option("header", True).option("escape", '"').csv(out)
         back = read_csv_feed(spark, out, name)
         assert rows_of_spark(back)[1] == rows_of_spark(parquet)[1], name
+
+
+def test_partition_restricted_read_prunes_directories(spark, tmp_path):
+    import datetime as dt
+
+    from shelfstar.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path / "wh"))
+    rows = [(i, dt.date(2023, 1 + i % 3, 1)) for i in range(30)]
+    df = spark.createDataFrame(rows, "n int, order_month date")
+    store.publish("t", df, batch="b1", partition_by="order_month", hide_partition=True)
+    # Replace one month in a second version; the others stay in the first.
+    store.publish("t", spark.createDataFrame([(100, dt.date(2023, 2, 1))], "n int, order_month date"),
+                  batch="b2", partition_by="order_month", hide_partition=True,
+                  replace_parts=["2023-02-01"])
+    got = store.read("t", only_parts=["2023-02-01", "2023-03-01"])
+    assert got.columns == ["n"]
+    assert sorted(r.n for r in got.collect()) == sorted([100] + [i for i in range(30) if i % 3 == 2])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "order_month" in plan.split("PartitionFilters: [")[1]

@@ -32,3 +32,15 @@ def test_stream_equals_batch(spark, small_dir):
                            ("fact_order_item", star.fact_order_item),
                            ("daily_order_totals", R.daily_order_totals(star.fact_order))):
         assert rows_of_spark(store.read(name))[1] == rows_of_spark(expected)[1], name
+
+
+def test_stream_quarantine_keeps_every_micro_batch(spark, odd_dir):
+    from shelfstar.operators import validation
+
+    feed = read_feeds(spark, odd_dir)["purchase_logs"]
+    src = tempfile.mkdtemp(prefix="shelfstar-stream-odd-")
+    feed.repartition(3, "customer_key").write.mode("overwrite").parquet(src + "/in")
+    store = PL.new_warehouse(spark, "test-stream-odd")
+    run_order_stream(spark, src + "/in", store, ("fact_order",))
+    expected = validation.validate_purchase_feed(feed).filter("quarantined").drop("quarantined")
+    assert rows_of_spark(store.read("quarantine_purchase_logs"))[1] == rows_of_spark(expected)[1]
