@@ -60,6 +60,10 @@ _KEYS = dict(PRIMARY_KEYS, staging_item_logs="log_item_id")
 # collision is reported by the key audit instead of stopping the load.
 _REPORTED_KEYS = {"dim_promotions"}
 _PARTITIONED = {"fact_order", "fact_order_item"}
+# Append-only tables: partitioned by the load batch that added the rows, so
+# an append writes only its own rows and re-running a batch replaces only
+# that batch's partition.
+_BY_LOAD_BATCH = {"staging_purchase_logs"}
 
 
 def new_warehouse(spark: SparkSession, label: str = "warehouse") -> TableStore:
@@ -89,6 +93,9 @@ def publish_table(store: TableStore, name: str, df: DataFrame, batch: str,
     if name in _PARTITIONED:
         df = df.withColumn("order_month", month_start("order_date"))
         part = "order_month"
+    elif name in _BY_LOAD_BATCH:
+        df = df.withColumn("load_batch", F.lit(batch))
+        part = "load_batch"
     store.publish(name, df, batch=batch, partition_by=part, hide_partition=True,
                   replace_parts=replace_parts, checks=_table_checks(name),
                   before_commit=before_commit)
@@ -193,15 +200,18 @@ def append_newer(store: TableStore, name: str, batch: DataFrame, ts: str, batch_
 
     An empty or missing target takes every row. A batch whose columns or
     types differ from the target is rejected and the target is unchanged.
+    Only the new rows are written, as the batch's own partition; the rows
+    already stored are neither read nor rewritten (beyond the mark's column).
     """
-    put = put or (lambda n, df: publish_table(store, n, df, batch_id))
+    put = put or (lambda n, df, replace_parts=None: publish_table(
+        store, n, df, batch_id, replace_parts=replace_parts))
     if not store.exists(name):
         put(name, batch)
         return
     old = store.read(name)
     guard_schema(batch, old)
     mark = high_water_mark(old, ts)
-    put(name, old.unionByName(newer_than(batch, ts, mark)))
+    put(name, newer_than(batch, ts, mark), replace_parts=[batch_id])
 
 
 def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, DataFrame],

@@ -43,6 +43,18 @@ def test_closed_versions_after_second_batch(loaded):
     assert open_ids == {"l2", "l7"}
 
 
+def test_append_writes_only_the_new_rows(spark, loaded):
+    _, inc, b2 = loaded
+    rec = inc.commit_record("staging_purchase_logs")
+    # The second batch went to its own partition; the first stays in the base.
+    assert set(rec["parts"]) == {"*", "B2"}
+    b2_only = spark.read.parquet(f"{inc.root}/staging_purchase_logs/data/{rec['parts']['B2']}")
+    mark = "2023-05-08 00:00:00"
+    assert sorted(r.purchase_key for r in b2_only.collect()) == sorted(
+        r.purchase_key for r in b2["purchase_logs"].collect()
+        if r.time_order_received_utc.replace("T", " ").rstrip("Z") >= mark)
+
+
 def test_replay_changes_nothing(spark, loaded):
     _, inc, b2 = loaded
     before = {n: inc.latest_seq(n) for n in PL.STAGING_AND_CORE}
