@@ -63,7 +63,7 @@ _PARTITIONED = {"fact_order", "fact_order_item"}
 # Append-only tables: partitioned by the load batch that added the rows, so
 # an append writes only its own rows and re-running a batch replaces only
 # that batch's partition.
-_BY_LOAD_BATCH = {"staging_purchase_logs"}
+_BY_LOAD_BATCH = {"raw_item_logs", "staging_purchase_logs"}
 
 
 def new_warehouse(spark: SparkSession, label: str = "warehouse") -> TableStore:
@@ -244,10 +244,6 @@ def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, Da
         publish_table(store, name, df, batch, replace_parts=replace_parts,
                       before_commit=lambda n: hook(n, "commit"))
 
-    def put_raw(name: str, df: DataFrame) -> None:
-        hook(name, "write")
-        store.publish(name, df, batch=batch, before_commit=lambda n: hook(n, "commit"))
-
     exists = store.exists
 
     # raw item logs: keep every accepted-time log above the mark; they are
@@ -262,9 +258,9 @@ def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, Da
             new = new_logs.select(*[c for c in old.columns if c != "loaded_timestamp"]).withColumn(
                 "loaded_timestamp", at)
             guard_schema(new, old)
-            put_raw("raw_item_logs", old.unionByName(new))
+            put("raw_item_logs", new, replace_parts=[batch])
         else:
-            put_raw("raw_item_logs", M.raw_table(batch_feeds["item_logs"], at, "raw_item_logs"))
+            put("raw_item_logs", M.raw_table(batch_feeds["item_logs"], at, "raw_item_logs"))
 
     # item history: rebuild the items that received logs in this batch
     if not done("staging_item_logs") or not done("dim_items_scd"):
