@@ -134,7 +134,7 @@ def build(spark: SparkSession, feeds: dict[str, DataFrame], store: TableStore,
         "dim_customer": lambda: M.dim_customer(r("fact_order")),
         "fact_order_item": lambda: M.fact_order_item(
             M.latest_orders(r("staging_purchase_logs")), r("dim_items_scd"),
-            r("dim_promotions"), at),
+            r("dim_promotions"), at, span=M.message_span(r("staging_purchase_logs"))),
     }
     for name in BUILD_ORDER:
         publish_table(store, name, steps[name](), batch)
@@ -321,13 +321,15 @@ def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, Da
         if exists("fact_order_item"):
             old = store.read("fact_order_item")
             mark = high_water_mark(old, "order_timestamp")
-            orders = M.latest_orders(newer_than(staged_batch, "time_order_received_utc", mark))
-            new = M.fact_order_item(orders, scd_now, promos_now, at)
+            messages = newer_than(staged_batch, "time_order_received_utc", mark)
+            orders = M.latest_orders(messages)
+            new = M.fact_order_item(orders, scd_now, promos_now, at, span=M.message_span(messages))
             guard_schema(new, old)
             _replace_order_lines(store, old, orders, new, put)
         else:
             put("fact_order_item", M.fact_order_item(M.latest_orders(staged_batch),
-                                                     scd_now, promos_now, at))
+                                                     scd_now, promos_now, at,
+                                                     span=M.message_span(staged_batch)))
 
 
 def _upsert_months(store, name, old, new, put) -> None:

@@ -160,6 +160,17 @@ def latest_orders(staged_purchases: DataFrame, headers_only: bool = False) -> Da
     )
 
 
+def message_span(staged_purchases: DataFrame) -> tuple:
+    """First and last order date among staged purchase messages.
+
+    The dates of the orders built from these messages lie within it, so it
+    bounds the temporal joins of their lines; it is read from the messages
+    directly, without grouping them into orders (a shuffle) first.
+    """
+    return temporal.date_span(staged_purchases.select(
+        F.to_date("time_order_received_utc").alias("order_date")), "order_date")
+
+
 def fact_order(orders: DataFrame, at: Column) -> DataFrame:
     """One header per order from its latest message (``orders`` is
     :func:`latest_orders`)."""

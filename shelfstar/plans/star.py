@@ -11,9 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfstar.operators import temporal
 from shelfstar.plans import models as M
 from shelfstar.sources.feeds import read_feeds
 
@@ -91,8 +89,7 @@ class StarSchema:
     @cached_property
     def order_span(self) -> tuple:
         """First and last order date: bounds for expanding promotions to days."""
-        return temporal.date_span(self.staging_purchase_logs.select(
-            F.to_date("time_order_received_utc").alias("order_date")), "order_date")
+        return M.message_span(self.staging_purchase_logs)
 
     @cached_property
     def fact_order_item(self) -> DataFrame:
