@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,22 +102,84 @@ def publish_table(store: TableStore, name: str, df: DataFrame, batch: str,
                   before_commit=before_commit)
 
 
-def _quarantine(store: TableStore, feeds: dict[str, DataFrame], batch: str) -> None:
-    """Write the rows staging must not load, with the rule they break."""
-    for feed, fn in (("item_logs", validation.validate_item_log_feed),
-                     ("promotions", validation.validate_promotion_feed),
-                     ("purchase_logs", validation.validate_purchase_feed)):
-        rows = fn(feeds[feed])
-        if "quarantined" in rows.columns:
-            rows = rows.filter("quarantined").drop("quarantined")
-        store.publish(f"quarantine_{feed}", rows, batch=batch)
+# The tables each table of a full build reads.
+BUILD_INPUTS = {
+    "raw_item_logs": (), "raw_promotions": (), "raw_purchase_logs": (),
+    "staging_item_logs": ("raw_item_logs",),
+    "staging_promotions": ("raw_promotions",),
+    "staging_purchase_logs": ("raw_purchase_logs",),
+    "dim_items_scd": ("staging_item_logs",),
+    "dim_items": ("dim_items_scd",),
+    "dim_promotions": ("staging_promotions",),
+    "dim_time": (),
+    "fact_order": ("staging_purchase_logs",),
+    "dim_customer": ("fact_order",),
+    "fact_order_item": ("staging_purchase_logs", "dim_items_scd", "dim_promotions"),
+}
+
+# How many tables (or checks) are written at the same time: independent
+# writes are submitted from several driver threads and Spark runs their jobs
+# side by side, which keeps executors busy while small tables are written.
+CONCURRENCY = 4
+
+
+def lineage_waves(order: list[str], inputs: dict[str, tuple]) -> list[list[str]]:
+    """Split ``order`` into waves: each table comes in the first wave after
+    all the tables it reads."""
+    done: set[str] = set()
+    waves = []
+    pending = list(order)
+    while pending:
+        wave = [n for n in pending if set(inputs.get(n, ())) <= done]
+        if not wave:
+            raise ValueError(f"tables {pending} read each other")
+        waves.append(wave)
+        done |= set(wave)
+        pending = [n for n in pending if n not in done]
+    return waves
+
+
+def run_concurrently(tasks: list[Callable[[], object]], workers: int = CONCURRENCY) -> list:
+    """Run independent writes from several driver threads.
+
+    Every task runs to its end, so no table is left half done by a failing
+    neighbour; the first failure is raised once all have finished.
+    """
+    if workers <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        wait(futures)
+    for f in futures:
+        if f.exception() is not None:
+            raise f.exception()
+    return [f.result() for f in futures]
+
+
+def _quarantine_tasks(store: TableStore, feeds: dict[str, DataFrame], batch: str) -> list:
+    """Writes of the rows staging must not load, with the rule they break."""
+    def task(feed, fn):
+        def run():
+            rows = fn(feeds[feed])
+            if "quarantined" in rows.columns:
+                rows = rows.filter("quarantined").drop("quarantined")
+            store.publish(f"quarantine_{feed}", rows, batch=batch)
+        return run
+    return [task(feed, fn) for feed, fn in (("item_logs", validation.validate_item_log_feed),
+                                            ("promotions", validation.validate_promotion_feed),
+                                            ("purchase_logs", validation.validate_purchase_feed))]
 
 
 def build(spark: SparkSession, feeds: dict[str, DataFrame], store: TableStore,
-          at: Column | None = None, batch: str = "full") -> dict[str, int]:
-    """Build every table over whole feeds, in lineage order; return row counts."""
+          at: Column | None = None, batch: str = "full",
+          concurrency: int = CONCURRENCY) -> dict[str, int]:
+    """Build every table over whole feeds, in lineage order; return row counts.
+
+    Tables are built in waves: a table starts once every table it reads is
+    published, and the tables of one wave are written concurrently. If a
+    table fails its checks, the rest of its wave finishes and the run stops.
+    """
     at = at if at is not None else M.load_time()
-    _quarantine(store, feeds, batch)
     r = store.read
     steps: dict[str, Callable[[], DataFrame]] = {
         "raw_item_logs": lambda: M.raw_table(feeds["item_logs"], at, "raw_item_logs"),
@@ -136,22 +199,30 @@ def build(spark: SparkSession, feeds: dict[str, DataFrame], store: TableStore,
             M.latest_orders(r("staging_purchase_logs")), r("dim_items_scd"),
             r("dim_promotions"), at, span=M.message_span(r("staging_purchase_logs"))),
     }
-    for name in BUILD_ORDER:
-        publish_table(store, name, steps[name](), batch)
+    def task(name):
+        return lambda: publish_table(store, name, steps[name](), batch)
+
+    for i, wave in enumerate(lineage_waves(BUILD_ORDER, BUILD_INPUTS)):
+        extra = _quarantine_tasks(store, feeds, batch) if i == 0 else []
+        run_concurrently(extra + [task(n) for n in wave], concurrency)
     return {name: store.commit_record(name)["rows"] for name in BUILD_ORDER}
 
 
-def audit(spark: SparkSession, store: TableStore, batch: str = "audit") -> DataFrame:
+def audit(spark: SparkSession, store: TableStore, batch: str = "audit",
+          concurrency: int = CONCURRENCY) -> DataFrame:
     """Run every check over the published tables.
 
     Each check's offending rows are written to ``audit_<check>`` for
-    inspection; the result has one row per check with its failing-row count.
+    inspection (the checks are independent and written concurrently); the
+    result has one row per check with its failing-row count.
     """
     tables = {n: store.read(n) for n in STAGING_AND_CORE}
-    rows = []
-    for name in C.CHECKS:
-        store.publish(f"audit_{name}", C.run_check(spark, name, tables), batch=batch)
-        rows.append(C.failing_count(name, store.read(f"audit_{name}")))
+
+    def task(name):
+        return lambda: store.publish(f"audit_{name}", C.run_check(spark, name, tables), batch=batch)
+
+    run_concurrently([task(n) for n in C.CHECKS], concurrency)
+    rows = [C.failing_count(name, store.read(f"audit_{name}")) for name in C.CHECKS]
     out = rows[0]
     for x in rows[1:]:
         out = out.unionByName(x)
