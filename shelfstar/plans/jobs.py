@@ -379,10 +379,14 @@ def incremental_fact_order_item(spark, feeds_dir):
 def _against_full_build(spark, feeds_dir, store, col="rows_differing"):
     full = PL.new_warehouse(spark, "full")
     PL.build(spark, read_feeds(spark, feeds_dir), full)
-    rows = []
-    for name in PL.STAGING_AND_CORE:
-        got = store.read(name)
-        rows.append((name, got.count(), PL.table_differences(got, full.read(name))))
+
+    def compare(name):
+        def run():
+            got = store.read(name)
+            return name, got.count(), PL.table_differences(got, full.read(name))
+        return run
+
+    rows = PL.run_concurrently([compare(n) for n in PL.STAGING_AND_CORE])
     return spark.createDataFrame(rows, f"table_name string, row_count bigint, {col} bigint")
 
 
@@ -417,11 +421,14 @@ def replay_batch_noop(spark, feeds_dir):
     PL.load_batch(spark, store, b2, "B2")
     before = {n: store.latest_seq(n) for n in PL.STAGING_AND_CORE}
     PL.load_batch(spark, store, b2, "B2-replay", resume=False)
-    rows = []
-    for name in PL.STAGING_AND_CORE:
-        after = store.read(name)
-        rows.append((name, after.count(),
-                     PL.table_differences(after, store.read(name, before[name]))))
+
+    def compare(name):
+        def run():
+            after = store.read(name)
+            return name, after.count(), PL.table_differences(after, store.read(name, before[name]))
+        return run
+
+    rows = PL.run_concurrently([compare(n) for n in PL.STAGING_AND_CORE])
     return spark.createDataFrame(rows, "table_name string, row_count bigint, rows_changed bigint")
 
 
