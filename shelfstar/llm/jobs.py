@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstar.llm import mixing, quality
+from shelfstar.llm import jaccard, mixing, quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources at target weights takes."""
     return mixing.mix_report(spark, _table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents connected by a shingle similarity of at least 85%."""
+    return jaccard.near_duplicates(spark, _table(spark, tables_dir, "documents"), words=4, percent=85)

@@ -103,8 +103,9 @@ def plan_mix(spark: SparkSession, sizes: DataFrame, seed: int = 0,
     timed = (placed.join(targets.where(F.col("target") > 0), "queue")
              .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
              .withColumn("finish", finish)
-             # Queues run out together at time 1; later documents can only fill
-             # what rounding leaves, at most one document of each source.
+             # All queues have sent their targets at time 1, and with them the whole
+             # budget, so documents that start later are never reached.
+             .where(F.col("finish") - F.col("size") / F.col("target") < 1)
              .withColumn("slice", F.floor(F.least(F.col("finish"), F.lit(2.0)) * SLICES))
              .select("queue", "round", "place", "doc_id", "size", "finish", "slice"))
     budget = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("budget"))

@@ -155,10 +155,10 @@ def with_factor(moments: DataFrame) -> DataFrame:
     return moments
 
 
-def _start(stats: DataFrame) -> DataFrame:
+def _start(spark: SparkSession, stats: DataFrame) -> DataFrame:
     """First estimate of each group: medians, and median deviations as a diagonal."""
-    medians = stats.groupBy("group").agg(
-        *[F.percentile_approx(a, 0.5, 1000).alias(f"mean_{a}") for a in STATISTICS])
+    medians = written(spark, stats.groupBy("group").agg(
+        *[F.percentile_approx(a, 0.5, 1000).alias(f"mean_{a}") for a in STATISTICS]))
     deviations = stats.join(medians, "group").groupBy("group").agg(
         *[F.first(f"mean_{a}").alias(f"mean_{a}") for a in STATISTICS],
         *[(1.4826 * F.percentile_approx(F.abs(F.col(a) - F.col(f"mean_{a}")), 0.5, 1000))
@@ -168,10 +168,11 @@ def _start(stats: DataFrame) -> DataFrame:
     return with_factor(deviations.withColumns(covariance))
 
 
-def _concentrate(stats: DataFrame, estimate: DataFrame) -> DataFrame:
+def _concentrate(spark: SparkSession, stats: DataFrame, estimate: DataFrame) -> DataFrame:
     """Mean and covariance of the share of each group that lies closest to ``estimate``."""
     near = with_distance(stats.join(estimate, "group")).select("group", "distance", *STATISTICS)
-    cut = near.groupBy("group").agg(F.percentile_approx("distance", COVERAGE, 1000).alias("cut"))
+    cut = written(spark, near.groupBy("group").agg(
+        F.percentile_approx("distance", COVERAGE, 1000).alias("cut")))
     core = near.join(cut, "group").where(F.col("distance") <= F.col("cut"))
     moments = core.groupBy("group").agg(
         *[F.avg(a).alias(f"mean_{a}") for a in STATISTICS],
@@ -212,9 +213,9 @@ def judge_documents(spark: SparkSession, docs: DataFrame, max_distance: float =
     stats = written(spark, stats.drop("large", "lang_key", "source_key"))
     judged = stats.where(~F.col("base_failed")).select("group", *STATISTICS)
     enough = judged.groupBy("group").count().where(F.col("count") >= MIN_GROUP).select("group")
-    estimate = written(spark, _start(judged).join(enough, "group", "left_semi"))
+    estimate = written(spark, _start(spark, judged).join(enough, "group", "left_semi"))
     for _ in range(STEPS):
-        estimate = written(spark, _concentrate(judged, estimate))
+        estimate = written(spark, _concentrate(spark, judged, estimate))
     estimate = written(spark, _scaled(judged, estimate))
     measured = with_distance(stats.join(estimate, "group", "left")).withColumn(
         "distance", F.col("distance") / F.col("scale"))
