@@ -9,8 +9,8 @@ threshold. The join follows the prefix-filter family of algorithms:
 3. If two sets are similar enough, they share a shingle among the first few of their
    orders (prefix filter). Only those shingles are shuffled. The sets' sizes (length
    filter) and the places of the shared shingle (positional filter) discard most pairs.
-4. Each remaining pair is verified once, by its whole sets. Before the sets are
-   merged, counts of fixed hash ranges bound their overlap (suffix filter).
+4. Counts of each set's shingles in fixed hash ranges bound how many the sets can share
+   (suffix filter). Each remaining pair is verified once, by its whole sets.
 
 A large group of near copies would give a pair for every two of its members. So each
 shingle first links its documents only to the one in which it stands earliest; then
@@ -41,7 +41,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 SKETCH_BITS = 23
 BLOCK_BITS = 17
-RANGES = 64
+RANGE_SIZE = 8
 
 
 def _partial_counts(words: int):
@@ -103,13 +103,16 @@ def prefix_length(n: int, percent: int) -> int:
 
 
 def _signatures(words: int, percent: int, levels):
-    """(doc_id, size, hash of the set, its rarest shingles in order) of each document."""
+    """(doc_id, size, hash of the set, its rarest shingles in order, counts by hash range)."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = levels.value
         for batch in batches:
-            size, one, two, rare, lengths = [], [], [], [], [0]
+            size, one, two, rare, lengths, ranges = [], [], [], [], [0], []
             for _, own in _sets(words, batch.column(1)):
                 size.append(len(own))
+                bits = min(max(len(own) // RANGE_SIZE, 1).bit_length(), 20)
+                counts = np.bincount(own >> np.uint64(64 - bits), minlength=2**bits)
+                ranges.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
                 # Two independent sums stand for the set as a whole.
                 one.append(np.bitwise_xor.reduce(own * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
                            if len(own) else 0)
@@ -125,8 +128,9 @@ def _signatures(words: int, percent: int, levels):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int32()), pa.array(one, pa.int64()),
                  pa.array(two, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(tokens))],
-                ["doc_id", "size", "hash1", "hash2", "rare"])
+                 pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(tokens)),
+                 pa.array(ranges, pa.binary())],
+                ["doc_id", "size", "hash1", "hash2", "rare", "ranges"])
     return sign
 
 
@@ -134,32 +138,48 @@ def _shingle_sets(words: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = pa.array([own.tobytes() for _, own in _sets(words, batch.column(1))], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["id", "value"])
     return sets
 
 
-def _verified(percent: int):
-    """Pairs whose sets are similar enough; drops the others."""
-    grid = (np.arange(1, RANGES, dtype=np.uint64) << np.uint64(64 - RANGES.bit_length() + 1))
-
+def _filtered(similar, dtype):
+    """Keep the (a, b, x, y) rows whose arrays x and y pass ``similar``."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            array = lambda v: np.frombuffer(v.as_buffer(), dtype)
+            passed = pa.array([similar(array(x), array(y)) for x, y in zip(batch.column(2), batch.column(3))],
+                              pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column(i).filter(passed) for i in (0, 1)], ["a", "b"])
+    return keep
+
+
+def _ranges_allow(percent: int):
+    """Suffix filter: shingles by which a range's counts differ are not shared."""
+    def allow(x: np.ndarray, y: np.ndarray) -> bool:
+        x, y = x.astype(np.int64), y.astype(np.int64)
+        if max(x.max(), y.max()) == 255:  # full counters may hide what differs
+            return True
+        # The larger set may have finer ranges; they add up to those of the other.
+        n = min(len(x), len(y))
+        apart = np.abs(x.reshape(n, -1).sum(axis=1) - y.reshape(n, -1).sum(axis=1)).sum()
+        total = int(x.sum() + y.sum())
+        return (100 + percent) * (total - int(apart)) >= 2 * percent * total
+    return allow
+
+
+def _sets_similar(percent: int):
     def similar(x: np.ndarray, y: np.ndarray) -> bool:
-        # Differing counts in a range are shingles that the other set lacks.
-        apart = np.abs(np.diff(np.searchsorted(x, grid), prepend=0, append=len(x))
-                       - np.diff(np.searchsorted(y, grid), prepend=0, append=len(y))).sum()
-        total = len(x) + len(y)
-        if (100 + percent) * (total - apart) < 2 * percent * total:
-            return False
         at = np.minimum(np.searchsorted(y, x), len(y) - 1)
         shared = int(np.count_nonzero(y[at] == x))
-        return 100 * shared >= percent * (total - shared)
+        return 100 * shared >= percent * (len(x) + len(y) - shared)
+    return similar
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            as_set = lambda v: np.frombuffer(v.as_buffer(), np.uint64)
-            keep = [similar(as_set(x), as_set(y)) for x, y in zip(batch.column(2), batch.column(3))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(i).filter(pa.array(keep, pa.bool_())) for i in (0, 1)], ["a", "b"])
-    return verify
+
+def _joined(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """(a, b) pairs with the ``value`` of each side's id, as x and y."""
+    return (pairs.join(values.select(F.col("id").alias("a"), F.col("value").alias("x")), "a")
+            .join(values.select(F.col("id").alias("b"), F.col("value").alias("y")), "b")
+            .select("a", "b", "x", "y"))
 
 
 def _may_link(n: Column, i: Column, m: Column, j: Column, percent: int) -> Column:
@@ -169,15 +189,17 @@ def _may_link(n: Column, i: Column, m: Column, j: Column, percent: int) -> Colum
             & ((100 + percent) * most >= percent * (n + m)))
 
 
-def _linked(spark: SparkSession, docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+def _linked(spark: SparkSession, docs: DataFrame, signed: DataFrame, pairs: DataFrame,
+            words: int, percent: int) -> DataFrame:
     """Verify (a, b) pairs by their documents' whole sets, read again from the texts."""
-    pairs = written(spark, pairs.distinct())
+    ranges = signed.select(F.col("doc_id").alias("id"), F.col("ranges").alias("value"))
+    pairs = written(spark, _joined(pairs.distinct(), ranges).mapInArrow(
+        _filtered(_ranges_allow(percent), np.uint8), "a long, b long"))
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = written(spark, docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-                   .mapInArrow(_shingle_sets(words), "id long, shingles binary"))
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
-    return written(spark, both.select("a", "b", "x", "y").mapInArrow(_verified(percent), "a long, b long"))
+    sets = written(spark, docs.join(ids, "doc_id", "left_semi")
+                   .mapInArrow(_shingle_sets(words), "id long, value binary"))
+    return written(spark, _joined(pairs, sets).mapInArrow(
+        _filtered(_sets_similar(percent), np.uint64), "a long, b long"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = SHINGLE_WORDS,
@@ -188,7 +210,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = SHINGLE_W
     levels = spark.sparkContext.broadcast(shingle_levels(docs, words))
     signed = written(spark, docs.mapInArrow(
         _signatures(words, percent, levels),
-        "doc_id long, size int, hash1 long, hash2 long, rare array<long>"))
+        "doc_id long, size int, hash1 long, hash2 long, rare array<long>, ranges binary"))
     levels.destroy()
     same = ["size", "hash1", "hash2"]
     classes = written(spark, signed.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("id")))
@@ -200,7 +222,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = SHINGLE_W
     shared = shared.where("most > least").select("shingle", "first")
     candidates = written(spark, placed.join(shared, "shingle"))
     first = F.col("first")
-    links = _linked(spark, docs, candidates.where(
+    links = _linked(spark, docs, signed, candidates.where(
         (first["id"] != F.col("id"))
         & _may_link(F.col("size"), F.col("i"), first["size"], first["i"], percent))
         .select(F.greatest("id", first["id"]).alias("a"), F.least("id", first["id"]).alias("b")),
@@ -215,7 +237,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = SHINGLE_W
     crossing = rest.join(other, "shingle").where(
         (F.col("id") > F.col("id2")) & (F.col("component") != F.col("component2"))
         & _may_link(F.col("size"), F.col("i"), F.col("size2"), F.col("i2"), percent))
-    more = _linked(spark, docs, crossing.select(F.col("id").alias("a"), F.col("id2").alias("b")),
+    more = _linked(spark, docs, signed, crossing.select(F.col("id").alias("a"), F.col("id2").alias("b")),
                    words, percent)
     component = connected_components(spark, links.union(more)).withColumnRenamed("id", "class_id")
     classed = (signed.join(classes.withColumnRenamed("id", "class_id"), same, "left")

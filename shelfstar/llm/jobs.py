@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstar.llm import jaccard, mixing, quality
+from shelfstar.llm import decontaminate, jaccard, mixing, quality, scratch, token_files
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,3 +26,22 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents connected by a shingle similarity of at least 85%."""
     return jaccard.near_duplicates(spark, _table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages that documents hold, also with some words replaced."""
+    return decontaminate.benchmark_overlaps(
+        spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def tokenized(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write ``docs`` as token files in a new shared folder and read them back."""
+    folder = scratch.scratch_path(spark, "tokens")
+    manifest = token_files.write_token_files(
+        spark, docs, folder, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=2)
+    return token_files.read_token_files(spark, manifest, folder)
+
+
+def token_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's ids in the written token files."""
+    return tokenized(spark, _table(spark, tables_dir, "documents"))
