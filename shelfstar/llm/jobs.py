@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfstar.llm import decontaminate, jaccard, mixing, quality, scratch, token_files
+from shelfstar.llm import decontaminate, jaccard, language, mixing, quality, scratch, token_counts, token_files, url_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,3 +46,22 @@ def tokenized(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def token_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place, number and checksum of every document's ids in the written token files."""
     return tokenized(spark, _table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the four fifths not held out."""
+    docs = _table(spark, tables_dir, "documents")
+    held = F.coalesce(language.held_out(F.col("doc_id")), F.lit(False))
+    return language.identify_languages(spark, docs, docs.where(~held)).select(
+        "doc_id", held.alias("held_out"), "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page's URL."""
+    return url_rules.judge_urls(spark, _table(spark, tables_dir, "pages"))
+
+
+def masked_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts of every document before and after private data is masked."""
+    return token_counts.count_after_masking(
+        spark, _table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")

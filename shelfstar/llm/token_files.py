@@ -71,14 +71,26 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
-        new = list(set().union(*split).difference(self.known))
-        found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        fresh = {w: np.array(e.ids, self.dtype).tobytes() for w, e in zip(new, found)}
+        known = self.known
+        fresh = self._encode_words([w for w in set().union(*split) if w not in known])
         if len(self.known) < KNOWN_WORDS:
             self.known.update(fresh)
             fresh = {}
         self.known.passing = fresh
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Encode words as one text, and tell their ids apart by where each begins."""
+        if not words:
+            return {}
+        texts = [w.decode() for w in words]
+        found = self.tokenizer.encode("\n".join(texts), add_special_tokens=False)
+        begin = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        ids = np.array(found.ids, self.dtype)
+        at = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+        cut = (np.searchsorted(at, begin) * self.dtype.itemsize).tolist()
+        packed = ids.tobytes()
+        return {w: packed[a:b] for w, a, b in zip(words, cut, cut[1:])}
 
 
 def word_encoder(tokenizer_file: str) -> WordEncoder:
