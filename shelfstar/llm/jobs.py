@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm import decontaminate, jaccard, language, mixing, quality, scratch, token_counts, token_files, url_rules
+from shelfstar.llm import decontaminate, jaccard, language, mixing, quality, repeats, scratch, token_counts, token_files, url_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,8 @@ def masked_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of every document before and after private data is masked."""
     return token_counts.count_after_masking(
         spark, _table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses when strings of 100 bytes that occur earlier are removed."""
+    return repeats.without_repeats(spark, _table(spark, tables_dir, "documents")).drop("kept")

@@ -104,3 +104,11 @@ def shingle_hashes(words: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndar
         part[few[short[few] <= j]] = 0
         out += part
     return mixed(out), begin
+
+
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all strings of ``size`` bytes, by the place where each begins."""
+    n = len(data) - size + 1
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * _power_table(_BASE, len(data)), out=sums[1:])
+    return mixed((sums[size:] - sums[:n]) * _power_table(pow(_BASE, -1, 2**64), len(data))[:n])
