@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 # Accepted event-time text: date, 'T' or one space, time of day (00:00:00 to
 # 23:59:59), optional 1-6 digit fraction, optional 'Z'. The text is read as
 # UTC wall-clock time; an impossible date is rejected by the cast.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?Z?$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?Z?\z"
 # Accepted calendar-day text.
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 # Accepted whole-number text: optional minus, digits.
-INTEGER_PATTERN = r"^-?\d+$"
+INTEGER_PATTERN = r"^-?\d+\z"
 # Accepted money text: optional minus, digits, optional dot and 1-2 digits.
-MONEY_PATTERN = r"^-?\d+(\.\d{1,2})?$"
+MONEY_PATTERN = r"^-?\d+(\.\d{1,2})?\z"
+
+# The parser's own defaults accept text that is not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: str | Column) -> Column:
@@ -74,7 +77,17 @@ def round_number_text(c: str | Column, scale: int, to_type: str) -> Column:
 def is_json_object(c: str | Column) -> Column:
     """True when the text is one complete JSON object; NULL text gives NULL."""
     c = _col(c)
-    return F.json_object_keys(c).isNotNull() & c.rlike(r"\}\s*$")
+    return _one_value(c, "{") & F.from_json(c, "map<string,string>", STRICT_JSON).isNotNull()
+
+
+def _one_value(c: Column, opening: str) -> Column:
+    """True when the text is a single JSON value that begins with ``opening``.
+
+    The parser stops after the first value; as the only element of an array, a value
+    cannot have anything after it.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.when(c.isNotNull(), F.coalesce(alone, F.lit(False)) & F.ltrim(c).startswith(opening))
 
 
 def json_array_of(c: str | Column, element_schema: str) -> Column:
@@ -82,14 +95,11 @@ def json_array_of(c: str | Column, element_schema: str) -> Column:
 
     Returns the parsed array, or NULL when the text is not an array whose
     elements are all objects. ``from_json`` alone would accept a lone object
-    (wrapping it in an array) or text after the closing bracket, so the first
-    and last non-blank characters are checked as well; both checks are
-    constant-time.
+    (wrapping it in an array) or text after the closing bracket.
     """
     c = _col(c)
-    parsed = F.from_json(c, f"array<{element_schema}>")
-    framed = (F.substring(F.ltrim(c), 1, 1) == "[") & (F.substring(F.rtrim(c), -1, 1) == "]")
-    return F.when(framed & F.forall(parsed, lambda e: e.isNotNull()), parsed)
+    parsed = F.from_json(c, f"array<{element_schema}>", STRICT_JSON)
+    return F.when(_one_value(c, "[") & F.forall(parsed, lambda e: e.isNotNull()), parsed)
 
 
 def is_json_object_array(c: str | Column, element_schema: str = "struct<>") -> Column:

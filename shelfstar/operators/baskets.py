@@ -58,6 +58,13 @@ def basket_elements(orders: DataFrame, basket: str = "basket_items",
     )
 
 
+def element_counts(orders: DataFrame, basket: str = "basket_items") -> DataFrame:
+    """(order_id, elements): the size of each order's basket; NULL for an unusable one."""
+    # size() of NULL is -1 or NULL, depending on the session's settings.
+    parsed = orders.select("order_id", parsed_basket(basket).alias("_elements"))
+    return parsed.select("order_id", F.when(F.col("_elements").isNotNull(), F.size("_elements")).alias("elements"))
+
+
 def basket_item_totals(orders: DataFrame, basket: str = "basket_items",
                        keep: tuple = ()) -> DataFrame:
     """One row per order and distinct item key, counts summed.
@@ -66,11 +73,14 @@ def basket_item_totals(orders: DataFrame, basket: str = "basket_items",
     shuffle is needed: work per order is quadratic in its basket length,
     which is bounded by what one order can hold. Elements without a key are
     skipped; NULL counts are ignored, and all-NULL counts give NULL.
+    A sum beyond the ``int`` range stops the job.
     """
-    elems = F.transform(
+    # A column of its own, used several times, is computed once an order.
+    orders = orders.select(*keep, F.transform(
         parsed_basket(basket),
         lambda e: F.struct(e["item_key"].alias("k"), P.parse_int(e["item_count"]).alias("c")),
-    )
+    ).alias("_elements"))
+    elems = F.col("_elements")
     keys = F.array_distinct(F.transform(F.filter(elems, lambda e: e["k"].isNotNull()),
                                         lambda e: e["k"]))
 
@@ -78,7 +88,7 @@ def basket_item_totals(orders: DataFrame, basket: str = "basket_items",
         counted = F.filter(elems, lambda e: (e["k"] == k) & e["c"].isNotNull())
         s = F.aggregate(counted, F.lit(None).cast("bigint"),
                         lambda acc, e: F.coalesce(acc, F.lit(0).cast("bigint")) + e["c"].cast("bigint"))
-        return F.struct(k.alias("item_id"), s.try_cast("int").alias("item_count"))
+        return F.struct(k.alias("item_id"), s.cast("int").alias("item_count"))
 
     lines = F.transform(keys, total)
     return orders.select(*keep, F.explode(lines).alias("_l")).select(

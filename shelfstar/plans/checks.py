@@ -21,8 +21,8 @@ Tables = Mapping[str, DataFrame]
 
 CALENDAR_FIRST = "2020-01-01"
 CALENDAR_LAST = "2024-12-30"
-HEX32 = r"^[0-9a-f]{32}$"
-UUID_TEXT = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+HEX32 = r"^[0-9a-f]{32}\z"
+UUID_TEXT = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def check_contracts(spark: SparkSession, t: Tables) -> DataFrame:

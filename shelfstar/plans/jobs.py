@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.operators import scd, validation
+from shelfstar.operators import baskets, scd, validation
 from shelfstar.plans import checks as C
 from shelfstar.plans import models as M
 from shelfstar.plans import loads as PL
@@ -25,8 +25,8 @@ CATALOGUE_AS_OF = "2023-06-30 23:59:59"
 RFM_AS_OF = "2024-12-31"
 PURCHASE_MARK = "2024-06-30 12:00:00"
 MIN_PAIR_ORDERS = 10
-# First and last month of the order period, for the monthly price report.
-PRICE_MONTHS = ("2022-01-01", "2024-12-01")
+# First and last month of the calendar; months without a valid price give no rows.
+PRICE_MONTHS = ("2020-01-01", "2024-12-01")
 
 
 def _star(spark: SparkSession, feeds_dir: str) -> StarSchema:
@@ -116,6 +116,11 @@ def dim_customer(spark, feeds_dir):
     return _published(spark, "dim_customer", _star(spark, feeds_dir).dim_customer)
 
 
+def basket_element_counts(spark, feeds_dir):
+    """Number of basket elements of every order, from its latest message."""
+    return baskets.element_counts(_star(spark, feeds_dir).orders)
+
+
 def basket_lines(spark, feeds_dir):
     return M.basket_lines(_star(spark, feeds_dir).orders)
 
@@ -420,7 +425,7 @@ def replay_batch_noop(spark, feeds_dir):
     PL.load_batch(spark, store, b1, "B1")
     PL.load_batch(spark, store, b2, "B2")
     before = {n: store.latest_seq(n) for n in PL.STAGING_AND_CORE}
-    PL.load_batch(spark, store, b2, "B2-replay", resume=False)
+    PL.load_batch(spark, store, b2, "B2", resume=False)
 
     def compare(name):
         def run():

@@ -17,7 +17,6 @@ tables already committed for it are skipped, the rest are redone.
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
@@ -33,7 +32,7 @@ from shelfstar.operators.incremental import (
 )
 from shelfstar.plans import checks as C
 from shelfstar.plans import models as M
-from shelfstar.schemas import PRIMARY_KEYS
+from shelfstar.schemas import FEEDS, PRIMARY_KEYS
 from shelfstar.session import checkpoint_root
 from shelfstar.sources.store import TableStore
 
@@ -95,7 +94,7 @@ def publish_table(store: TableStore, name: str, df: DataFrame, batch: str,
         df = df.withColumn("order_month", month_start("order_date"))
         part = "order_month"
     elif name in _BY_LOAD_BATCH:
-        df = df.withColumn("load_batch", F.lit(batch))
+        df = df.withColumn("load_batch", F.lit(replace_parts[0] if replace_parts else batch))
         part = "load_batch"
     store.publish(name, df, batch=batch, partition_by=part, hide_partition=True,
                   replace_parts=replace_parts, checks=_table_checks(name),
@@ -157,13 +156,17 @@ def run_concurrently(tasks: list[Callable[[], object]], workers: int = CONCURREN
 
 
 def _quarantine_tasks(store: TableStore, feeds: dict[str, DataFrame], batch: str) -> list:
-    """Writes of the rows staging must not load, with the rule they break."""
+    """Writes of the rows staging must not load, with the rule they break.
+
+    Each batch has its own partition, so loading it again replaces its own rows.
+    """
     def task(feed, fn):
         def run():
             rows = fn(feeds[feed])
             if "quarantined" in rows.columns:
                 rows = rows.filter("quarantined").drop("quarantined")
-            store.publish(f"quarantine_{feed}", rows, batch=batch)
+            store.publish(f"quarantine_{feed}", rows.withColumn("load_batch", F.lit(batch)), batch=batch,
+                          partition_by="load_batch", hide_partition=True, replace_parts=[batch])
         return run
     return [task(feed, fn) for feed, fn in (("item_logs", validation.validate_item_log_feed),
                                             ("promotions", validation.validate_promotion_feed),
@@ -265,6 +268,17 @@ def _closure(tables) -> set[str]:
         out |= more
 
 
+def _own_partition(store: TableStore, name: str, batch: str) -> str:
+    """A partition value no earlier append has used, also if ``batch`` was loaded before."""
+    return f"{batch}-{(store.latest_seq(name) or 0) + 1}"
+
+
+def guard_feeds(feeds: dict[str, DataFrame]) -> None:
+    """Reject a batch in which a feed has extra, missing or retyped columns."""
+    for name, feed in feeds.items():
+        guard_schema(feed, feed.sparkSession.createDataFrame([], FEEDS[name]))
+
+
 def append_newer(store: TableStore, name: str, batch: DataFrame, ts: str, batch_id: str,
                  put: Callable | None = None) -> None:
     """Append the batch rows strictly after the target's high-water mark.
@@ -282,7 +296,7 @@ def append_newer(store: TableStore, name: str, batch: DataFrame, ts: str, batch_
     old = store.read(name)
     guard_schema(batch, old)
     mark = high_water_mark(old, ts)
-    put(name, newer_than(batch, ts, mark), replace_parts=[batch_id])
+    put(name, newer_than(batch, ts, mark), replace_parts=[_own_partition(store, name, batch_id)])
 
 
 def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, DataFrame],
@@ -298,6 +312,7 @@ def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, Da
     committing (``'commit'``) each table, and may raise to interrupt.
     ``only`` limits the load to some tables (and the tables they read).
     """
+    guard_feeds(batch_feeds)
     at = at if at is not None else M.load_time()
     wanted = None if only is None else _closure(only)
 
@@ -317,19 +332,22 @@ def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, Da
 
     exists = store.exists
 
-    # raw item logs: keep every accepted-time log above the mark; they are
-    # the input from which item histories are rebuilt.
+    # Unusable rows of this batch, kept with the rule they break.
+    if wanted is None:
+        for write in _quarantine_tasks(store, batch_feeds, batch):
+            write()
+
+    # raw item logs: keep every log whose id is not stored yet, however late it
+    # arrives; item histories are rebuilt from all of them.
     items_typed = validation.typed_item_logs(batch_feeds["item_logs"])
     if not done("raw_item_logs"):
-        new_logs = items_typed
         if exists("raw_item_logs"):
             old = store.read("raw_item_logs")
-            mark = high_water_mark(validation.typed_item_logs(old.drop("loaded_timestamp")), "_time")
-            new_logs = newer_than(items_typed, "_time", mark)
+            new_logs = items_typed.join(old.select("log_item_id"), "log_item_id", "left_anti")
             new = new_logs.select(*[c for c in old.columns if c != "loaded_timestamp"]).withColumn(
                 "loaded_timestamp", at)
             guard_schema(new, old)
-            put("raw_item_logs", new, replace_parts=[batch])
+            put("raw_item_logs", new, replace_parts=[_own_partition(store, "raw_item_logs", batch)])
         else:
             put("raw_item_logs", M.raw_table(batch_feeds["item_logs"], at, "raw_item_logs"))
 
@@ -434,6 +452,3 @@ def table_differences(a: DataFrame, b: DataFrame) -> int:
     b = b.drop("loaded_timestamp").select(*a.columns)
     return a.exceptAll(b).count() + b.exceptAll(a).count()
 
-
-def load_time_for(at: _dt.datetime | None = None) -> Column:
-    return M.load_time(at)

@@ -692,7 +692,7 @@ FROM ranked WHERE rn = 1 AND n >= 2
 """
 
 CATEGORY_PRICE_MONTHLY_SQL = _with(TYPED_ITEMS) + """,
-months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '2022-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) AS r(m)),
+months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '2020-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) AS r(m)),
 at_end AS (
     SELECT * FROM (
         SELECT months.month, h.item_key, h.item_category, h.product_base_price,
@@ -709,7 +709,7 @@ changes AS (
         SELECT *, lag(log_item_id) OVER w AS prev_id, lag(product_base_price) OVER w AS prev_price
         FROM history WINDOW w AS (PARTITION BY item_key ORDER BY record_valid_from, log_item_id)
     ) WHERE prev_id IS NOT NULL AND prev_price <> product_base_price
-      AND date_trunc('month', record_valid_from) BETWEEN DATE '2022-01-01' AND DATE '2024-12-01'
+      AND date_trunc('month', record_valid_from) BETWEEN DATE '2020-01-01' AND DATE '2024-12-01'
 ),
 parts AS (
     SELECT month, item_category, product_base_price AS price, 1 AS item, 0 AS change FROM at_end

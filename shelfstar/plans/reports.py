@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstar.functions.dates import month_start
@@ -19,6 +19,11 @@ from shelfstar.operators import scd as S
 from shelfstar.operators import temporal
 
 
+def _mean(col: str) -> Column:
+    """Mean of a decimal column as a double; ``avg`` would round to the decimal's scale first."""
+    return F.try_divide(F.sum(col).cast("double"), F.count(col))
+
+
 def _list_value():
     """Sum of count x list price over lines where both are known; NULL if none."""
     v = F.col("item_count").cast("decimal(10,0)") * F.col("product_price")
@@ -39,7 +44,7 @@ def weekday_profile(orders: DataFrame, calendar: DataFrame) -> DataFrame:
                          "order_date")
     return joined.groupBy("day_of_week").agg(
         F.count("*").alias("orders"),
-        F.avg("total_basket_value").cast("double").alias("avg_basket_value"),
+        _mean("total_basket_value").alias("avg_basket_value"),
         F.avg(F.col("delivery_distance_line_meters").cast("double")).alias("avg_distance"),
     )
 
@@ -48,8 +53,8 @@ def distance_band_fees(orders: DataFrame) -> DataFrame:
     band = F.floor(F.col("delivery_distance_line_meters") / F.lit(1000)).cast("int")
     return orders.groupBy(band.alias("band_km")).agg(
         F.count("*").alias("orders"),
-        F.avg("courier_base_fee").cast("double").alias("avg_courier_fee"),
-        F.avg("service_fee").cast("double").alias("avg_service_fee"),
+        _mean("courier_base_fee").alias("avg_courier_fee"),
+        _mean("service_fee").alias("avg_service_fee"),
     )
 
 
@@ -388,6 +393,6 @@ def hourly_order_profile(orders: DataFrame) -> DataFrame:
     the order time (0 to 23), showing the lunch and evening peaks."""
     return orders.groupBy(F.hour("order_timestamp").cast("int").alias("hour")).agg(
         F.count("*").alias("orders"),
-        F.avg("total_basket_value").cast("double").alias("avg_basket_value"),
+        _mean("total_basket_value").alias("avg_basket_value"),
         F.avg(F.col("delivery_distance_line_meters").cast("double")).alias("avg_distance"),
     )

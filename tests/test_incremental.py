@@ -47,19 +47,23 @@ def test_append_writes_only_the_new_rows(spark, loaded):
     _, inc, b2 = loaded
     rec = inc.commit_record("staging_purchase_logs")
     # The second batch went to its own partition; the first stays in the base.
-    assert set(rec["parts"]) == {"*", "B2"}
-    b2_only = spark.read.parquet(f"{inc.root}/staging_purchase_logs/data/{rec['parts']['B2']}")
+    (own,) = set(rec["parts"]) - {"*"}
+    assert own.startswith("B2-")
+    b2_only = spark.read.parquet(f"{inc.root}/staging_purchase_logs/data/{rec['parts'][own]}")
     mark = "2023-05-08 00:00:00"
     assert sorted(r.purchase_key for r in b2_only.collect()) == sorted(
         r.purchase_key for r in b2["purchase_logs"].collect()
         if r.time_order_received_utc.replace("T", " ").rstrip("Z") >= mark)
 
 
-def test_replay_changes_nothing(spark, loaded):
+@pytest.mark.parametrize("batch", ["B2", "B1", "B2-again"])
+def test_replay_changes_nothing(spark, loaded, batch):
     _, inc, b2 = loaded
-    before = {n: inc.latest_seq(n) for n in PL.STAGING_AND_CORE}
-    PL.load_batch(spark, inc, b2, "B2-again", resume=False)
-    for name in PL.STAGING_AND_CORE:
+    rows = _split(spark)[1] if batch == "B1" else b2
+    tables = ["raw_item_logs", *PL.STAGING_AND_CORE]
+    before = {n: inc.latest_seq(n) for n in tables}
+    PL.load_batch(spark, inc, rows, batch, resume=False)
+    for name in tables:
         assert PL.table_differences(inc.read(name), inc.read(name, before[name])) == 0, name
 
 
@@ -98,6 +102,31 @@ def test_late_order_is_skipped_and_resent_order_replaces(spark, loaded):
     assert [(r.item_id, r.item_count) for r in lines] == [("A", 1)]
 
 
+def test_late_item_log_reaches_the_history(spark):
+    feeds, b1, b2 = _split(spark)
+    late = b1["item_logs"].orderBy("time_log_created_utc").limit(1)
+    late = spark.createDataFrame(late.collect(), late.schema)
+    rest = b1["item_logs"].join(late.select("log_item_id"), "log_item_id", "left_anti").select(*late.columns)
+    store, full = PL.new_warehouse(spark, "test-late"), PL.new_warehouse(spark, "test-late-full")
+    only = {"staging_item_logs", "dim_items_scd"}
+    PL.load_batch(spark, store, b1 | {"item_logs": rest}, "B1", only=only)
+    PL.load_batch(spark, store, b2 | {"item_logs": late}, "B2", only=only)
+    PL.load_batch(spark, full, b1, "B1", only=only)
+    for name in only:
+        assert PL.table_differences(store.read(name), full.read(name)) == 0, name
+
+
+@pytest.mark.parametrize("change", [
+    lambda f: f.withColumn("extra", F.lit("x")), lambda f: f.drop("service_fee"),
+    lambda f: f.withColumn("service_fee", F.col("service_fee").cast("double"))])
+def test_batch_with_changed_feed_columns_writes_nothing(spark, change):
+    _, b1, _ = _split(spark)
+    store = PL.new_warehouse(spark, "test-columns")
+    with pytest.raises(SchemaChangeError):
+        PL.load_batch(spark, store, b1 | {"purchase_logs": change(b1["purchase_logs"])}, "B1")
+    assert not any(store.exists(name) for name in ["quarantine_purchase_logs", *PL.BUILD_ORDER])
+
+
 def test_changed_schema_rejected(spark):
     store = PL.new_warehouse(spark, "test-guard")
     batch = spark.createDataFrame([(1, "a")], "k int, v string").withColumn(
