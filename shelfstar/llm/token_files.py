@@ -39,7 +39,7 @@ from shelfstar.llm.scratch import ship_package, written
 from shelfstar.llm.texts import mixed
 
 MANIFEST = "shard int, file string, wide boolean, n_docs long, n_tokens long"
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_500_000
 LOAD = 1.3
 _encoders: dict[tuple, "WordEncoder"] = {}
 
