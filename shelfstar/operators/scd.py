@@ -209,3 +209,32 @@ def previous_version_changes(scd: DataFrame) -> DataFrame:
         F.col("price").cast("double") / F.col("previous_price").cast("double") - F.lit(1.0),
     )
     return out.withColumn("change_ratio", ratio)
+
+
+AUDITED = ["brand_name", "item_category", "product_name", "number_of_units",
+           "weight_in_grams", "currency", PRICE, "vat_rate"]
+
+
+def change_audit(flat: DataFrame) -> DataFrame:
+    """Every log's number among its item's logs, and the attributes that it changed.
+
+    Days are numbered apart, then shifted by the item's earlier logs. Attributes are
+    compared with the log before, also a tied or unpriced one; an item's first log has
+    no list of changes, and a log that changes nothing an empty one.
+    """
+    values = F.struct(*AUDITED)
+    days = flat.withColumn("_day", F.to_date(TS))
+    w, wd = _day_window(), Window.partitionBy(KEY).orderBy("_day")
+    earlier = days.groupBy(KEY, "_day").agg(
+        F.count("*").alias("_logs"), F.max_by(values, F.struct(TS, ID)).alias("_last"),
+    ).select(
+        KEY, "_day",
+        F.coalesce(F.sum("_logs").over(wd.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_logs"),
+        F.lag("_last").over(wd).alias("_last"),
+    )
+    numbered = days.withColumn("_n", F.row_number().over(w)).withColumn("_before", F.lag(values).over(w))
+    before = F.coalesce("_before", "_last")
+    changed = F.concat_ws(",", *[F.when(~F.col(c).eqNullSafe(before[c]), F.lit(c)) for c in AUDITED])
+    return numbered.join(earlier, [KEY, "_day"]).select(
+        ID, KEY, TS, (F.col("_logs") + F.col("_n")).cast("int").alias("version_number"),
+        F.when(before.isNotNull(), changed).alias("changed_attributes"))

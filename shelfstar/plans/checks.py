@@ -1,15 +1,15 @@
 """The data-quality checks of the star schema.
 
-Every check takes the built tables (a mapping from table name to DataFrame,
-either freshly planned or read back from the warehouse) and returns its
-offending rows. ``audit`` runs them all and counts what each one returns.
+Every check takes the built tables (a mapping from table name to DataFrame)
+and returns its offending rows. The column contracts are checked on the stored
+files' own schemas, by ``loads.check``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstar.operators import quality as Q
@@ -25,10 +25,6 @@ HEX32 = r"^[0-9a-f]{32}\z"
 UUID_TEXT = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
-def check_contracts(spark: SparkSession, t: Tables) -> DataFrame:
-    return Q.contract_report(spark, {n: t[n].schema for n in CONTRACTED_TABLES})
-
-
 def check_primary_keys(t: Tables) -> DataFrame:
     parts = [Q.duplicate_or_null_keys(t[n], n, k) for n, k in PRIMARY_KEYS.items()]
     return _union(parts)
@@ -135,17 +131,27 @@ def check_domain(t: Tables) -> DataFrame:
     return _union(parts)
 
 
-CHECKS = [
-    "check_contracts", "check_primary_keys", "check_not_null", "check_dim_customer",
-    "check_dim_items", "check_dim_items_scd", "check_dim_promotions", "check_fact_order",
-    "check_fact_order_item", "check_scd2_versions", "check_version_coverage",
-    "check_references", "check_domain",
-]
-
-
-def run_check(spark: SparkSession, name: str, t: Tables) -> DataFrame:
-    if name == "check_contracts":
-        return check_contracts(spark, t)
+# The checks, and the tables that each one reads.
+CHECKED_TABLES = {
+    "check_contracts": CONTRACTED_TABLES,
+    "check_primary_keys": list(PRIMARY_KEYS),
+    "check_not_null": ["dim_items_scd", "fact_order", "fact_order_item"],
+    "check_dim_customer": ["dim_customer"],
+    "check_dim_items": ["dim_items"],
+    "check_dim_items_scd": ["dim_items_scd"],
+    "check_dim_promotions": ["dim_promotions"],
+    "check_fact_order": ["fact_order"],
+    "check_fact_order_item": ["fact_order_item"],
+    "check_scd2_versions": ["dim_items_scd"],
+    "check_version_coverage": ["fact_order_item", "dim_items_scd", "fact_order"],
+    "check_references": ["fact_order_item", "fact_order", "dim_items_scd", "dim_promotions",
+                         "dim_time", "dim_customer"],
+    "check_domain": ["fact_order", "dim_items_scd", "fact_order_item", "dim_promotions"],
+}
+CHECKS = list(CHECKED_TABLES)
+
+
+def run_check(name: str, t: Tables) -> DataFrame:
     return globals()[name](t)
 
 

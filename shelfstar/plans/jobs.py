@@ -8,6 +8,8 @@ the published result; the others return a lazily planned DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from shelfstar.plans import models as M
 from shelfstar.plans import loads as PL
 from shelfstar.plans import reports as R
 from shelfstar.plans.star import StarSchema
-from shelfstar.sources.feeds import read_feed, read_feeds
+from shelfstar.schemas import FEEDS
+from shelfstar.sources.feeds import read_feed, read_feeds, read_table
 
 # Period of the order data used by the period reports.
 ORDER_PERIOD = ("2022-01-01", "2024-12-30")
@@ -40,6 +43,16 @@ def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return store.read(name)
 
 
+def _staged(spark: SparkSession, feeds_dir: str, name: str, feed: str) -> DataFrame:
+    """Publish a feed's staging table, and its unusable rows as a quarantine table."""
+    feeds = {feed: read_feed(spark, feeds_dir, feed)}
+    store = PL.new_warehouse(spark, name)
+    for write in PL.quarantine_tasks(store, feeds, batch="full"):
+        write()
+    PL.publish_table(store, name, StarSchema(spark, feeds).table(name), batch="full")
+    return store.read(name)
+
+
 # -- raw, validation and staging ----------------------------------------------------
 
 def raw_item_logs(spark, feeds_dir):
@@ -54,6 +67,15 @@ def raw_purchase_logs(spark, feeds_dir):
     return _published(spark, "raw_purchase_logs", _star(spark, feeds_dir).raw_purchase_logs)
 
 
+def load_csv_feeds(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load the feeds' CSV files into the raw tables; returns the loaded rows of all three."""
+    store = PL.new_warehouse(spark, "csv")
+    PL.load_csv(spark, csv_dir, store)
+    loaded = [store.read(f"raw_{feed}").drop("loaded_timestamp").select(F.lit(feed).alias("feed"), "*")
+              for feed in FEEDS]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), loaded)
+
+
 def _validated(spark, feeds_dir, feed, fn, keep_quarantine_flag):
     rows = fn(read_feed(spark, feeds_dir, feed))
     store = PL.new_warehouse(spark, f"validate-{feed}")
@@ -75,11 +97,11 @@ def validate_promotion_feed(spark, feeds_dir):
 
 
 def staging_purchase_logs(spark, feeds_dir):
-    return _published(spark, "staging_purchase_logs", _star(spark, feeds_dir).staging_purchase_logs)
+    return _staged(spark, feeds_dir, "staging_purchase_logs", "purchase_logs")
 
 
 def staging_promotions(spark, feeds_dir):
-    return _published(spark, "staging_promotions", _star(spark, feeds_dir).staging_promotions)
+    return _staged(spark, feeds_dir, "staging_promotions", "promotions")
 
 
 def flatten_item_payload(spark, feeds_dir):
@@ -87,7 +109,7 @@ def flatten_item_payload(spark, feeds_dir):
 
 
 def staging_item_logs(spark, feeds_dir):
-    return _published(spark, "staging_item_logs", _star(spark, feeds_dir).staging_item_logs)
+    return _staged(spark, feeds_dir, "staging_item_logs", "item_logs")
 
 
 # -- core tables --------------------------------------------------------------------
@@ -104,10 +126,6 @@ def dim_promotions(spark, feeds_dir):
     return _published(spark, "dim_promotions", _star(spark, feeds_dir).dim_promotions)
 
 
-def dim_time(spark, feeds_dir):
-    return M.dim_time(spark)
-
-
 def fact_order(spark, feeds_dir):
     return _published(spark, "fact_order", _star(spark, feeds_dir).fact_order)
 
@@ -158,11 +176,11 @@ def audit_star_schema(spark, feeds_dir):
 
 def _check(name):
     def job(spark, feeds_dir):
-        s = _star(spark, feeds_dir)
-        tables = {n: s.table(n) for n in PL.STAGING_AND_CORE}
-        return C.run_check(spark, name, tables)
+        store = PL.new_warehouse(spark, name)
+        PL.build(spark, read_feeds(spark, feeds_dir), store, wanted=C.CHECKED_TABLES[name])
+        return PL.check(spark, store, name)
     job.__name__ = name
-    job.__doc__ = f"Run {name} over the star schema planned from the feeds."
+    job.__doc__ = f"Publish the tables that {name} reads, and run it over them."
     return job
 
 
@@ -183,6 +201,14 @@ check_domain = _check("check_domain")
 
 # -- feed reports ------------------------------------------------------------------
 
+def item_change_audit(spark, feeds_dir):
+    return scd.change_audit(M.flat_item_logs(read_feed(spark, feeds_dir, "item_logs")))
+
+
+def late_purchase_report(spark, feeds_dir):
+    return R.late_purchase_report(read_table(spark, feeds_dir, "purchase_arrivals"))
+
+
 def distinct_item_logs(spark, feeds_dir):
     """Exact repeated deliveries removed; all four text columns compared."""
     return read_feed(spark, feeds_dir, "item_logs").distinct()
@@ -246,6 +272,15 @@ def top_items_monthly(spark, feeds_dir):
     return R.top_items_monthly(_star(spark, feeds_dir).fact_order_item)
 
 
+def monthly_net_revenue(spark, feeds_dir):
+    s = _star(spark, feeds_dir)
+    return R.monthly_net_revenue(s.fact_order, s.fact_order_item)
+
+
+def item_repurchase(spark, feeds_dir):
+    return R.item_repurchase(_star(spark, feeds_dir).fact_order_item)
+
+
 def weekday_profile(spark, feeds_dir):
     s = _star(spark, feeds_dir)
     return R.weekday_profile(s.fact_order, s.dim_time)

@@ -18,7 +18,7 @@ tables already committed for it are skipped, the rest are redone.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +34,7 @@ from shelfstar.plans import checks as C
 from shelfstar.plans import models as M
 from shelfstar.schemas import FEEDS, PRIMARY_KEYS
 from shelfstar.session import checkpoint_root
+from shelfstar.sources.feeds import read_csv_feed
 from shelfstar.sources.store import TableStore
 
 BUILD_ORDER = [
@@ -57,7 +58,7 @@ _NOT_NULL = {
 }
 _KEYS = dict(PRIMARY_KEYS, staging_item_logs="log_item_id")
 # Promotions sharing start, type and item share a promo_id by design; the
-# collision is reported by the key audit instead of stopping the load.
+# shared keys are written to a table of their own instead of stopping the load.
 _REPORTED_KEYS = {"dim_promotions"}
 _PARTITIONED = {"fact_order", "fact_order_item"}
 # Append-only tables: partitioned by the load batch that added the rows, so
@@ -99,6 +100,9 @@ def publish_table(store: TableStore, name: str, df: DataFrame, batch: str,
     store.publish(name, df, batch=batch, partition_by=part, hide_partition=True,
                   replace_parts=replace_parts, checks=_table_checks(name),
                   before_commit=before_commit)
+    if name in _REPORTED_KEYS:
+        shared = Q.duplicate_or_null_keys(store.read(name), name, _KEYS[name])
+        store.publish(f"{name}_shared_keys", shared, batch=batch)
 
 
 # The tables each table of a full build reads.
@@ -138,6 +142,15 @@ def lineage_waves(order: list[str], inputs: dict[str, tuple]) -> list[list[str]]
     return waves
 
 
+def with_inputs(wanted: Iterable[str]) -> list[str]:
+    """The wanted tables and all that they are built from, in lineage order."""
+    needed = set(wanted)
+    for name in reversed(BUILD_ORDER):
+        if name in needed:
+            needed.update(BUILD_INPUTS[name])
+    return [n for n in BUILD_ORDER if n in needed]
+
+
 def run_concurrently(tasks: list[Callable[[], object]], workers: int = CONCURRENCY) -> list:
     """Run independent writes from several driver threads.
 
@@ -155,7 +168,7 @@ def run_concurrently(tasks: list[Callable[[], object]], workers: int = CONCURREN
     return [f.result() for f in futures]
 
 
-def _quarantine_tasks(store: TableStore, feeds: dict[str, DataFrame], batch: str) -> list:
+def quarantine_tasks(store: TableStore, feeds: dict[str, DataFrame], batch: str) -> list:
     """Writes of the rows staging must not load, with the rule they break.
 
     Each batch has its own partition, so loading it again replaces its own rows.
@@ -170,13 +183,16 @@ def _quarantine_tasks(store: TableStore, feeds: dict[str, DataFrame], batch: str
         return run
     return [task(feed, fn) for feed, fn in (("item_logs", validation.validate_item_log_feed),
                                             ("promotions", validation.validate_promotion_feed),
-                                            ("purchase_logs", validation.validate_purchase_feed))]
+                                            ("purchase_logs", validation.validate_purchase_feed))
+            if feed in feeds]
 
 
 def build(spark: SparkSession, feeds: dict[str, DataFrame], store: TableStore,
           at: Column | None = None, batch: str = "full",
-          concurrency: int = CONCURRENCY) -> dict[str, int]:
-    """Build every table over whole feeds, in lineage order; return row counts.
+          concurrency: int = CONCURRENCY, wanted: Iterable[str] = BUILD_ORDER) -> dict[str, int]:
+    """Build tables over whole feeds, in lineage order; return row counts.
+
+    Builds the ``wanted`` tables (all by default) and those that they read.
 
     Tables are built in waves: a table starts once every table it reads is
     published, and the tables of one wave are written concurrently. If a
@@ -205,10 +221,19 @@ def build(spark: SparkSession, feeds: dict[str, DataFrame], store: TableStore,
     def task(name):
         return lambda: publish_table(store, name, steps[name](), batch)
 
-    for i, wave in enumerate(lineage_waves(BUILD_ORDER, BUILD_INPUTS)):
-        extra = _quarantine_tasks(store, feeds, batch) if i == 0 else []
+    order = with_inputs(wanted)
+    for i, wave in enumerate(lineage_waves(order, BUILD_INPUTS)):
+        loaded = {f: feeds[f] for f in FEEDS if f"raw_{f}" in order}
+        extra = quarantine_tasks(store, loaded, batch) if i == 0 else []
         run_concurrently(extra + [task(n) for n in wave], concurrency)
-    return {name: store.commit_record(name)["rows"] for name in BUILD_ORDER}
+    return {name: store.commit_record(name)["rows"] for name in order}
+
+
+def check(spark: SparkSession, store: TableStore, name: str) -> DataFrame:
+    """Offending rows of one check over the published tables."""
+    if name == "check_contracts":
+        return Q.contract_report(spark, {n: store.stored_schema(n) for n in C.CHECKED_TABLES[name]})
+    return C.run_check(name, {n: store.read(n) for n in C.CHECKED_TABLES[name]})
 
 
 def audit(spark: SparkSession, store: TableStore, batch: str = "audit",
@@ -219,10 +244,8 @@ def audit(spark: SparkSession, store: TableStore, batch: str = "audit",
     inspection (the checks are independent and written concurrently); the
     result has one row per check with its failing-row count.
     """
-    tables = {n: store.read(n) for n in STAGING_AND_CORE}
-
     def task(name):
-        return lambda: store.publish(f"audit_{name}", C.run_check(spark, name, tables), batch=batch)
+        return lambda: store.publish(f"audit_{name}", check(spark, store, name), batch=batch)
 
     run_concurrently([task(n) for n in C.CHECKS], concurrency)
     rows = [C.failing_count(name, store.read(f"audit_{name}")) for name in C.CHECKS]
@@ -232,6 +255,15 @@ def audit(spark: SparkSession, store: TableStore, batch: str = "audit",
     return out
 
 
+def load_csv(spark: SparkSession, csv_dir: str, store: TableStore,
+             at: Column | None = None, batch: str = "full") -> None:
+    """Load ``<csv_dir>/<feed>.csv`` of all three feeds into the raw tables."""
+    at = at if at is not None else M.load_time()
+    for feed in FEEDS:
+        rows = read_csv_feed(spark, f"{csv_dir}/{feed}.csv", feed)
+        publish_table(store, f"raw_{feed}", M.raw_table(rows, at, f"raw_{feed}"), batch)
+
+
 # -- incremental loads ----------------------------------------------------------
 
 def split_batches(feed: DataFrame, time_col: str, cutoff: str, overlap_from: str):
@@ -334,7 +366,7 @@ def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, Da
 
     # Unusable rows of this batch, kept with the rule they break.
     if wanted is None:
-        for write in _quarantine_tasks(store, batch_feeds, batch):
+        for write in quarantine_tasks(store, batch_feeds, batch):
             write()
 
     # raw item logs: keep every log whose id is not stored yet, however late it

@@ -728,3 +728,52 @@ SELECT CAST(hour(order_timestamp) AS INTEGER) AS hour, count(*) AS orders,
     avg(CAST(delivery_distance_line_meters AS DOUBLE)) AS avg_distance
 FROM orders GROUP BY 1
 """
+
+ITEM_CHANGE_AUDIT_SQL = _with(TYPED_ITEMS) + """
+SELECT log_item_id, item_key, log_time, CAST(row_number() OVER w AS INTEGER) AS version_number,
+    CASE WHEN row_number() OVER w > 1 THEN concat_ws(',',
+""" + ",\n".join(f"        CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in (
+    "brand_name", "item_category", "product_name", "number_of_units", "weight_in_grams",
+    "currency", "product_base_price", "vat_rate")) + """) END AS changed_attributes
+FROM flat_items WINDOW w AS (PARTITION BY item_key ORDER BY log_time, log_item_id)
+"""
+
+MONTHLY_NET_REVENUE_SQL = _with(*_ALL) + """,
+sold AS (
+    SELECT date_trunc('month', order_date) AS m,
+        sum(item_count * product_price) AS list_value,
+        sum(item_count * product_price * coalesce(discount, 0)) AS points,
+        sum(item_count * product_price_ex_vat * (1 - coalesce(discount, 0) / 100.0::DOUBLE)) AS revenue_ex_vat
+    FROM foi WHERE item_count IS NOT NULL AND product_price IS NOT NULL GROUP BY 1),
+fees AS (
+    SELECT date_trunc('month', order_date) AS m, sum(service_fee) AS service_fees,
+        sum(courier_base_fee) AS courier_fees
+    FROM orders GROUP BY 1)
+SELECT CAST(m AS DATE) AS month, list_value, CAST(points AS DECIMAL(30,6)) * 0.01 AS discount_value,
+    list_value - CAST(points AS DECIMAL(30,6)) * 0.01 AS revenue, revenue_ex_vat, service_fees, courier_fees
+FROM fees LEFT JOIN sold USING (m)
+"""
+
+ITEM_REPURCHASE_SQL = _with(*_ALL) + """,
+bought AS (SELECT DISTINCT item_id, customer_id, order_id, order_date FROM foi),
+gaps AS (
+    SELECT *, order_date - lag(order_date) OVER (
+        PARTITION BY item_id, customer_id ORDER BY order_date, order_id) AS gap FROM bought)
+SELECT item_id, count(DISTINCT customer_id) AS buyers,
+    count(DISTINCT CASE WHEN gap IS NOT NULL THEN customer_id END) AS repeat_buyers,
+    count(DISTINCT CASE WHEN gap IS NOT NULL THEN customer_id END) / count(DISTINCT customer_id) AS repeat_share,
+    CAST(median(gap) AS DOUBLE) AS median_gap_days
+FROM gaps GROUP BY item_id
+"""
+
+LATE_PURCHASE_REPORT_SQL = f"""
+WITH arrivals AS (
+    SELECT purchase_key, {_parse_time("time_order_received_utc")} AS order_time,
+        {_parse_time("arrived_utc")} AS arrived_at FROM purchase_arrivals),
+seen AS (
+    SELECT *, max(order_time) OVER (ORDER BY arrived_at
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS latest_seen_time
+    FROM arrivals WHERE order_time IS NOT NULL AND arrived_at IS NOT NULL)
+SELECT *, (epoch_us(latest_seen_time) - epoch_us(order_time)) // 1000000 AS delay_seconds
+FROM seen WHERE order_time < latest_seen_time
+"""

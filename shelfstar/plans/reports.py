@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstar.functions.dates import month_start
+from shelfstar.functions.parsing import parse_utc_time
 from shelfstar.operators import scd as S
 from shelfstar.operators import temporal
 
@@ -396,3 +397,90 @@ def hourly_order_profile(orders: DataFrame) -> DataFrame:
         _mean("total_basket_value").alias("avg_basket_value"),
         F.avg(F.col("delivery_distance_line_meters").cast("double")).alias("avg_distance"),
     )
+
+
+def monthly_net_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per month with orders: line value, discounts, revenue with and without VAT, and fees.
+
+    Both facts are summed by month before they are joined.
+    """
+    month = month_start("order_date").alias("month")
+    discount = F.coalesce("discount", F.lit(0))
+    value = F.col("item_count").cast("decimal(10,0)") * F.col("product_price")
+    ex_vat = (F.col("item_count") * F.col("product_price_ex_vat")
+              * (F.lit(1.0) - discount.cast("double") / F.lit(100.0)))
+    sold = lines.where("item_count IS NOT NULL AND product_price IS NOT NULL").groupBy(month).agg(
+        F.sum(value).cast("decimal(38,4)").alias("list_value"),
+        (F.sum(value * discount) * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(38,6)").alias("discount_value"),
+        F.sum(ex_vat).alias("revenue_ex_vat"),
+    )
+    fees = orders.groupBy(month).agg(
+        F.sum("service_fee").cast("decimal(38,2)").alias("service_fees"),
+        F.sum("courier_base_fee").cast("decimal(38,2)").alias("courier_fees"),
+    )
+    return fees.join(sold, "month", "left").select(
+        "month", "list_value", "discount_value",
+        (F.col("list_value") - F.col("discount_value")).cast("decimal(38,6)").alias("revenue"),
+        "revenue_ex_vat", "service_fees", "courier_fees")
+
+
+def item_repurchase(lines: DataFrame) -> DataFrame:
+    """Per item: its buyers, those who ordered it again, and the median days between orders.
+
+    A buyer's orders of one day become one row with their number, so a window holds at
+    most the days of the calendar, and the median is taken over counted gaps.
+    """
+    buyer = ["item_id", "customer_id"]
+    days = (lines.select(*buyer, "order_id", "order_date").distinct()
+            .groupBy(*buyer, "order_date").agg(F.count("*").alias("orders")))
+    w = Window.partitionBy(*buyer).orderBy("order_date")
+    linked = days.select("item_id", "order_date", "orders", F.lag("order_date").over(w).alias("before"),
+                         F.lead("order_date").over(w).alias("after"))
+    first = F.col("before").isNull()
+    gaps = linked.select(
+        "item_id", first.alias("first"),
+        (first & (F.col("after").isNotNull() | (F.col("orders") > 1))).alias("again"),
+        F.posexplode(F.array(
+            F.struct(F.date_diff("order_date", "before").alias("days"), F.lit(1).cast("bigint").alias("times")),
+            F.struct(F.lit(0).alias("days"), (F.col("orders") - 1).alias("times")))).alias("part", "gap"))
+    counted = gaps.groupBy("item_id").agg(
+        F.count_if((F.col("part") == 0) & F.col("first")).alias("buyers"),
+        F.count_if((F.col("part") == 0) & F.col("again")).alias("repeat_buyers"),
+        F.percentile("gap.days", 0.5, F.col("gap.times")).alias("median_gap_days"))
+    return counted.select("item_id", "buyers", "repeat_buyers",
+                          (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_share"), "median_gap_days")
+
+
+def late_purchase_report(arrivals: DataFrame) -> DataFrame:
+    """Purchase messages that arrived after messages with later order times, and by how much.
+
+    The latest order time seen before each arrival is a running maximum over all
+    messages. It is taken over days, then over the minutes of a day, then over the
+    instants of a minute, so no task sorts more than one of these.
+    """
+    rows = arrivals.select(
+        "purchase_key", parse_utc_time("time_order_received_utc").alias("order_time"),
+        parse_utc_time("arrived_utc").alias("arrived_at"),
+    ).where("order_time IS NOT NULL AND arrived_at IS NOT NULL")
+    instants = rows.groupBy("arrived_at").agg(F.max("order_time").alias("latest")).select(
+        "*", F.to_date("arrived_at").alias("day"),
+        (F.hour("arrived_at") * 60 + F.minute("arrived_at")).alias("minute"))
+    minutes = instants.groupBy("day", "minute").agg(F.max("latest").alias("latest"))
+    days = minutes.groupBy("day").agg(F.max("latest").alias("latest"))
+
+    def seen(window):
+        return F.max("latest").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    days = days.select("day", seen(Window.orderBy("day")).alias("by_day"))
+    minutes = minutes.select("day", "minute", seen(Window.partitionBy("day").orderBy("minute")).alias("by_minute"))
+    instants = instants.select(
+        "arrived_at", "day", "minute",
+        seen(Window.partitionBy("day", "minute").orderBy("arrived_at")).alias("by_instant"))
+    latest = instants.join(minutes, ["day", "minute"]).join(days, "day").select(
+        "arrived_at", F.greatest("by_day", "by_minute", "by_instant").alias("latest_seen_time"))
+    late = rows.join(latest, "arrived_at").where("order_time < latest_seen_time")
+    delay = F.expr("latest_seen_time - order_time")
+    seconds = (F.extract(F.lit("DAY"), delay).cast("bigint") * 86_400 + F.extract(F.lit("HOUR"), delay) * 3_600
+               + F.extract(F.lit("MINUTE"), delay) * 60 + F.floor(F.extract(F.lit("SECOND"), delay)))
+    return late.select("purchase_key", "order_time", "arrived_at", "latest_seen_time",
+                       seconds.cast("bigint").alias("delay_seconds"))

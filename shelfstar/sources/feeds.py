@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 
 from shelfstar.schemas import FEEDS
 
+# Stands for a bare cell while CSV is read; U+FFFF is no character, so no text holds it.
+NO_TEXT = "\uffff"
+
 
 def _path(feeds_dir: str, name: str) -> str:
     return f"{feeds_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
+    """Read another table that lies beside the feeds, as it is stored."""
+    return spark.read.parquet(_path(feeds_dir, name))
+
+
 def read_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     """Read one feed stored as Parquet under ``feeds_dir/<name>.parquet``.
 
@@ -28,20 +36,23 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in cols])
 
 
-def read_csv_feed(spark: SparkSession, path: str, name: str,
-                  multiline: bool = False) -> DataFrame:
-    """Read one feed delivered as CSV with a header row.
+def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one feed delivered as CSV files with a header row, every cell as it stands.
 
-    JSON cells contain commas and doubled quotes, so the quote escape is the
-    quote itself. ``multiline`` is needed only if cells contain line breaks;
-    it makes each file a single split, so it is off by default.
+    JSON cells hold commas, doubled quotes and perhaps line breaks, so the quote
+    escapes itself and a file is read whole by one task; deliver large feeds as many
+    files. A bare cell is null and a quoted empty one is empty text. A file whose
+    header differs from the feed's columns, letter case aside, fails the load.
     """
     return (
         spark.read.schema(FEEDS[name])
         .option("header", True)
+        .option("enforceSchema", False)
         .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("nullValue", NO_TEXT)
+        .option("mode", "FAILFAST")
         .csv(path)
     )
 

@@ -26,6 +26,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -165,6 +166,33 @@ class TableStore:
         names = [f.name for f in schema.fields if not (hide and f.name == pcol)]
         return out.select(*names)
 
+    def stored_schema(self, name: str) -> StructType:
+        """Columns and types as the table's files hold them.
+
+        Reads the files' own schemas, not the commit record. If parts of the table
+        differ from the record, the first such part's schema is returned.
+        """
+        rec = self.commit_record(name)
+        if rec is None:
+            raise FileNotFoundError(f"table {name} has not been published")
+        hidden = rec["partition_by"] if rec.get("hide_partition") else None
+
+        def visible(schema):
+            return StructType([f for f in schema.fields if f.name != hidden])
+
+        recorded = visible(StructType.fromJson(rec["schema"]))
+        types = {f.name: f.dataType for f in recorded.fields}
+        for version in sorted(set(rec["parts"].values())):
+            try:
+                found = visible(self.spark.read.parquet(self._data_dir(name, version)).schema)
+            except AnalysisException as e:
+                if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+                continue  # a partitioned write without rows has no files
+            if {f.name: f.dataType for f in found.fields} != types:
+                return found
+        return recorded
+
     # -- writing ------------------------------------------------------------
     def publish(
         self,

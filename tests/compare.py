@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-FEEDS = ("item_logs", "promotions", "purchase_logs")
+FEEDS = ("item_logs", "promotions", "purchase_logs", "purchase_arrivals")
 
 
 def duck(feeds_dir: str) -> duckdb.DuckDBPyConnection:

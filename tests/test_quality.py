@@ -91,12 +91,12 @@ def test_star_checks_on_handmade(spark):
     coverage = {(r.order_id, r.item_id) for r in C.check_version_coverage(t).collect()}
     assert coverage == {("o2", "B"), ("o3", "C")}
     assert C.check_primary_keys(t).count() == 0
-    contracts = C.check_contracts(spark, t).collect()
-    assert all(r.matches for r in contracts)
     nulls = C.check_not_null(t).collect()
     assert len(nulls) == 10 and all(r.null_rows == 0 for r in nulls)
-    refs = {(r.relation, r.key_value) for r in C.check_references(t).collect()}
-    assert refs == {("fact_order_item.item_id", "B")} or ("fact_order_item.item_id", "B") not in refs
+    assert C.check_references(t).collect() == []
+    without_b = t | {"dim_items_scd": t["dim_items_scd"].where("item_key != 'B'")}
+    refs = {(r.relation, r.key_value) for r in C.check_references(without_b).collect()}
+    assert refs == {("fact_order_item.item_id", "B")}
     domain = {(r.column_name, r.value) for r in C.check_domain(t).collect()}
     assert ("order_id", "o1") in domain and ("item_key", "A") in domain
 
