@@ -1,14 +1,19 @@
 """Remove byte strings that occur earlier in the corpus, across and within documents.
 
 A byte is removed if a string of ``LENGTH`` bytes that covers it also starts earlier. Equal
-strings are brought together without shuffling every position of the corpus:
+strings are found in sorted suffixes, which are built column by column for many short
+collections instead of one long one:
 
 1. Every string is represented by its anchor, the short gram in it with the smallest hash.
    Equal strings have equal anchors at the same place, and neighbouring strings share one.
 2. Anchors that occur once in the corpus cannot belong to a repeated string. The others are
    marked in a bit array of fixed size.
-3. The stretch of text around each marked anchor is sent to the anchor's partition, sorted by
-   document and place. There each string's first occurrence stays, the later ones are removed.
+3. Of equal stretches of text around marked anchors, only the first occurrence goes on, so a
+   passage with any number of copies is one row.
+4. The different stretches of some anchors form a collection, with a short code in place of each
+   anchor, which all its strings hold. Its suffixes are sorted; those that share a string's
+   length are copies of it, of which the first one stays.
+5. Documents lose every string around a marked anchor that is not listed as one that stays.
 
 Defined results for odd input: null and empty texts have nothing to remove, texts shorter than
 ``LENGTH`` stay whole, rows with equal ids are one document, documents without an id are
@@ -22,14 +27,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.llm.scratch import ship_package, written
+from shelfstar.llm.suffixes import first_strings
 from shelfstar.llm.texts import chunks, gram_hashes
 
 LENGTH = 100
-GRAM = 20
+GRAM = 60
+AROUND = LENGTH - GRAM
 SLOT_BITS = 27
 PLACE_BITS = 28
 
@@ -80,81 +88,122 @@ def repeated_bits(anchors: DataFrame) -> np.ndarray:
     return bits.reshape(-1)
 
 
+def _marked(data: np.ndarray, offsets: np.ndarray, bits: np.ndarray):
+    """(row, anchor hash, anchor place, first string, last string) of runs with a marked anchor."""
+    row, anchor, at, first, last = _anchored(data, offsets)
+    slot = anchor.astype(np.uint64) >> np.uint64(64 - SLOT_BITS)
+    keep = np.flatnonzero((bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1)
+    return row[keep], anchor[keep], at[keep], first[keep], last[keep]
+
+
 def _stretches(bits):
-    """Text around each marked anchor: (anchor, doc_id, at, start, text)."""
+    """Text around each marked anchor: (anchor, doc_id, start, bytes before the anchor, text without it)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = bits.value
         for batch in batches:
             for first_row, data, offsets in chunks(batch.column(1)):
-                row, anchor, at, first, last = _anchored(data, offsets)
-                slot = anchor >> np.uint64(64 - SLOT_BITS) if len(anchor) else np.zeros(0, np.uint64)
-                keep = np.flatnonzero((marked[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1)
-                row, first, last = row[keep], first[keep], last[keep] + LENGTH
-                sizes = last - first
-                ends = np.concatenate(([0], np.cumsum(sizes)))
-                index = np.arange(ends[-1]) + np.repeat(first - ends[:-1], sizes)
-                text = pa.Array.from_buffers(pa.binary(), len(keep), [
+                row, anchor, at, first, last = _marked(data, offsets, bits.value)
+                sizes = last + AROUND - first
+                ends = np.append(0, np.cumsum(sizes))
+                nth = np.arange(ends[-1]) - np.repeat(ends[:-1], sizes)
+                index = np.repeat(first, sizes) + nth + GRAM * (nth >= np.repeat(at - first, sizes))
+                text = pa.Array.from_buffers(pa.binary(), len(row), [
                     None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[index])])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor[keep].view(np.int64)), batch.column(0).take(pa.array(first_row + row)),
-                     pa.array(at[keep] - offsets[row]), pa.array(first - offsets[row]), text],
-                    ["anchor", "doc_id", "at", "start", "text"])
+                    [pa.array(anchor.view(np.int64)), batch.column(0).take(pa.array(first_row + row)),
+                     pa.array(first - offsets[row]), pa.array(at - first), text],
+                    ["anchor", "doc_id", "start", "before", "text"])
     return cut
 
 
-def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches [begin, end) of documents whose strings occurred before, in sorted input."""
-    # First occurrences of the last anchor's strings: its rows may go on in the next batch.
-    carried = tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64))
+def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut rows sorted by anchor into tables that hold all rows of their anchors."""
+    held = []
     for batch in batches:
         if not len(batch):
             continue
-        data = np.frombuffer(batch.column(4).buffers()[2], np.uint8)
-        offsets = np.frombuffer(batch.column(4).buffers()[1], np.int32)
-        offsets = offsets[batch.column(4).offset:][:len(batch) + 1].astype(np.int64)
-        data, offsets = data[offsets[0]:offsets[-1]], offsets - offsets[0]
-        n = np.diff(offsets) - LENGTH + 1
-        row = np.repeat(np.arange(len(n)), n)
-        nth = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-        own = (gram_hashes(data, LENGTH)[offsets[row] + nth], batch.column(0).to_numpy()[row],
-               batch.column(1).to_numpy()[row], batch.column(3).to_numpy()[row] + nth)
-        string, anchor, doc, start = (np.concatenate(x) for x in zip(carried, own))
-        _, first, which = np.unique(string, return_index=True, return_inverse=True)
-        earlier = first[which]
-        later = (doc != doc[earlier]) | (start != start[earlier])
-        stay = np.sort(first)
-        stay = stay[anchor[stay] == anchor[-1]]
-        mine = np.flatnonzero(later[len(carried[0]):]) + len(carried[0])
-        carried = (string[stay], anchor[stay], doc[stay], start[stay])
-        doc, start = doc[mine], start[mine]
-        new = np.flatnonzero((np.diff(start, prepend=-9) != 1) | (np.diff(doc, prepend=-1) != 0))
-        last = np.append(new[1:], len(start)) - 1 if len(new) else new
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[new]), pa.array(start[new]), pa.array(start[last] + LENGTH)], ["doc_id", "begin", "end"])
-
-
-def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the listed stretches out of each text: counts, and the text that is left."""
-    for batch in batches:
-        rows = []
-        for value, spans in zip(batch.column(1), batch.column(2)):
-            text = value.as_buffer().to_pybytes() if value.is_valid else b""
-            kept, at, removed, runs = [], 0, 0, 0
-            for begin, end in sorted((s["begin"], s["end"]) for s in spans.as_py() or ()):
-                if begin > at or not runs:
-                    kept.append(text[at:begin])
-                    runs += 1
-                    at = begin
-                removed += max(end - at, 0)
-                at = max(at, end)
-            kept.append(text[at:])
-            rows.append((len(text), removed, runs, b"".join(kept)))
-        size, removed, runs, kept = zip(*rows) if rows else ([], [], [], [])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(size, pa.int64()), pa.array(removed, pa.int64()),
-             pa.array(runs, pa.int64()), pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()),
-             pa.array(kept, pa.binary())],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+        anchor = batch.column(0).to_numpy()
+        cut = int(np.searchsorted(anchor, anchor[-1]))
+        if cut or held and held[-1].column(0)[-1].as_py() != anchor[0]:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks()
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _codes(numbers: np.ndarray) -> np.ndarray:
+    """Equally long codes of numbers, of the seven bytes from 248 on, which UTF-8 never has."""
+    width = 1
+    while 7**width <= numbers.max(initial=0):
+        width += 1
+    return (248 + numbers[:, None] // 7 ** np.arange(width) % 7).astype(np.uint8)
+
+
+def _first_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Starts [begin, end) of strings without an earlier copy, from different stretches in order."""
+    def runs(doc, begin, end):
+        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(begin), pa.array(end)], ["doc_id", "begin", "end"])
+
+    for table in _collections(batches):
+        if not len(table):
+            continue
+        anchor, doc, start, before = (table.column(i).to_numpy() for i in range(4))
+        size = pc.binary_length(table.column(4)).to_numpy().astype(np.int64)
+        other = np.diff(anchor) != 0
+        alone = np.append(True, other) & np.append(other, True)
+        yield runs(doc[alone], start[alone], (start + size)[alone] - AROUND + 1)
+        doc, start, before, size = doc[~alone], start[~alone], before[~alone], size[~alone]
+        data = np.frombuffer(b"".join(table.column(4).filter(pa.array(~alone)).to_pylist()), np.uint8)
+        codes = _codes(np.unique(anchor[~alone], return_inverse=True)[1])
+        ends, width = np.append(0, np.cumsum(size)), codes.shape[1]
+        data = np.insert(data, np.repeat(ends[:-1] + before, width), codes.reshape(-1))
+        since = np.full(len(size), -1)  # where each stretch's open run of first strings begins
+        for text, at in first_strings(data, ends + width * np.arange(len(ends)), AROUND + width):
+            stays = np.zeros(len(size), bool)
+            stays[text] = True
+            ended = np.flatnonzero(~stays & (since >= 0))
+            yield runs(doc[ended], (start + since)[ended], start[ended] + at)
+            since[ended] = -1
+            since[stays & (since < 0)] = at
+        still = np.flatnonzero(since >= 0)
+        yield runs(doc[still], (start + since)[still], (start + size)[still] - AROUND + 1)
+
+
+def _spread(begin: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` places lie in a range [begin, end)."""
+    return np.cumsum(np.bincount(begin, minlength=n + 1) - np.bincount(end, minlength=n + 1))[:n] > 0
+
+
+def _cleaned(bits):
+    """Cut the strings that do not stay out of each text: counts, and the text that is left."""
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parent = pc.list_parent_indices(batch.column(2)).to_numpy()
+            begin, end = (x.to_numpy() for x in pc.list_flatten(batch.column(2)).flatten())
+            known = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
+            for first_row, data, offsets in chunks(batch.column(1)):
+                rows = len(offsets) - 1
+                row, _, _, first, last = _marked(data, offsets, bits.value)
+                mine = known[first_row + row]
+                gone = _spread(first[mine], last[mine] + 1, len(data))
+                x, y = np.searchsorted(parent, (first_row, first_row + rows))
+                base, limit = offsets[parent[x:y] - first_row], offsets[parent[x:y] - first_row + 1]
+                gone &= ~_spread(np.minimum(base + begin[x:y], limit), np.minimum(base + end[x:y], limit), len(data))
+                gone = np.flatnonzero(gone)
+                cut = _spread(gone, gone + LENGTH, len(data))
+                opens = cut & ~np.append(False, cut[:-1])[:len(cut)]
+                inner = offsets[:-1][offsets[:-1] < len(data)]
+                opens[inner] = cut[inner]
+                removed, spans = (np.diff(np.append(0, np.cumsum(x))[offsets]) for x in (cut, opens))
+                left = data[~cut].tobytes()
+                ends = offsets - np.append(0, np.cumsum(removed))
+                kept = [left[a:b] for a, b in zip(ends[:-1], ends[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first_row, rows), pa.array(np.diff(offsets)), pa.array(removed),
+                     pa.array(spans), pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()),
+                     pa.array(kept, pa.binary())],
+                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+    return clean
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -163,11 +212,16 @@ def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     bits = spark.sparkContext.broadcast(repeated_bits(
         docs.where("doc_id IS NOT NULL").select("text").mapInArrow(_anchor_hashes, "anchor long")))
-    stretches = docs.where("doc_id IS NOT NULL").mapInArrow(
-        _stretches(bits), "anchor long, doc_id long, at long, start long, text binary")
-    copies = written(spark, stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "at")
-                     .mapInArrow(_later_copies, "doc_id long, begin long, end long"))
-    bits.destroy()
-    spans = copies.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        _cleaned, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    # One number for (document, start), whose minimum Spark can keep in a hash table.
+    place = F.col("doc_id").cast("decimal(19,0)") * F.lit(2**40).cast("decimal(13,0)") + F.col("start")
+    different = (docs.where("doc_id IS NOT NULL")
+                 .mapInArrow(_stretches(bits), "anchor long, doc_id long, start long, before long, text binary")
+                 .groupBy("anchor", "before", "text").agg(F.min(place).alias("place"))
+                 .select("anchor", F.floor(F.col("place") / 2**40).cast("long").alias("doc_id"), "place", "before", "text"))
+    start = F.col("place") - F.col("doc_id").cast("decimal(19,0)") * F.lit(2**40).cast("decimal(13,0)")
+    stays = written(spark, different.select("anchor", "doc_id", start.cast("long").alias("start"), "before", "text")
+                    .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+                    .mapInArrow(_first_strings, "doc_id long, begin long, end long"))
+    stays = stays.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("stays"))
+    return docs.join(stays, "doc_id", "left").select("doc_id", "text", "stays").mapInArrow(
+        _cleaned(bits), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
