@@ -8,8 +8,8 @@ collections instead of one long one:
    Equal strings have equal anchors at the same place, and neighbouring strings share one.
 2. Anchors that occur once in the corpus cannot belong to a repeated string. The others are
    marked in a bit array of fixed size.
-3. Of equal stretches of text around marked anchors, only the first occurrence goes on, so a
-   passage with any number of copies is one row.
+3. Of equal stretches of text around marked anchors, each few megabytes of documents send only
+   the first to the anchor's partition, where again only the first goes on.
 4. The different stretches of some anchors form a collection, with a short code in place of each
    anchor, which all its strings hold. Its suffixes are sorted; those that share a string's
    length are copies of it, of which the first one stays.
@@ -36,7 +36,7 @@ from shelfstar.llm.suffixes import first_strings
 from shelfstar.llm.texts import chunks, gram_hashes
 
 LENGTH = 100
-GRAM = 60
+GRAM = 50
 AROUND = LENGTH - GRAM
 SLOT_BITS = 27
 PLACE_BITS = 28
@@ -96,6 +96,13 @@ def _marked(data: np.ndarray, offsets: np.ndarray, bits: np.ndarray):
     return row[keep], anchor[keep], at[keep], first[keep], last[keep]
 
 
+def _different(rows: pa.Table) -> pa.Table:
+    """The first row of each different stretch, in the order given."""
+    first = (rows.append_column("nth", pa.array(np.arange(len(rows))))
+             .group_by(["anchor", "before", "text"], use_threads=False).aggregate([("nth", "min")]))
+    return rows.take(np.sort(first["nth_min"].to_numpy())).combine_chunks()
+
+
 def _stretches(bits):
     """Text around each marked anchor: (anchor, doc_id, start, bytes before the anchor, text without it)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,10 +115,11 @@ def _stretches(bits):
                 index = np.repeat(first, sizes) + nth + GRAM * (nth >= np.repeat(at - first, sizes))
                 text = pa.Array.from_buffers(pa.binary(), len(row), [
                     None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[index])])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view(np.int64)), batch.column(0).take(pa.array(first_row + row)),
-                     pa.array(first - offsets[row]), pa.array(at - first), text],
-                    ["anchor", "doc_id", "start", "before", "text"])
+                doc, start = batch.column(0).to_numpy()[first_row + row], first - offsets[row]
+                found = pa.table([pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(start),
+                                  pa.array((at - first).astype(np.int32)), text],
+                                 ["anchor", "doc_id", "start", "before", "text"])
+                yield from _different(found.take(np.lexsort((start, doc)))).to_batches()
     return cut
 
 
@@ -147,6 +155,7 @@ def _first_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for table in _collections(batches):
         if not len(table):
             continue
+        table = _different(table)
         anchor, doc, start, before = (table.column(i).to_numpy() for i in range(4))
         size = pc.binary_length(table.column(4)).to_numpy().astype(np.int64)
         other = np.diff(anchor) != 0
@@ -212,15 +221,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     bits = spark.sparkContext.broadcast(repeated_bits(
         docs.where("doc_id IS NOT NULL").select("text").mapInArrow(_anchor_hashes, "anchor long")))
-    # One number for (document, start), whose minimum Spark can keep in a hash table.
-    place = F.col("doc_id").cast("decimal(19,0)") * F.lit(2**40).cast("decimal(13,0)") + F.col("start")
-    different = (docs.where("doc_id IS NOT NULL")
-                 .mapInArrow(_stretches(bits), "anchor long, doc_id long, start long, before long, text binary")
-                 .groupBy("anchor", "before", "text").agg(F.min(place).alias("place"))
-                 .select("anchor", F.floor(F.col("place") / 2**40).cast("long").alias("doc_id"), "place", "before", "text"))
-    start = F.col("place") - F.col("doc_id").cast("decimal(19,0)") * F.lit(2**40).cast("decimal(13,0)")
-    stays = written(spark, different.select("anchor", "doc_id", start.cast("long").alias("start"), "before", "text")
-                    .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+    stretches = docs.where("doc_id IS NOT NULL").mapInArrow(
+        _stretches(bits), "anchor long, doc_id long, start long, before int, text binary")
+    stays = written(spark, stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
                     .mapInArrow(_first_strings, "doc_id long, begin long, end long"))
     stays = stays.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("stays"))
     return docs.join(stays, "doc_id", "left").select("doc_id", "text", "stays").mapInArrow(
