@@ -11,9 +11,10 @@ Everything runs as DataFrame expressions: texts are read once, and the
 statistics (a few numbers per document) are what the estimation passes read.
 
 Defined results for odd input: a null text counts as an empty one; a null
-language or source forms its own group; groups too small to estimate are pooled
-with the other small groups of their language; where even the pool is too small,
-the method keeps the document. Extra columns are ignored.
+language or source forms its own group. A source with too few documents to estimate from
+is judged by an estimate over all documents of its language, and a language with too few by
+one over all documents. Only a corpus that is too small as a whole is kept without a distance.
+Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -189,13 +190,31 @@ def _scaled(stats: DataFrame, estimate: DataFrame) -> DataFrame:
         "scale", F.greatest(F.col("median") / 4.3515, F.lit(1.0)))
 
 
+def _covering_groups() -> list[Column]:
+    """Names of the groups a document belongs to: its source in its language, its language, all."""
+    return [F.to_json(F.array(*keys)) for keys in (
+        [F.col("lang_key"), F.col("source_key")], [F.col("lang_key")], [F.lit("*")])]
+
+
+def _judging_groups(stats: DataFrame) -> DataFrame:
+    """The smallest group with enough documents, for each language and source."""
+    sources = stats.groupBy("lang_key", "source_key").agg(
+        F.count_if(~F.col("base_failed")).alias("of_source"))
+    languages = sources.groupBy("lang_key").agg(F.sum("of_source").alias("of_language"))
+    source, language, everything = _covering_groups()
+    return sources.join(languages, "lang_key").select(
+        "lang_key", "source_key", F.when(F.col("of_source") >= MIN_GROUP, source)
+        .when(F.col("of_language") >= MIN_GROUP, language).otherwise(everything).alias("group"))
+
+
 def judge_documents(spark: SparkSession, docs: DataFrame, max_distance: float = MAX_DISTANCE,
                     min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
     """Statistics and verdict of every document.
 
     ``base_failed`` marks documents below ``min_words`` or with more than
     ``max_repeat_percent`` of their words in repeated windows. The others are
-    ``kept`` unless they lie outside their group's bulk.
+    ``kept`` unless they lie outside the bulk of their source, or of the wider group that
+    stands in for a small one.
     """
     counted = written(spark, text_statistics(docs))
     base_failed = ((F.col("n_words") < min_words)
@@ -204,14 +223,12 @@ def judge_documents(spark: SparkSession, docs: DataFrame, max_distance: float =
     part = lambda c: F.when(F.col(c).isNull(), "-").otherwise(F.concat(F.lit("+"), F.col(c)))
     stats = counted.withColumn("base_failed", base_failed).withColumns(transformed())
     stats = stats.withColumns({"lang_key": part("lang"), "source_key": part("source")})
-    judged = stats.where(~F.col("base_failed"))
-    large = (judged.groupBy("lang_key", "source_key").count().where(F.col("count") >= MIN_GROUP)
-             .select("lang_key", "source_key", F.lit(True).alias("large")))
-    stats = (stats.join(large, ["lang_key", "source_key"], "left")
-             .withColumn("group", F.to_json(F.when(
-                 F.col("large"), F.array("lang_key", "source_key")).otherwise(F.array("lang_key")))))
-    stats = written(spark, stats.drop("large", "lang_key", "source_key"))
-    judged = stats.where(~F.col("base_failed")).select("group", *STATISTICS)
+    groups = written(spark, _judging_groups(stats))
+    # An estimate draws on every document it covers, not only on those it judges.
+    judged = written(spark, stats.where(~F.col("base_failed")).select(
+        F.explode(F.array(*_covering_groups())).alias("group"), *STATISTICS)
+        .join(groups.select("group").distinct(), "group", "left_semi"))
+    stats = written(spark, stats.join(groups, ["lang_key", "source_key"]).drop("lang_key", "source_key"))
     enough = judged.groupBy("group").count().where(F.col("count") >= MIN_GROUP).select("group")
     estimate = written(spark, _start(spark, judged).join(enough, "group", "left_semi"))
     for _ in range(STEPS):

@@ -52,6 +52,17 @@ def test_outliers_are_rejected_and_the_bulk_is_kept(spark, documents):
     assert kept == set(range(150))
 
 
+def test_small_sources_and_languages_are_judged_by_wider_estimates(spark, documents):
+    rng = random.Random(2)
+    clean = lambda: prose(rng, rng.randrange(80, 400), 5000)
+    junk = lambda: " | ".join(f"w{rng.randrange(5000)} ###" for _ in range(100))
+    texts = [clean() for _ in range(150)] + [clean(), junk(), clean(), junk()]
+    langs, sources = ["en"] * 152 + ["de"] * 2, ["a"] * 150 + ["small"] * 4
+    rows = quality.judge_documents(spark, documents(texts, langs, sources)).collect()
+    assert {r.doc_id for r in rows if not r.kept} == {151, 153}
+    assert all(r.distance is not None for r in rows)
+
+
 def test_near_duplicates_match_brute_force(spark, documents):
     rng = random.Random(3)
     texts = [*ODD, "one", "ONE"]
