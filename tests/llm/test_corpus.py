@@ -236,6 +236,27 @@ def test_licences_are_found_and_inherited_from_the_nearest_folder(spark):
         "z.py": None, "a/own.py": "CC-BY-NC-4.0", None: None}
 
 
+def test_standard_licence_headers_and_texts_are_found(spark):
+    gpl = """# Foobar is free software: you can redistribute it and/or modify it under the
+# terms of the GNU General Public License as published by the Free Software Foundation,
+# either version 3 of the License, or (at your option) any later version.
+#
+# Foobar is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+# without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+# See the GNU General Public License for more details.
+import os"""
+    full = {p.stem: p.read_text() for p in licenses.TEXTS.glob("*.txt")}
+    files = [("a/LICENSE", "Copyright (c) 2020 A. Person\n\n" + full["MIT"]), ("a/x.py", gpl),
+             ("a/y.py", "/* " + dict(licenses.TEMPLATES)["Apache-2.0"] + " */ int x;"),
+             ("a/z.c", "// SPDX-License-Identifier: BSD-3-Clause\nint x;"), ("a/b/c.py", "code"),
+             ("a/own/LICENSE", "All rights reserved. Ask us before any use."), ("a/own/d/e.py", "code"),
+             *((f"{name}/COPYING", text) for name, text in full.items())]
+    found = licenses.scan_licenses(spark, spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: r.license for r in found} == {
+        "a/LICENSE": "MIT", "a/x.py": "GPL-3.0", "a/y.py": "Apache-2.0", "a/z.c": "BSD-3-Clause", "a/b/c.py": "MIT",
+        "a/own/LICENSE": None, "a/own/d/e.py": None, **{f"{name}/COPYING": name for name in full}}
+
+
 def test_empty_tables(spark, documents):
     none = documents(["x"]).limit(0)
     benchmark = none.selectExpr("doc_id AS item_id", "text")
