@@ -1,6 +1,7 @@
-"""Judge URLs by listed rules, and the others by association rules mined from those.
+"""Judge URLs by listed rules, and the others by association rules mined from page quality.
 
-URLs that a listed rule decides serve as labels. Frequent combinations of URL tokens are
+Every page's text is judged by the quality rules for documents, which know nothing of its URL
+or of the listed rules; these verdicts serve as labels. Frequent combinations of URL tokens are
 mined with Spark's FP-growth; those that predict a verdict with enough support and
 confidence become rules. Each mined rule is filed under its rarest token, so a URL meets
 only rules that could match, and is then compared with all of a rule's tokens.
@@ -10,8 +11,8 @@ combinations, and the number of rules is bounded by that over the least support,
 the number of URLs.
 
 Defined results for odd input: a null URL, or one without ``://``, has an empty host and
-path, no tokens, and is allowed; repeated rows are judged alike; with no labelled URLs
-everything is allowed; extra columns are ignored.
+path, no tokens, and is allowed; repeated rows are judged alike; a page without html labels
+nothing; with no labelled URLs all that no listed rule blocks is allowed; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstar.llm.quality import judge_documents
 from shelfstar.llm.scratch import written
 
 # (verdict, host and path): a rule holds for its host, all subdomains, and longer paths.
@@ -90,15 +92,35 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
     return keyed.join(redundant, ["tokens", "verdict"], "left_anti")
 
 
+def page_text(html: Column) -> Column:
+    """The readable text of a page, with a line for each block."""
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
+    text = F.regexp_replace(text, r"(?i)</?(?:p|br|div|li|ul|ol|tr|table|h[1-6]|title|article|footer)\b[^>]*>", "\n")
+    text = F.regexp_replace(text, "<[^>]*>", " ")
+    for entity, sign in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")):
+        text = F.replace(text, F.lit(entity), F.lit(sign))
+    return text
+
+
+def page_quality(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """(page_id, quality): "allow" for pages whose text is good, "block" for the others."""
+    lang = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\blang=[\"']?([a-z]+)", 1))
+    texts = pages.where("html IS NOT NULL").select(
+        F.col("page_id").alias("doc_id"), page_text(F.col("html")).alias("text"), lang.alias("lang"),
+        F.lit(None).cast("string").alias("source"))
+    return judge_documents(spark, texts).groupBy(F.col("doc_id").alias("page_id")).agg(
+        F.when(F.bool_and("kept"), "allow").otherwise("block").alias("quality"))
+
+
 def judge_urls(spark: SparkSession, pages: DataFrame, rules=LISTED) -> DataFrame:
-    """(page_id, host, path, rule, verdict) of every page's URL."""
+    """(page_id, host, path, rule, verdict) of every page's URL; ``pages`` has page_id, url and html."""
     host, path = host_and_path(F.col("url"))
     parsed = (pages.select("page_id", "url", host.alias("host"), path.alias("path"))
               .withColumn("tokens", url_tokens(F.col("url"), F.col("host"), F.col("path")))
               .withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules)).drop("url"))
     parsed = written(spark, parsed.select("page_id", "host", "path", "tokens", "listed.rule", "listed.listed"))
-    mined = written(spark, mine_rules(
-        parsed.where("listed IS NOT NULL").select("tokens", F.col("listed").alias("verdict"))))
+    mined = written(spark, mine_rules(written(spark, parsed.join(page_quality(spark, pages), "page_id").select(
+        "tokens", F.col("quality").alias("verdict")))))
     index = mined.select(F.col("key").alias("token"), F.col("tokens").alias("needed"),
                          "verdict", "confidence", "support")
     best = F.max(F.struct("confidence", "support", "verdict"))["verdict"]

@@ -218,7 +218,11 @@ def test_urls_follow_listed_rules_and_what_is_mined_from_them(spark):
     cases = {"http://WWW.example.com/en/1": "www.example.com/en/", "https://m.example.com/en/1": "example.com/en/",
              "http://example.com/de/": "com/", "http://telecom/": None, "http://a.org/es/9?x=1": None,
              None: None, "no address": None}
-    pages = spark.createDataFrame([*enumerate([*cases, *urls])], "page_id long, url string")
+    rng = random.Random(7)
+    good = lambda: f"<html lang='en'><script>var t='</p>'</script><p>{prose(rng, 200, 5000)}</p></html>"
+    html = [None] * len(cases) + ["<p>buy now</p>" if "/es/" in url else good() for url in urls]
+    pages = spark.createDataFrame([*zip(range(len(html)), [*cases, *urls], html)],
+                                  "page_id long, url string, html string")
     rows = {r.page_id: r for r in url_rules.judge_urls(spark, pages).collect()}
     assert [rows[i].rule for i in range(len(cases))] == list(cases.values())
     assert (rows[0].host, rows[0].path, rows[0].verdict) == ("www.example.com", "/en/1", "allow")
@@ -226,6 +230,14 @@ def test_urls_follow_listed_rules_and_what_is_mined_from_them(spark):
     assert (rows[5].host, rows[6].path, rows[6].verdict) == ("", "", "allow")
 
 
+def test_clean_pages_are_allowed_where_listed_rules_block_their_neighbours(spark):
+    rng = random.Random(8)
+    pages = [(i, f"http://a{i}.example.net/{'es' if i % 2 else 'en'}/{i}", f"<p>{prose(rng, 200, 5000)}</p>")
+             for i in range(40)]
+    rows = url_rules.judge_urls(spark, spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {(r.page_id % 2, r.rule, r.verdict) for r in rows} == {(1, "net/es/", "block"), (0, None, "allow")}
+
+
 def test_licences_are_found_and_inherited_from_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/LICENSE.txt", licenses.TEMPLATES[0][1]),
              ("a/x.py", "code"), ("a/b/c/y.py", None), ("z.py", "the work is free"),
@@ -263,6 +275,6 @@ def test_empty_tables(spark, documents):
     for result in (quality.judge_documents(spark, none), jaccard.near_duplicates(spark, none),
                    decontaminate.benchmark_overlaps(spark, none, benchmark), repeats.without_repeats(spark, none),
                    mixing.mix_report(spark, none), language.identify_languages(spark, none, none),
-                   url_rules.judge_urls(spark, none.selectExpr("doc_id AS page_id", "text AS url")),
+                   url_rules.judge_urls(spark, none.selectExpr("doc_id AS page_id", "text AS url", "text AS html")),
                    licenses.scan_licenses(spark, none.selectExpr("text AS path", "text"))):
         assert result.count() == 0
