@@ -1,23 +1,14 @@
 """Remove byte strings that occur earlier in the corpus, across and within documents.
 
-A byte is removed if a string of ``LENGTH`` bytes that covers it also starts earlier. Equal
-strings are found in sorted suffixes, which are built column by column for many short
-collections instead of one long one:
-
-1. Every string is represented by its anchor, the short gram in it with the smallest hash.
-   Equal strings have equal anchors at the same place, and neighbouring strings share one.
-2. Anchors that occur once in the corpus cannot belong to a repeated string. The others are
-   marked in a bit array of fixed size.
-3. Of equal stretches of text around marked anchors, each few megabytes of documents send only
-   the first to the anchor's partition, where again only the first goes on.
-4. The different stretches of some anchors form a collection, with a short code in place of each
-   anchor, which all its strings hold. Its suffixes are sorted; those that share a string's
-   length are copies of it, of which the first one stays.
-5. Documents lose every string around a marked anchor that is not listed as one that stays.
+A byte is removed if a string of ``LENGTH`` bytes that covers it also starts earlier. Where the
+stretches of text around one gram differ (see ``copies``), the stretches of some grams form a
+collection, with a short code in place of each gram, which all its strings hold. Its suffixes are
+sorted column by column, for many short texts instead of one long one; those that share a string's
+length are copies of it, of which the first one stays.
 
 Defined results for odd input: null and empty texts have nothing to remove, texts shorter than
-``LENGTH`` stay whole, rows with equal ids are one document, documents without an id are
-neither searched nor changed, extra columns are ignored.
+``LENGTH`` stay whole, what stays of one row also stays of other rows with its id, documents
+without an id are neither searched nor changed, extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -29,114 +20,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfstar.llm.scratch import ship_package, written
+from shelfstar.llm.copies import MOST, Copies, Strings, find_copies
 from shelfstar.llm.suffixes import first_strings
-from shelfstar.llm.texts import chunks, gram_hashes
 
 LENGTH = 100
-GRAM = 50
-AROUND = LENGTH - GRAM
-SLOT_BITS = 27
-PLACE_BITS = 28
-
-
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of each ``width`` neighbouring values, from running minima of blocks."""
-    n = len(values)
-    padded = np.full(-(-n // width) * width + width, np.uint64(2**64 - 1))
-    padded[:n] = values
-    blocks = padded.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).reshape(-1)
-    back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].reshape(-1)
-    return np.minimum(back[:n - width + 1], ahead[width - 1:n])
-
-
-def _anchored(data: np.ndarray, offsets: np.ndarray):
-    """(row, anchor hash, anchor place, first string, last string) of all runs of one anchor."""
-    if len(data) < LENGTH:
-        return (np.zeros(0, np.int64),) * 5
-    grams = gram_hashes(data, GRAM)
-    place = np.arange(len(grams), dtype=np.uint64)
-    keyed = (grams >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | place
-    at = (_sliding_minimum(keyed, LENGTH - GRAM + 1) & np.uint64(2**PLACE_BITS - 1)).astype(np.int64)
-    start = np.arange(len(at))
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(at)]
-    whole = np.flatnonzero(start + LENGTH <= offsets[row + 1])
-    at, row = at[whole], row[whole]
-    new = np.flatnonzero(np.diff(at, prepend=-1))
-    last = np.append(new[1:], len(at)) - 1
-    return row[new], grams[at[new]], at[new], whole[new], whole[last] if len(new) else whole[:0]
-
-
-def _anchor_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, data, offsets in chunks(batch.column(0)):
-            yield pa.RecordBatch.from_arrays([pa.array(_anchored(data, offsets)[1].view(np.int64))], ["anchor"])
-
-
-def repeated_bits(anchors: DataFrame) -> np.ndarray:
-    """Bit array of the leading bits of anchors that occur more than once."""
-    slot = F.shiftrightunsigned("anchor", 64 - SLOT_BITS) + 1
-    rows = (anchors.groupBy("anchor").count().where("count > 1").select(slot.alias("slot"))
-            .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
-    bits = np.zeros((2**SLOT_BITS // 32_768, 4096), np.uint8)
-    for r in rows:
-        bits[r.bucket - 1] = np.frombuffer(r.bits, np.uint8)
-    return bits.reshape(-1)
-
-
-def _marked(data: np.ndarray, offsets: np.ndarray, bits: np.ndarray):
-    """(row, anchor hash, anchor place, first string, last string) of runs with a marked anchor."""
-    row, anchor, at, first, last = _anchored(data, offsets)
-    slot = anchor.astype(np.uint64) >> np.uint64(64 - SLOT_BITS)
-    keep = np.flatnonzero((bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1)
-    return row[keep], anchor[keep], at[keep], first[keep], last[keep]
-
-
-def _different(rows: pa.Table) -> pa.Table:
-    """The first row of each different stretch, in the order given."""
-    first = (rows.append_column("nth", pa.array(np.arange(len(rows))))
-             .group_by(["anchor", "before", "text"], use_threads=False).aggregate([("nth", "min")]))
-    return rows.take(np.sort(first["nth_min"].to_numpy())).combine_chunks()
-
-
-def _stretches(bits):
-    """Text around each marked anchor: (anchor, doc_id, start, bytes before the anchor, text without it)."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first_row, data, offsets in chunks(batch.column(1)):
-                row, anchor, at, first, last = _marked(data, offsets, bits.value)
-                sizes = last + AROUND - first
-                ends = np.append(0, np.cumsum(sizes))
-                nth = np.arange(ends[-1]) - np.repeat(ends[:-1], sizes)
-                index = np.repeat(first, sizes) + nth + GRAM * (nth >= np.repeat(at - first, sizes))
-                text = pa.Array.from_buffers(pa.binary(), len(row), [
-                    None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[index])])
-                doc, start = batch.column(0).to_numpy()[first_row + row], first - offsets[row]
-                found = pa.table([pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(start),
-                                  pa.array((at - first).astype(np.int32)), text],
-                                 ["anchor", "doc_id", "start", "before", "text"])
-                yield from _different(found.take(np.lexsort((start, doc)))).to_batches()
-    return cut
-
-
-def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut rows sorted by anchor into tables that hold all rows of their anchors."""
-    held = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        anchor = batch.column(0).to_numpy()
-        cut = int(np.searchsorted(anchor, anchor[-1]))
-        if cut or held and held[-1].column(0)[-1].as_py() != anchor[0]:
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks()
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
+BYTES = Strings(LENGTH, gram=50, words=False)
 
 
 def _codes(numbers: np.ndarray) -> np.ndarray:
@@ -147,59 +36,33 @@ def _codes(numbers: np.ndarray) -> np.ndarray:
     return (248 + numbers[:, None] // 7 ** np.arange(width) % 7).astype(np.uint8)
 
 
-def _first_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Starts [begin, end) of strings without an earlier copy, from different stretches in order."""
-    def runs(doc, begin, end):
-        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(begin), pa.array(end)], ["doc_id", "begin", "end"])
-
-    for table in _collections(batches):
-        if not len(table):
-            continue
-        table = _different(table)
-        anchor, doc, start, before = (table.column(i).to_numpy() for i in range(4))
-        size = pc.binary_length(table.column(4)).to_numpy().astype(np.int64)
-        other = np.diff(anchor) != 0
-        alone = np.append(True, other) & np.append(other, True)
-        yield runs(doc[alone], start[alone], (start + size)[alone] - AROUND + 1)
-        doc, start, before, size = doc[~alone], start[~alone], before[~alone], size[~alone]
-        data = np.frombuffer(b"".join(table.column(4).filter(pa.array(~alone)).to_pylist()), np.uint8)
-        codes = _codes(np.unique(anchor[~alone], return_inverse=True)[1])
-        ends, width = np.append(0, np.cumsum(size)), codes.shape[1]
-        data = np.insert(data, np.repeat(ends[:-1] + before, width), codes.reshape(-1))
-        since = np.full(len(size), -1)  # where each stretch's open run of first strings begins
-        for text, at in first_strings(data, ends + width * np.arange(len(ends)), AROUND + width):
-            stays = np.zeros(len(size), bool)
-            stays[text] = True
-            ended = np.flatnonzero(~stays & (since >= 0))
-            yield runs(doc[ended], (start + since)[ended], start[ended] + at)
-            since[ended] = -1
-            since[stays & (since < 0)] = at
-        still = np.flatnonzero(since >= 0)
-        yield runs(doc[still], (start + since)[still], (start + size)[still] - AROUND + 1)
-
-
-def _spread(begin: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
-    """Which of ``n`` places lie in a range [begin, end)."""
-    return np.cumsum(np.bincount(begin, minlength=n + 1) - np.bincount(end, minlength=n + 1))[:n] > 0
-
-
-def _cleaned(bits):
-    """Cut the strings that do not stay out of each text: counts, and the text that is left."""
+def _first_copies(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places [begin, end) of strings without an earlier copy, found in sorted suffixes."""
+    key, doc, start, before = (table.column(i).to_numpy() for i in range(4))
+    size = pc.binary_length(table.column(4)).to_numpy().astype(np.int64)
+    data = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint8)
+    codes = _codes(np.unique(key, return_inverse=True)[1])
+    ends, width = np.append(0, np.cumsum(size)), codes.shape[1]
+    data = np.insert(data, np.repeat(ends[:-1] + before, width), codes.reshape(-1))
+    since = np.full(len(size), -1)  # where each stretch's open run of first copies begins
+    for text, at in first_strings(data, ends + width * np.arange(len(ends)), BYTES.around + width):
+        stays = np.zeros(len(size), bool)
+        stays[text] = True
+        ended = np.flatnonzero(~stays & (since >= 0))
+        yield doc[ended], (start + since)[ended], start[ended] + at
+        since[ended] = -1
+        since[stays & (since < 0)] = at
+    still = np.flatnonzero(since >= 0)
+    yield doc[still], (start + since)[still], (start + size)[still] - BYTES.around + 1
+
+
+def _cleaned(found: Copies):
+    """Cut later copies out of each text: counts, and the text that is left."""
+    kind, marks = found.kind, found.marks
+
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parent = pc.list_parent_indices(batch.column(2)).to_numpy()
-            begin, end = (x.to_numpy() for x in pc.list_flatten(batch.column(2)).flatten())
-            known = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
-            for first_row, data, offsets in chunks(batch.column(1)):
-                rows = len(offsets) - 1
-                row, _, _, first, last = _marked(data, offsets, bits.value)
-                mine = known[first_row + row]
-                gone = _spread(first[mine], last[mine] + 1, len(data))
-                x, y = np.searchsorted(parent, (first_row, first_row + rows))
-                base, limit = offsets[parent[x:y] - first_row], offsets[parent[x:y] - first_row + 1]
-                gone &= ~_spread(np.minimum(base + begin[x:y], limit), np.minimum(base + end[x:y], limit), len(data))
-                gone = np.flatnonzero(gone)
-                cut = _spread(gone, gone + LENGTH, len(data))
+            for first_row, data, offsets, _, cut in Copies(kind, marks, None).cuts(batch):
                 opens = cut & ~np.append(False, cut[:-1])[:len(cut)]
                 inner = offsets[:-1][offsets[:-1] < len(data)]
                 opens[inner] = cut[inner]
@@ -208,23 +71,18 @@ def _cleaned(bits):
                 ends = offsets - np.append(0, np.cumsum(removed))
                 kept = [left[a:b] for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first_row, rows), pa.array(np.diff(offsets)), pa.array(removed),
+                    [batch.column(0).slice(first_row, len(kept)), pa.array(np.diff(offsets)), pa.array(removed),
                      pa.array(spans), pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()),
                      pa.array(kept, pa.binary())],
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
     return clean
 
 
-def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) of every document."""
-    ship_package(spark)
-    docs = docs.select("doc_id", "text")
-    bits = spark.sparkContext.broadcast(repeated_bits(
-        docs.where("doc_id IS NOT NULL").select("text").mapInArrow(_anchor_hashes, "anchor long")))
-    stretches = docs.where("doc_id IS NOT NULL").mapInArrow(
-        _stretches(bits), "anchor long, doc_id long, start long, before int, text binary")
-    stays = written(spark, stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
-                    .mapInArrow(_first_strings, "doc_id long, begin long, end long"))
-    stays = stays.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("stays"))
-    return docs.join(stays, "doc_id", "left").select("doc_id", "text", "stays").mapInArrow(
-        _cleaned(bits), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+def without_repeats(spark: SparkSession, docs: DataFrame, most: int = MOST) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) of every document.
+
+    Groups of stretches around one gram have ``most`` members at most; larger ones are split.
+    """
+    found = find_copies(spark, docs, BYTES, _first_copies, most)
+    return found.docs.mapInArrow(
+        _cleaned(found), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

@@ -61,10 +61,10 @@ def chunks(column: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, np.
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, and where each row's words begin (with the end)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last byte of all words, and where each row's words begin (with the end)."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     white = _WHITE[data]
     edge = np.ones(len(data) + 1, bool)
     edge[1:-1] = white[:-1]
@@ -73,6 +73,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tu
     edge[1:-1] = white[1:]
     edge[offsets] = True
     ends = np.flatnonzero(edge[1:] & ~white)
+    return starts, ends, np.searchsorted(starts, offsets).astype(np.int64)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and where each row's words begin (with the end)."""
+    starts, ends, rows = word_spans(data, offsets)
+    if not len(data):
+        return np.zeros(0, np.uint64), rows
     # A word's bytes times powers of the base, as the difference of two running
     # sums, moved back to power 0.
     sums = (_LOWERED if lower else _BYTE)[data]
@@ -83,7 +91,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tu
     if len(starts) and starts[0]:
         hashes[0] -= sums[starts[0] - 1]
     hashes *= _power_table(pow(_BASE, -1, 2**64), len(data))[starts]
-    return mixed(hashes), np.searchsorted(starts, offsets).astype(np.int64)
+    return mixed(hashes), rows
 
 
 def shingle_hashes(words: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,9 +114,20 @@ def shingle_hashes(words: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndar
     return mixed(out), begin
 
 
-def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of all strings of ``size`` bytes, by the place where each begins."""
-    n = len(data) - size + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _power_table(_BASE, len(data)), out=sums[1:])
-    return mixed((sums[size:] - sums[:n]) * _power_table(pow(_BASE, -1, 2**64), len(data))[:n])
+class SpanHashes:
+    """Hashes of any strings of ``units``, which are bytes or word hashes."""
+
+    def __init__(self, units: np.ndarray):
+        self.sums = np.zeros(len(units) + 1, np.uint64)
+        np.cumsum((_BYTE[units] if units.dtype == np.uint8 else units) * _power_table(_BASE, len(units)),
+                  out=self.sums[1:])
+        self.back = _power_table(pow(_BASE, -1, 2**64), len(units) + 1)
+
+    def grams(self, size: int) -> np.ndarray:
+        """Hashes of all strings of ``size`` units, by the place where each begins."""
+        n = max(0, len(self.sums) - size)
+        return mixed((self.sums[size:] - self.sums[:n]) * self.back[:n])
+
+    def between(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the strings [begin, end)."""
+        return mixed((self.sums[end] - self.sums[begin]) * self.back[begin])
