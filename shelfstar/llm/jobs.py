@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm import decontaminate, jaccard, language, mixing, quality, repeats, scratch, token_counts, token_files, url_rules
+from shelfstar.llm import decontaminate, jaccard, language, mixing, passages, quality, repeats, scratch, token_counts, token_files, url_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,8 @@ def masked_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document loses when strings of 100 bytes that occur earlier are removed."""
     return repeats.without_repeats(spark, _table(spark, tables_dir, "documents")).drop("kept")
+
+
+def repeated_word_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses when passages of 20 words that occur earlier are removed."""
+    return passages.without_repeated_passages(spark, _table(spark, tables_dir, "documents")).drop("kept")
