@@ -6,8 +6,8 @@
    bit array that grows with their number. Full or not, it only decides how much is compared.
 3. Runs are first compared by hashes. If all runs around an anchor are equal, only the first one
    keeps its strings, and no text is sent.
-4. Where the runs around an anchor differ, each different one is sent once for every few megabytes
-   of documents. A function given by the caller finds the first copy of each of their strings.
+4. Where the runs around an anchor differ, the first of all equal runs sends its text. A function
+   given by the caller finds the first copy of each string in these texts.
 5. An anchor with more than ``MOST`` occurrences would make too large a group. Its strings are
    compared one by one, by hashes of the whole string, which Spark combines before it shuffles them.
 6. Documents lose the strings around marked anchors that are not listed as first copies.
@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfstar.llm.scratch import ship_package, written
@@ -138,6 +138,16 @@ def _first_of_each(*keys: np.ndarray) -> np.ndarray:
     return np.sort(by[new])
 
 
+def _run_hashes(kind: Strings, hashes: SpanHashes, runs: Runs) -> np.ndarray:
+    """Hashes of the runs' units and of the place of their anchor in them."""
+    return hashes.between(runs.first, runs.last + kind.length) + (runs.at - runs.first).astype(np.uint64)
+
+
+def _text_key(run, doc_id, begin):
+    """What says, of 64 bits, whether a run's text is wanted. Its leading bits differ between places."""
+    return run ^ (doc_id << np.uint64(44)) ^ (begin << np.uint64(50))
+
+
 def _hashed_runs(kind: Strings, marks: Broadcast):
     """(key, run, doc_id, begin, n): hashes of runs, or of single strings around hot anchors."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,8 +161,7 @@ def _hashed_runs(kind: Strings, marks: Broadcast):
                 counts = often.last - often.first + 1
                 single = np.repeat(often.first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
                 key = np.concatenate((plain.anchor, hashes.between(single, single + kind.length)))
-                run = np.concatenate((hashes.between(plain.first, plain.last + kind.length)
-                                      + (plain.at - plain.first).astype(np.uint64), np.zeros(len(single), np.uint64)))
+                run = np.concatenate((_run_hashes(kind, hashes, plain), np.zeros(len(single), np.uint64)))
                 row = np.concatenate((plain.row, np.repeat(often.row, counts)))
                 begin = np.concatenate((plain.first, single)) - offsets[row]
                 n = np.concatenate((plain.last - plain.first + 1, np.ones(len(single), np.int64)))
@@ -165,19 +174,17 @@ def _hashed_runs(kind: Strings, marks: Broadcast):
     return find
 
 
-def _texts(kind: Strings, marks: Broadcast, mixed: Broadcast):
-    """(key, doc_id, begin, before, text): units of runs that differ, without their anchor."""
+def _texts(kind: Strings, marks: Broadcast, wanted: Broadcast):
+    """(key, doc_id, begin, before, text): units of wanted runs, without their anchor."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first_row, _, _, units, offsets in units_of(kind, batch.column(1)):
                 hashes = SpanHashes(units)
                 runs = _runs(kind, hashes, offsets)
-                runs = runs.take(_has(marks.value.repeated, runs.anchor) & ~_has(marks.value.hot, runs.anchor)
-                                 & _has(mixed.value, runs.anchor))
+                runs = runs.take(_has(marks.value.repeated, runs.anchor) & ~_has(marks.value.hot, runs.anchor))
                 doc, begin = batch.column(0).to_numpy()[first_row + runs.row], runs.first - offsets[runs.row]
-                by = np.lexsort((begin, doc))
-                run = hashes.between(runs.first, runs.last + kind.length) + (runs.at - runs.first).astype(np.uint64)
-                keep = by[_first_of_each(runs.anchor[by], run[by])]
+                keep = _has(wanted.value, _text_key(
+                    _run_hashes(kind, hashes, runs), doc.astype(np.uint64), begin.astype(np.uint64)))
                 runs, doc, begin = runs.take(keep), doc[keep], begin[keep]
                 sizes = runs.last + kind.around - runs.first
                 ends = np.append(0, np.cumsum(sizes))
@@ -262,13 +269,14 @@ def find_copies(spark: SparkSession, docs: DataFrame, kind: Strings, solve: Solv
                      .groupBy("key").count().where("count > 1"))
     marks = context.broadcast(Marks(_bits(counts), _bits(counts.where(F.col("count") > most))))
     runs = known.mapInArrow(_hashed_runs(kind, marks), "key long, run long, doc_id long, begin long, n long")
-    runs = written(spark, runs.groupBy("key").agg(
-        (F.min("run") != F.max("run")).alias("differ"), F.min(F.struct("doc_id", "begin", "n")).alias("first")))
-    mixed = context.broadcast(_bits(runs.where("differ").select("key")))
-    texts = known.mapInArrow(_texts(kind, marks, mixed), "key long, doc_id long, begin long, before int, text binary")
-    first = written(spark, texts.repartition("key").sortWithinPartitions("key", "doc_id", "begin")
+    runs = runs.repartition("key").groupBy("key", "run").agg(F.min(F.struct("doc_id", "begin", "n")).alias("first"))
+    runs = written(spark, runs.select(
+        "run", "first.*", (F.count("*").over(Window.partitionBy("key")) > 1).alias("differ")))
+    wanted = context.broadcast(_bits(runs.where("differ").select(F.col("run").bitwiseXOR(
+        F.shiftleft("doc_id", 44)).bitwiseXOR(F.shiftleft("begin", 50)).alias("key"))))
+    texts = known.mapInArrow(_texts(kind, marks, wanted), "key long, doc_id long, begin long, before int, text binary")
+    stays = written(spark, texts.repartition("key").sortWithinPartitions("key", "doc_id", "begin")
                     .mapInArrow(_solved(solve), "doc_id long, begin long, end long"))
-    stays = first.union(runs.where("NOT differ").select(
-        "first.doc_id", "first.begin", F.expr("first.begin + first.n")))
+    stays = stays.union(runs.where("NOT differ").select("doc_id", "begin", F.col("begin") + F.col("n")))
     stays = stays.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("stays"))
     return Copies(kind, marks, docs.join(stays, "doc_id", "left").select("doc_id", "text", "stays"))
