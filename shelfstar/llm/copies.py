@@ -6,7 +6,8 @@
    bit array that grows with their number. Full or not, it only decides how much is compared.
 3. Runs are first compared by hashes. If all runs around an anchor are equal, only the first one
    keeps its strings, and no text is sent.
-4. Where the runs around an anchor differ, the first of all equal runs sends its text. A function
+4. Where the runs around an anchor differ, the first of all equal runs sends its text. A bit array
+   finds most of the other runs before their text is cut out, a join the rest. A function
    given by the caller finds the first copy of each string in these texts.
 5. An anchor with more than ``MOST`` occurrences would make too large a group. Its strings are
    compared one by one, by hashes of the whole string, which Spark combines before it shuffles them.
@@ -26,11 +27,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfstar.llm.scratch import ship_package, written
-from shelfstar.llm.texts import SpanHashes, chunks, word_hashes
+from shelfstar.llm.texts import SpanHashes, chunks, mixed, word_hashes
 
 MOST = 10_000
 FEWEST_BITS, MOST_BITS = 20, 30
 PLACE_BITS = 28
+CACHED_BYTES = 150_000  # text for which the arrays made of it stay in a processor's cache
 
 
 class Strings(NamedTuple):
@@ -67,8 +69,8 @@ class Marks(NamedTuple):
 
 
 def units_of(kind: Strings, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield (first row, bytes, byte offsets, units, unit offsets) for a few megabytes at a time."""
-    for first_row, data, offsets in chunks(column):
+    """Yield (first row, bytes, byte offsets, units, unit offsets) of a few documents at a time."""
+    for first_row, data, offsets in chunks(column, CACHED_BYTES):
         yield first_row, data, offsets, *(word_hashes(data, offsets, lower=False) if kind.words else (data, offsets))
 
 
@@ -96,12 +98,13 @@ def _anchor_places(grams: np.ndarray, width: int) -> np.ndarray:
 def _runs(kind: Strings, hashes: SpanHashes, offsets: np.ndarray) -> Runs:
     grams = hashes.grams(kind.gram)
     at = _anchor_places(grams, kind.around + 1)
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(at)]
-    whole = np.flatnonzero(np.arange(len(at)) + kind.length <= offsets[row + 1])
-    at, row = at[whole], row[whole]
-    new = np.flatnonzero(np.diff(at, prepend=-1))
-    last = np.append(new[1:], len(at))[:len(new)] - 1
-    return Runs(row[new], grams[at[new]], at[new], whole[new], whole[last])
+    crossing = (offsets[1:, None] - np.arange(1, kind.length)).reshape(-1)
+    whole = np.ones(len(at), bool)  # whether the string that starts here lies in one document
+    whole[crossing[(crossing >= 0) & (crossing < len(at))]] = False
+    joined = whole[1:] & whole[:-1] & (at[1:] == at[:-1])
+    first = np.flatnonzero(whole & ~np.append(False, joined)[:len(at)])
+    last = np.flatnonzero(whole & ~np.append(joined, False)[:len(at)])
+    return Runs(np.searchsorted(offsets, first, "right") - 1, mixed(grams[at[first]]), at[first], first, last)
 
 
 def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -150,22 +153,26 @@ def _text_key(run, doc_id, begin):
 
 def _hashed_runs(kind: Strings, marks: Broadcast):
     """(key, run, doc_id, begin, n): hashes of runs, or of single strings around hot anchors."""
+    def hashed(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        for first_row, _, _, units, offsets in units_of(kind, batch.column(1)):
+            hashes = SpanHashes(units)
+            runs = _runs(kind, hashes, offsets)
+            runs = runs.take(_has(marks.value.repeated, runs.anchor))
+            hot = _has(marks.value.hot, runs.anchor)
+            plain, often = runs.take(~hot), runs.take(hot)
+            counts = often.last - often.first + 1
+            single = np.repeat(often.first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            row = np.concatenate((plain.row, np.repeat(often.row, counts)))
+            yield (np.concatenate((plain.anchor, hashes.between(single, single + kind.length))),
+                   np.concatenate((_run_hashes(kind, hashes, plain), np.zeros(len(single), np.uint64))),
+                   batch.column(0).to_numpy()[first_row + row],
+                   np.concatenate((plain.first, single)) - offsets[row],
+                   np.concatenate((plain.last - plain.first + 1, np.ones(len(single), np.int64))))
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first_row, _, _, units, offsets in units_of(kind, batch.column(1)):
-                hashes = SpanHashes(units)
-                runs = _runs(kind, hashes, offsets)
-                runs = runs.take(_has(marks.value.repeated, runs.anchor))
-                hot = _has(marks.value.hot, runs.anchor)
-                plain, often = runs.take(~hot), runs.take(hot)
-                counts = often.last - often.first + 1
-                single = np.repeat(often.first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                key = np.concatenate((plain.anchor, hashes.between(single, single + kind.length)))
-                run = np.concatenate((_run_hashes(kind, hashes, plain), np.zeros(len(single), np.uint64)))
-                row = np.concatenate((plain.row, np.repeat(often.row, counts)))
-                begin = np.concatenate((plain.first, single)) - offsets[row]
-                n = np.concatenate((plain.last - plain.first + 1, np.ones(len(single), np.int64)))
-                doc = batch.column(0).to_numpy()[first_row + row]
+            if len(batch):
+                key, run, doc, begin, n = (np.concatenate(x) for x in zip(*hashed(batch)))
                 by = np.lexsort((begin, doc))
                 keep = by[_first_of_each(key[by], run[by])]
                 yield pa.RecordBatch.from_arrays(
@@ -275,7 +282,8 @@ def find_copies(spark: SparkSession, docs: DataFrame, kind: Strings, solve: Solv
     wanted = context.broadcast(_bits(runs.where("differ").select(F.col("run").bitwiseXOR(
         F.shiftleft("doc_id", 44)).bitwiseXOR(F.shiftleft("begin", 50)).alias("key"))))
     texts = known.mapInArrow(_texts(kind, marks, wanted), "key long, doc_id long, begin long, before int, text binary")
-    stays = written(spark, texts.repartition("key").sortWithinPartitions("key", "doc_id", "begin")
+    texts = texts.join(runs.where("differ").select("doc_id", "begin"), ["doc_id", "begin"], "left_semi")
+    stays = written(spark, texts.select("key", "doc_id", "begin", "before", "text").repartition("key").sortWithinPartitions("key", "doc_id", "begin")
                     .mapInArrow(_solved(solve), "doc_id long, begin long, end long"))
     stays = stays.union(runs.where("NOT differ").select("doc_id", "begin", F.col("begin") + F.col("n")))
     stays = stays.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("stays"))

@@ -25,7 +25,7 @@ from shelfstar.llm.copies import MOST, Copies, Strings, find_copies
 from shelfstar.llm.suffixes import first_strings
 
 LENGTH = 100
-BYTES = Strings(LENGTH, gram=50, words=False)
+BYTES = Strings(LENGTH, gram=66, words=False)
 
 
 def _codes(numbers: np.ndarray) -> np.ndarray:

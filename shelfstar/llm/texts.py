@@ -124,9 +124,9 @@ class SpanHashes:
         self.back = _power_table(pow(_BASE, -1, 2**64), len(units) + 1)
 
     def grams(self, size: int) -> np.ndarray:
-        """Hashes of all strings of ``size`` units, by the place where each begins."""
+        """Hashes of all strings of ``size`` units, by the place where each begins. Only their high bits are mixed."""
         n = max(0, len(self.sums) - size)
-        return mixed((self.sums[size:] - self.sums[:n]) * self.back[:n])
+        return (self.sums[size:] - self.sums[:n]) * self.back[:n]
 
     def between(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of the strings [begin, end)."""

@@ -8,7 +8,7 @@ import random
 import pytest
 from test_corpus import ODD, prose, words_of
 
-from shelfstar.llm import passages, repeats
+from shelfstar.llm import copies, passages, repeats
 
 
 def shared_texts(rng: random.Random) -> list[str | None]:
@@ -41,6 +41,17 @@ def test_passages_that_occur_earlier_are_removed(spark, documents, most):
     assert [(r.n_words, r.n_removed, r.kept_sha256, r.kept) for r in found] == list(expected(texts))
 
 
+@pytest.mark.parametrize("operator", [repeats.without_repeats, passages.without_repeated_passages])
+def test_a_nearly_full_bit_array_does_not_change_what_is_removed(spark, documents, monkeypatch, operator):
+    long = prose(random.Random(13), 60_000).split()
+    changed = [f"new{i}" if i % 70 == 0 and i < 30_000 else w for i, w in enumerate(long)]
+    docs = documents([" ".join(long), " ".join(changed), " ".join(long[100:])])
+    plain = operator(spark, docs).orderBy("doc_id").collect()
+    monkeypatch.setattr(copies, "FEWEST_BITS", 15)
+    monkeypatch.setattr(copies, "MOST_BITS", 15)
+    assert operator(spark, docs).orderBy("doc_id").collect() == plain
+
+
 def test_frequent_grams_do_not_change_what_is_removed(spark, documents):
     docs = documents(shared_texts(random.Random(9)))
     few, many = (repeats.without_repeats(spark, docs, most).orderBy("doc_id").collect() for most in (3, 10_000))
