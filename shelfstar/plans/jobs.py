@@ -13,8 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstar.functions.parsing import parse_utc_time
 from shelfstar.operators import baskets, scd, validation
 from shelfstar.plans import checks as C
+from shelfstar.plans import corrections
 from shelfstar.plans import models as M
 from shelfstar.plans import loads as PL
 from shelfstar.plans import reports as R
@@ -472,6 +474,70 @@ def replay_batch_noop(spark, feeds_dir):
     return spark.createDataFrame(rows, "table_name string, row_count bigint, rows_changed bigint")
 
 
+# -- corrections -------------------------------------------------------------------
+
+MISSED_PURCHASES = ("2023-03-01", "2023-04-01")
+LATE_ITEM_LOGS = ("2023-07-01", "2023-10-01")
+
+
+def _held_back(feed, time_col, period):
+    """A feed without its rows timed in ``period`` (end excluded), and these rows."""
+    first, end = (F.lit(day).cast("timestamp_ntz") for day in period)
+    time = parse_utc_time(time_col)
+    inside = F.coalesce((time >= first) & (time < end), F.lit(False))
+    return feed.where(~inside), feed.where(inside)
+
+
+def backfill_missed_purchases(spark, feeds_dir, period=MISSED_PURCHASES):
+    """Build without the purchases of one period, load them afterwards, and count what changed."""
+    feeds = read_feeds(spark, feeds_dir)
+    rest, missed = _held_back(feeds["purchase_logs"], "time_order_received_utc", period)
+    store = PL.new_warehouse(spark, "backfill")
+    PL.build(spark, feeds | {"purchase_logs": rest}, store)
+    names = ("staging_purchase_logs", "fact_order", "fact_order_item", "dim_customer")
+    before = {n: store.latest_seq(n) for n in names}
+    corrections.backfill_purchases(spark, store, missed, "backfill")
+
+    def compare(name):
+        def run():
+            now, was = (store.read(name, seq).drop("loaded_timestamp") for seq in (None, before[name]))
+            return name, now.count(), now.exceptAll(was).count(), was.exceptAll(now).count()
+        return run
+
+    rows = PL.run_concurrently([compare(n) for n in names])
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, rows_added bigint, rows_removed bigint")
+
+
+def restate_order_lines(spark, feeds_dir, period=LATE_ITEM_LOGS):
+    """Build without the item logs of one period, load them afterwards, and list the lines that changed."""
+    feeds = read_feeds(spark, feeds_dir)
+    rest, late = _held_back(feeds["item_logs"], "time_log_created_utc", period)
+    store = PL.new_warehouse(spark, "restate")
+    PL.build(spark, feeds | {"item_logs": rest}, store, wanted=["fact_order_item", "dim_items"])
+    return corrections.restate_order_lines(spark, store, late, "late-logs")
+
+
+def refresh_sales_reports(spark, feeds_dir):
+    """Store the sales reports after B1, refresh them after B2, and compare them with a full build."""
+    store = PL.new_warehouse(spark, "reports")
+    feeds, b1, b2 = _batches(spark, feeds_dir)
+    for name, batch in (("B1", b1), ("B2", b2)):
+        PL.load_batch(spark, store, batch, name, only={"fact_order", "fact_order_item"})
+        corrections.refresh_reports(store)
+    full = PL.new_warehouse(spark, "full")
+    PL.build(spark, feeds, full, wanted=["fact_order", "fact_order_item"])
+    orders, lines = full.read("fact_order"), full.read("fact_order_item")
+
+    def compare(name, report):
+        def run():
+            stored = store.read(f"report_{name}")
+            return name, stored.count(), PL.table_differences(stored, report(orders, lines))
+        return run
+
+    rows = PL.run_concurrently([compare(n, report) for n, (report, _) in corrections.STORED_REPORTS.items()])
+    return spark.createDataFrame(rows, "report string, row_count bigint, rows_differing bigint")
+
+
 # -- streaming ---------------------------------------------------------------------
 
 def _stream(spark, feeds_dir, tables, with_lines=False):

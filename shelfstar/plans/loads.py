@@ -60,11 +60,13 @@ _KEYS = dict(PRIMARY_KEYS, staging_item_logs="log_item_id")
 # Promotions sharing start, type and item share a promo_id by design; the
 # shared keys are written to a table of their own instead of stopping the load.
 _REPORTED_KEYS = {"dim_promotions"}
+# Item histories, in which each item has one open version at most.
+_HISTORIES = {"staging_item_logs", "dim_items_scd"}
 _PARTITIONED = {"fact_order", "fact_order_item"}
 # Append-only tables: partitioned by the load batch that added the rows, so
 # an append writes only its own rows and re-running a batch replaces only
 # that batch's partition.
-_BY_LOAD_BATCH = {"raw_item_logs", "staging_purchase_logs"}
+_BY_LOAD_BATCH = {"raw_item_logs", "raw_purchase_logs", "staging_purchase_logs"}
 
 
 def new_warehouse(spark: SparkSession, label: str = "warehouse") -> TableStore:
@@ -79,6 +81,12 @@ def _table_checks(name: str) -> Callable[[DataFrame], int]:
     def run(written: DataFrame) -> int:
         Q.enforce_contract(written, name)
         key = _KEYS.get(name)
+        if name in _REPORTED_KEYS and not written.where(F.col(key).isNull()).isEmpty():
+            raise Q.ContractError(f"{name}: key {key} is null")
+        if name in _HISTORIES:
+            open_versions = written.where("record_valid_to IS NULL").groupBy("item_key").count()
+            if twice := open_versions.where("count > 1").take(3):
+                raise Q.ContractError(f"{name}: items with several open versions, e.g. {twice}")
         if key is not None and name not in _REPORTED_KEYS:
             return Q.assert_unique_key(written, name, [key], _NOT_NULL.get(name, ()))
         return written.count()
@@ -300,7 +308,7 @@ def _closure(tables) -> set[str]:
         out |= more
 
 
-def _own_partition(store: TableStore, name: str, batch: str) -> str:
+def own_partition(store: TableStore, name: str, batch: str) -> str:
     """A partition value no earlier append has used, also if ``batch`` was loaded before."""
     return f"{batch}-{(store.latest_seq(name) or 0) + 1}"
 
@@ -328,7 +336,7 @@ def append_newer(store: TableStore, name: str, batch: DataFrame, ts: str, batch_
     old = store.read(name)
     guard_schema(batch, old)
     mark = high_water_mark(old, ts)
-    put(name, newer_than(batch, ts, mark), replace_parts=[_own_partition(store, name, batch_id)])
+    put(name, newer_than(batch, ts, mark), replace_parts=[own_partition(store, name, batch_id)])
 
 
 def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, DataFrame],
@@ -379,7 +387,7 @@ def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, Da
             new = new_logs.select(*[c for c in old.columns if c != "loaded_timestamp"]).withColumn(
                 "loaded_timestamp", at)
             guard_schema(new, old)
-            put("raw_item_logs", new, replace_parts=[_own_partition(store, "raw_item_logs", batch)])
+            put("raw_item_logs", new, replace_parts=[own_partition(store, "raw_item_logs", batch)])
         else:
             put("raw_item_logs", M.raw_table(batch_feeds["item_logs"], at, "raw_item_logs"))
 
@@ -430,7 +438,7 @@ def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, Da
             orders = M.latest_orders(newer_than(staged_batch, "time_order_received_utc", mark))
             new = M.fact_order(orders, at)
             guard_schema(new, old)
-            _upsert_months(store, "fact_order", old, new, put)
+            upsert_months(store, "fact_order", old, new, put)
         else:
             put("fact_order", M.fact_order(M.latest_orders(staged_batch), at))
     if not done("dim_customer"):
@@ -446,14 +454,14 @@ def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, Da
             orders = M.latest_orders(messages)
             new = M.fact_order_item(orders, scd_now, promos_now, at, span=M.message_span(messages))
             guard_schema(new, old)
-            _replace_order_lines(store, old, orders, new, put)
+            replace_order_lines(store, old, orders, new, put)
         else:
             put("fact_order_item", M.fact_order_item(M.latest_orders(staged_batch),
                                                      scd_now, promos_now, at,
                                                      span=M.message_span(staged_batch)))
 
 
-def _upsert_months(store, name, old, new, put) -> None:
+def upsert_months(store, name, old, new, put) -> None:
     """Replace rows of ``old`` whose ``order_id`` is in ``new``; rewrite only the
     months that hold new rows or replaced rows."""
     keys = new.select("order_id")
@@ -466,7 +474,7 @@ def _upsert_months(store, name, old, new, put) -> None:
     put(name, kept.unionByName(new), replace_parts=[str(m) for m in months])
 
 
-def _replace_order_lines(store, old, orders, new, put) -> None:
+def replace_order_lines(store, old, orders, new, put) -> None:
     """Delete every line of the reloaded orders and insert their new lines."""
     keys = orders.select(F.col("order_id"))
     replaced = old.join(keys, "order_id", "left_semi")

@@ -218,16 +218,23 @@ ITEM_ATTRS = ["product_name", "brand_name", "item_category", "currency",
               "weight_in_grams", "product_base_price", "product_base_price_ex_vat"]
 
 
-def order_line_item_version(orders: DataFrame, items_scd: DataFrame,
-                            version_cols=(), span: tuple | None = None) -> DataFrame:
-    """Each order line with the item version valid at its order time."""
-    span = span if span is not None else temporal.date_span(orders, "order_date")
+def line_item_version(lines: DataFrame, items_scd: DataFrame, version_cols=(),
+                      span: tuple | None = None) -> DataFrame:
+    """Each of ``lines`` with the item version valid at its order time."""
+    span = span if span is not None else temporal.date_span(lines, "order_date")
     return temporal.point_in_time_join(
-        order_lines(orders), items_scd, key="item_key", at="order_timestamp",
+        lines, items_scd, key="item_key", at="order_timestamp",
         line_key="item_id", version_cols=version_cols, span=span,
     )
 
 
+def order_line_item_version(orders: DataFrame, items_scd: DataFrame,
+                            span: tuple | None = None) -> DataFrame:
+    """Each order line with the item version valid at its order time."""
+    span = span if span is not None else temporal.date_span(orders, "order_date")
+    return line_item_version(order_lines(orders), items_scd, span=span)
+
+
 def promotion_days(promos: DataFrame, lo, hi) -> DataFrame:
     """Promotions expanded to the days they run, clipped to ``[lo, hi]``."""
     return temporal.expand_to_days(promos, "promo_start_date", "promo_end_date", lo, hi,
@@ -251,15 +258,22 @@ def order_line_promotion(orders: DataFrame, items_scd: DataFrame,
 
 def fact_order_item(orders: DataFrame, items_scd: DataFrame, promos: DataFrame,
                     at: Column, span: tuple | None = None) -> DataFrame:
-    """One row per order and item with the item's attributes and list price at
-    order time, and the best active promotion of a matched line.
+    """One row per order and item, built from the orders' baskets."""
+    span = span if span is not None else temporal.date_span(orders, "order_date")
+    return enriched_lines(order_lines(orders), items_scd, promos, at, span)
+
+
+def enriched_lines(lines: DataFrame, items_scd: DataFrame, promos: DataFrame,
+                   at: Column, span: tuple | None = None) -> DataFrame:
+    """``lines`` with the item's attributes and list price at order time, and the
+    best active promotion of a matched line.
 
     The best promotion per (item, day) is chosen before the join (highest
     discount, NULL lowest, then smallest ``promo_id``), so the join adds at
     most one row per line. The discount is reported, never applied.
     """
-    lo, hi = span if span is not None else temporal.date_span(orders, "order_date")
-    lines = order_line_item_version(orders, items_scd, version_cols=ITEM_ATTRS, span=(lo, hi))
+    lo, hi = span if span is not None else temporal.date_span(lines, "order_date")
+    lines = line_item_version(lines, items_scd, version_cols=ITEM_ATTRS, span=(lo, hi))
     best = temporal.best_per_key_day(
         promotion_days(promos, lo, hi), "item_key", "order_date",
         rank_desc="discount_in_percentage", tiebreak="promo_id",

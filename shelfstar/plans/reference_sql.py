@@ -541,12 +541,6 @@ SELECT item_key, calendar_date, log_item_id, product_base_price FROM (
 ) WHERE rn = 1
 """
 
-DIM_TIME_SQL = """
-SELECT CAST(d AS DATE) AS calendar_date, year(d) AS year, month(d) AS month, day(d) AS day,
-    dayofweek(d) AS day_of_week
-FROM range(DATE '2020-01-01', DATE '2024-12-31', INTERVAL 1 DAY) AS r(d)
-"""
-
 ITEM_CATALOGUE_AS_OF_SQL = _with(TYPED_ITEMS) + """
 SELECT item_key, log_item_id, brand_name, item_category, product_name, number_of_units,
     weight_in_grams, currency, product_base_price, product_base_price_ex_vat, vat_rate, record_valid_from

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 from collections import Counter
 
 import duckdb
@@ -13,7 +14,7 @@ FEEDS = ("item_logs", "promotions", "purchase_logs", "purchase_arrivals")
 
 def duck(feeds_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in FEEDS:
+    for t in (t for t in FEEDS if os.path.exists(f"{feeds_dir}/{t}.parquet")):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{feeds_dir}/{t}.parquet')")
     return con
 
