@@ -1,4 +1,4 @@
-"""Correct a published warehouse: missed purchases, late item logs, stored reports.
+"""Correct a published warehouse: missed purchases, late item logs, quarantined rows, stored reports.
 
 Batch loads take what is newer than their targets. The jobs here repair what that leaves out.
 Each compares what a table should hold with what it holds, and rewrites only the order months
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.functions.dates import month_start
-from shelfstar.operators import validation
+from shelfstar.operators import repair, validation
 from shelfstar.operators.incremental import touched_values
 from shelfstar.plans import loads as PL
 from shelfstar.plans import models as M
@@ -58,33 +58,35 @@ def backfill_purchases(spark: SparkSession, store: TableStore, purchases: DataFr
     """
     PL.guard_feeds({"purchase_logs": purchases})
     at = at if at is not None else M.load_time()
-
-    def put(name: str, df: DataFrame, replace_parts=None) -> None:
-        PL.publish_table(store, name, df, batch, replace_parts=replace_parts)
-
     for write in PL.quarantine_tasks(store, {"purchase_logs": purchases}, batch):
         write()
     staged = M.staging_purchase_logs(purchases, at)
     _append_missing(store, "raw_purchase_logs", M.raw_table(purchases, at, "raw_purchase_logs"), batch, at)
     _append_missing(store, "staging_purchase_logs", staged, batch, at)
+    _update_orders(store, staged.select("purchase_key").distinct(), batch, at)
+
+
+def _update_orders(store: TableStore, keys: DataFrame, batch: str, at: Column) -> None:
+    """Bring headers, customers and lines up to date with the staged messages of some orders."""
+    def put(name: str, df: DataFrame, replace_parts=None) -> None:
+        PL.publish_table(store, name, df, batch, replace_parts=replace_parts)
 
-    messages = store.read("staging_purchase_logs").join(
-        staged.select("purchase_key").distinct(), "purchase_key", "left_semi")
-    orders = _kept(store, "backfill_orders", M.latest_orders(messages), batch)
+    messages = store.read("staging_purchase_logs").join(keys, "purchase_key", "left_semi")
+    orders = _kept(store, "updated_orders", M.latest_orders(messages), batch)
     old = store.read("fact_order")
-    headers = _kept(store, "backfill_headers", _differing(M.fact_order(orders, at), old, "order_id"), batch)
+    headers = _kept(store, "updated_headers", _differing(M.fact_order(orders, at), old, "order_id"), batch)
     PL.upsert_months(store, "fact_order", old, headers, put)
     customers, old = M.dim_customer(store.read("fact_order")), store.read("dim_customer")
     if PL.table_differences(customers, old):
         put("dim_customer", customers)
 
     old = store.read("fact_order_item")
-    lines = _kept(store, "backfill_lines", M.fact_order_item(
+    lines = _kept(store, "updated_lines", M.fact_order_item(
         orders, store.read("dim_items_scd"), store.read("dim_promotions"), at), batch)
     held = old.join(orders.select("order_id"), "order_id", "left_semi")
     changed = _differing(lines, held, "order_item_id").select("order_id").union(
         held.join(lines, "order_item_id", "left_anti").select("order_id")).distinct()
-    changed = _kept(store, "backfill_changed_orders", changed, batch)
+    changed = _kept(store, "updated_line_orders", changed, batch)
     PL.replace_order_lines(store, old, changed, lines.join(changed, "order_id", "left_semi").select(*old.columns), put)
 
 
@@ -100,9 +102,14 @@ def restate_order_lines(spark: SparkSession, store: TableStore, late_logs: DataF
     PL.load_batch(spark, store, {"item_logs": late_logs} | nothing, batch, at, resume=False, only={"dim_items"})
     late = validation.loadable(validation.typed_item_logs(late_logs), "item_logs")
     since = late.groupBy(F.col("item_key").alias("item_id")).agg(F.min("_time").alias("since"))
+    lines = store.read("fact_order_item").join(since, "item_id").where("order_timestamp >= since")
+    return _match_again(store, lines, batch, at)
+
+
+def _match_again(store: TableStore, lines: DataFrame, batch: str, at: Column) -> DataFrame:
+    """Match published lines with today's versions and promotions; returns the lines that changed."""
     old = store.read("fact_order_item")
-    lines = old.join(since, "item_id").where("order_timestamp >= since").select(
-        "order_id", "customer_id", "order_date", "order_timestamp", "item_id", "item_count")
+    lines = lines.select("order_id", "customer_id", "order_date", "order_timestamp", "item_id", "item_count")
     new = M.enriched_lines(lines, store.read("dim_items_scd"), store.read("dim_promotions"), at)
     new = _kept(store, "restated_lines", _differing(new, old, "order_item_id"), batch)
     months = touched_values(new.select(month_start("order_date").alias("m")), "m")
@@ -116,6 +123,37 @@ def restate_order_lines(spark: SparkSession, store: TableStore, late_logs: DataF
     return changed
 
 
+def reload_quarantined(store: TableStore, batch: str = "repaired", at: Column | None = None) -> DataFrame:
+    """Repair quarantined promotions and purchases, load them, and report every failing value.
+
+    The raw tables keep all rows as delivered, so staged and quarantined rows both follow from
+    them: repaired purchases fill one partition of the staging table, and what cannot be repaired
+    is the new quarantine. A stop in between neither loses nor repeats a row.
+    """
+    at = at if at is not None else M.load_time()
+    raw = {f: store.read(f"raw_{f}").drop("loaded_timestamp") for f in ("promotions", "purchase_logs")}
+    report = _kept(store, "repair_report", repair.failing_values(raw["promotions"], "promotions").unionByName(
+        repair.failing_values(raw["purchase_logs"], "purchase_logs")), batch)
+
+    purchases = repair.repaired_rows(raw["purchase_logs"], "purchase_logs")
+    PL.publish_table(store, "staging_purchase_logs", M.staging_purchase_logs(purchases, at), batch, replace_parts=[batch])
+    promotions = repair.repaired_rows(raw["promotions"], "promotions")
+    PL.publish_table(store, "staging_promotions", M.staging_promotions(
+        validation.loadable(validation.typed_promotions(raw["promotions"]), "promotions")
+        .select(*promotions.columns).unionByName(promotions), at), batch)
+    PL.publish_table(store, "dim_promotions", M.dim_promotions(store.read("staging_promotions"), at), batch)
+    _update_orders(store, purchases.select("purchase_key").distinct(), batch, at)
+    days = M.staging_promotions(promotions, at).select(
+        F.col("item_key").alias("item_id"), "promo_start_date", "promo_end_date").distinct()
+    promoted = store.read("fact_order_item").join(days, "item_id").where(
+        "order_date BETWEEN promo_start_date AND promo_end_date")
+    _match_again(store, promoted.select(store.read("fact_order_item").columns).distinct(), batch, at)
+    for feed, rows in raw.items():
+        for write in PL.quarantine_tasks(store, {feed: repair.unrepaired_rows(rows, feed)}, batch, replace_all=True):
+            write()
+    return report
+
+
 # Stored reports: how each follows from order headers and lines, and the column that holds its period.
 STORED_REPORTS: dict[str, tuple[Callable[[DataFrame, DataFrame], DataFrame], str]] = {
     "daily_order_totals": (lambda orders, lines: R.daily_order_totals(orders), "order_date"),

@@ -517,6 +517,13 @@ def restate_order_lines(spark, feeds_dir, period=LATE_ITEM_LOGS):
     return corrections.restate_order_lines(spark, store, late, "late-logs")
 
 
+def reload_quarantined_rows(spark, feeds_dir):
+    """Build, then repair and load the quarantined rows whose bad values have one evident reading."""
+    store = PL.new_warehouse(spark, "repair")
+    PL.build(spark, read_feeds(spark, feeds_dir), store)
+    return corrections.reload_quarantined(store)
+
+
 def refresh_sales_reports(spark, feeds_dir):
     """Store the sales reports after B1, refresh them after B2, and compare them with a full build."""
     store = PL.new_warehouse(spark, "reports")

@@ -176,10 +176,12 @@ def run_concurrently(tasks: list[Callable[[], object]], workers: int = CONCURREN
     return [f.result() for f in futures]
 
 
-def quarantine_tasks(store: TableStore, feeds: dict[str, DataFrame], batch: str) -> list:
+def quarantine_tasks(store: TableStore, feeds: dict[str, DataFrame], batch: str,
+                     replace_all: bool = False) -> list:
     """Writes of the rows staging must not load, with the rule they break.
 
-    Each batch has its own partition, so loading it again replaces its own rows.
+    Each batch has its own partition, so loading it again replaces its own rows. With
+    ``replace_all`` the rows take the place of all batches.
     """
     def task(feed, fn):
         def run():
@@ -187,7 +189,8 @@ def quarantine_tasks(store: TableStore, feeds: dict[str, DataFrame], batch: str)
             if "quarantined" in rows.columns:
                 rows = rows.filter("quarantined").drop("quarantined")
             store.publish(f"quarantine_{feed}", rows.withColumn("load_batch", F.lit(batch)), batch=batch,
-                          partition_by="load_batch", hide_partition=True, replace_parts=[batch])
+                          partition_by="load_batch", hide_partition=True,
+                          replace_parts=None if replace_all else [batch])
         return run
     return [task(feed, fn) for feed, fn in (("item_logs", validation.validate_item_log_feed),
                                             ("promotions", validation.validate_promotion_feed),

@@ -121,3 +121,38 @@ def test_restated_lines_are_those_that_differ_between_two_builds(spark, data_roo
     old, new = lines
     assert old.keys() == new.keys()
     assert found == {k: (old[k].product_price, new[k].product_price) for k in old if old[k] != new[k]}
+
+
+def test_quarantined_rows_with_one_evident_reading_are_loaded_once(spark):
+    # Made-up bad values: repairable, not repairable, and both in one row.
+    row = handmade.PURCHASES[0]
+    bad = [("2023-05-09T10:00:00Z", "p1", "c7", "1234.0", *row[4:]), ("2023-05-09T11:00:00Z", "p2", "c7", "12.5", *row[4:]),
+           (None, "p3", "c7", "7.00", *row[4:]), ("2023-05-09T12:00:00Z", "p4", "c7", "99999999999.0", *row[4:]),
+           ("2023-05-09T10:00:00Z", "p1", "c7", "1234", *row[4:])]
+    promotions = [("08.05.2023", "2023-05-14", "C", "discount", "10%"), ("31.02.2023", "2023-05-14", "C", "discount", "5"),
+                  ("2023-05-06", "06.05.2023", "C", "discount", "50%")]
+    feeds = handmade.feeds(spark, purchases=handmade.PURCHASES + bad, promotions=handmade.PROMOTIONS + promotions)
+    store = PL.new_warehouse(spark, "test-repair")
+    PL.build(spark, feeds, store)
+    for _ in range(2):
+        report = corrections.reload_quarantined(store)
+        assert {tuple(r) for r in report.collect()} == {
+            ("promotions", "promo_start_date", "08.05.2023", "2023-05-08", 1, 1),
+            ("promotions", "promo_start_date", "31.02.2023", None, 1, 0),
+            ("promotions", "promo_end_date", "06.05.2023", "2023-05-06", 1, 1),
+            ("promotions", "discount_in_percentage", "10%", "10", 1, 1),
+            ("promotions", "discount_in_percentage", "50%", "50", 1, 1),
+            ("purchase_logs", "delivery_distance_line_meters", "1234.0", "1234", 1, 1),
+            ("purchase_logs", "delivery_distance_line_meters", "12.5", None, 1, 0),
+            ("purchase_logs", "time_order_received_utc", None, None, 1, 0),
+            ("purchase_logs", "delivery_distance_line_meters", "7.00", "7", 1, 0),
+            ("purchase_logs", "delivery_distance_line_meters", "99999999999.0", None, 1, 0)}
+        assert sorted(r.purchase_key for r in store.read("quarantine_purchase_logs").collect()) == ["p2", "p3", "p3", "p4"]
+        repaired = [(bad[0][:3] + ("1234",) + bad[0][4:]), *bad[1:]]
+        fixed = [("2023-05-08", "2023-05-14", "C", "discount", "10"), promotions[1], ("2023-05-06", "2023-05-06", "C", "discount", "50")]
+        full = PL.new_warehouse(spark, "test-repair-full")
+        PL.build(spark, handmade.feeds(spark, purchases=handmade.PURCHASES + repaired, promotions=handmade.PROMOTIONS + fixed), full)
+        for name in PL.STAGING_AND_CORE:
+            assert PL.table_differences(store.read(name), full.read(name)) == 0, name
+    line = store.read("fact_order_item").where("order_id = 'o4'").first()
+    assert (line.item_id, line.discount) == ("C", 50)
