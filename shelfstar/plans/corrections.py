@@ -50,6 +50,11 @@ def _append_missing(store: TableStore, name: str, rows: DataFrame, batch: str, a
                          replace_parts=[PL.own_partition(store, name, batch)])
 
 
+def _unusable(purchases: DataFrame) -> DataFrame:
+    """What the quarantine holds of these purchase rows."""
+    return validation.validate_purchase_feed(purchases).where("quarantined").drop("quarantined")
+
+
 def backfill_purchases(spark: SparkSession, store: TableStore, purchases: DataFrame,
                        batch: str, at: Column | None = None) -> None:
     """Load purchase messages that were missed, however old they are.
@@ -58,8 +63,12 @@ def backfill_purchases(spark: SparkSession, store: TableStore, purchases: DataFr
     """
     PL.guard_feeds({"purchase_logs": purchases})
     at = at if at is not None else M.load_time()
-    for write in PL.quarantine_tasks(store, {"purchase_logs": purchases}, batch):
-        write()
+    quarantine = "quarantine_purchase_logs"
+    unusable = _unusable(purchases).exceptAll(store.read(quarantine))
+    if not unusable.isEmpty():
+        part = PL.own_partition(store, quarantine, batch)
+        store.publish(quarantine, unusable.withColumn("load_batch", F.lit(part)), batch=batch,
+                      partition_by="load_batch", hide_partition=True, replace_parts=[part])
     staged = M.staging_purchase_logs(purchases, at)
     _append_missing(store, "raw_purchase_logs", M.raw_table(purchases, at, "raw_purchase_logs"), batch, at)
     _append_missing(store, "staging_purchase_logs", staged, batch, at)
@@ -154,6 +163,43 @@ def reload_quarantined(store: TableStore, batch: str = "repaired", at: Column |
     return report
 
 
+CUSTOMER_TABLES = ["raw_purchase_logs", "staging_purchase_logs", "fact_order", "fact_order_item", "dim_customer"]
+
+
+def erase_inactive_customers(spark: SparkSession, store: TableStore, cutoff: str,
+                             batch: str = "erasure") -> tuple[DataFrame, list[str]]:
+    """Erase customers whose latest order is older than ``cutoff`` from all tables and older versions.
+
+    Returns the rows removed from and left in each table, and the folders with older versions that
+    an earlier run wrote, which are for the operator to remove. The order headers, which say who is
+    inactive, go last: a stopped erasure finds the same customers again. The purchase quarantine
+    has no customer column; it loses what validation finds in the customers' raw rows.
+    """
+    inactive = store.read("fact_order").groupBy("customer_id").agg(F.max("order_date").alias("last")).where(
+        F.col("last") < F.lit(cutoff).cast("date")).select("customer_id")
+    rows, raw = {}, store.read("raw_purchase_logs")
+    erased = raw.join(inactive, raw.customer_key == inactive.customer_id, "left_semi")
+    held = store.read("quarantine_purchase_logs")
+    store.publish("quarantine_purchase_logs", held.exceptAll(_unusable(erased)).withColumn(
+        "load_batch", F.lit(batch)), batch=batch, partition_by="load_batch", hide_partition=True)
+    for name in sorted(store.tables(), key="fact_order".__eq__):
+        held = store.read(name)
+        customer = next((c for c in ("customer_key", "customer_id") if c in held.columns), None)
+        if customer is None:
+            continue
+        kept = held.join(inactive.withColumnRenamed("customer_id", "_gone"), F.col(customer) == F.col("_gone"), "left_anti")
+        if name in CUSTOMER_TABLES:
+            before = held.count()
+            PL.publish_table(store, name, kept, batch)
+            left = store.commit_record(name)["rows"]
+            rows[name] = (name, before - left, left)
+        else:  # what an earlier correction or check wrote down
+            store.publish(name, kept, batch=batch)
+    older = [path for name in store.tables() for path in store.forget_older_versions(name)]
+    return spark.createDataFrame(
+        [rows[n] for n in CUSTOMER_TABLES], "table_name string, rows_removed bigint, rows_left bigint"), older
+
+
 # Stored reports: how each follows from order headers and lines, and the column that holds its period.
 STORED_REPORTS: dict[str, tuple[Callable[[DataFrame, DataFrame], DataFrame], str]] = {
     "daily_order_totals": (lambda orders, lines: R.daily_order_totals(orders), "order_date"),

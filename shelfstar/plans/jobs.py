@@ -524,6 +524,13 @@ def reload_quarantined_rows(spark, feeds_dir):
     return corrections.reload_quarantined(store)
 
 
+def erase_inactive_customers(spark, feeds_dir, cutoff="2023-01-01"):
+    """Build, then erase the customers who have not ordered since the cut-off date."""
+    store = PL.new_warehouse(spark, "erase")
+    PL.build(spark, read_feeds(spark, feeds_dir), store)
+    return corrections.erase_inactive_customers(spark, store, cutoff)[0]
+
+
 def refresh_sales_reports(spark, feeds_dir):
     """Store the sales reports after B1, refresh them after B2, and compare them with a full build."""
     store = PL.new_warehouse(spark, "reports")

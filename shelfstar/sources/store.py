@@ -16,8 +16,9 @@ months at the directories that already hold them. Commit records are created
 by an atomic rename on the cluster file system (HDFS, local, or any Hadoop
 file system with atomic rename), through Spark's own Hadoop configuration.
 
-Nothing is ever deleted: superseded versions stay readable until an operator
-removes them, so a reader that started on an older version can finish.
+Superseded versions stay readable until an operator removes them, so a reader
+that started on an older version can finish. ``forget_older_versions`` removes
+those that the same store object wrote, and names the others.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(self._conf)
+        self._made: set[str] = set()  # data folders written by this object
 
     # -- layout -------------------------------------------------------------
     def _table_dir(self, name: str) -> str:
@@ -114,6 +116,11 @@ class TableStore:
         seqs = self._commit_seqs(name)
         return seqs[-1] if seqs else None
 
+    def tables(self) -> list[str]:
+        """Names of all published tables."""
+        names = [status.getPath().getName() for status in self._fs.listStatus(self._Path(self.root))]
+        return sorted(n for n in names if self.exists(n))
+
     def exists(self, name: str) -> bool:
         return self.commit_record(name) is not None
 
@@ -193,6 +200,27 @@ class TableStore:
                 return found
         return recorded
 
+    # -- removing -----------------------------------------------------------
+    def forget_older_versions(self, name: str) -> list[str]:
+        """Remove the table's data folders that its latest commit does not name.
+
+        Only folders that this object wrote are removed. The paths of others are
+        returned: whoever runs the warehouse has to remove them.
+        """
+        folder = self._Path(f"{self._table_dir(name)}/data")
+        current = set(self.commit_record(name)["parts"].values())
+        left = []
+        for status in self._fs.listStatus(folder):
+            version = status.getPath().getName()
+            path = self._data_dir(name, version)
+            if version in current:
+                continue
+            if path in self._made:
+                self._fs.delete(self._Path(path), True)
+            else:
+                left.append(path)
+        return left
+
     # -- writing ------------------------------------------------------------
     def publish(
         self,
@@ -218,6 +246,7 @@ class TableStore:
         """
         version = f"v{uuid.uuid4().hex[:16]}"
         path = self._data_dir(name, version)
+        self._made.add(path)
         writer = df.write.mode("errorifexists")
         if partition_by is not None:
             writer = writer.partitionBy(partition_by)

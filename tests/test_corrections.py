@@ -156,3 +156,28 @@ def test_quarantined_rows_with_one_evident_reading_are_loaded_once(spark):
             assert PL.table_differences(store.read(name), full.read(name)) == 0, name
     line = store.read("fact_order_item").where("order_id = 'o4'").first()
     assert (line.item_id, line.discount) == ("C", 50)
+
+
+def test_inactive_customers_leave_no_trace(spark):
+    # c2 ordered in April only; z1 is a made-up unusable message of c2, and so is z2, which c3 sent too.
+    bad = [("bad time", "z1", "c2", "1", *["1.00"] * 3, "[]"), ("bad time", "z2", "c2", "1", *["1.00"] * 3, "[]"),
+           ("bad time", "z2", "c3", "1", *["1.00"] * 3, "[]"), ("bad time", "z3", "c8", "1", *["1.00"] * 3, "[]")]
+    feeds = handmade.feeds(spark, purchases=handmade.PURCHASES + bad)
+    store = PL.new_warehouse(spark, "test-erase")
+    PL.build(spark, feeds, store)
+    corrections.backfill_purchases(spark, store, feeds["purchase_logs"], "older versions")
+    found, older = corrections.erase_inactive_customers(spark, store, "2023-05-01")
+    assert [tuple(r) for r in found.collect()] == [
+        ("raw_purchase_logs", 3, 6), ("staging_purchase_logs", 1, 4), ("fact_order", 1, 4),
+        ("fact_order_item", 1, 5), ("dim_customer", 1, 2)]
+    assert older == []
+    assert sorted(r.purchase_key for r in store.read("quarantine_purchase_logs").collect()) == ["z2", "z3"]
+    for name in (*corrections.CUSTOMER_TABLES, "updated_orders", "updated_lines"):
+        files = spark.read.option("recursiveFileLookup", True).parquet(f"{store.root}/{name}/data")
+        (column,) = {"customer_key", "customer_id"} & set(files.columns)
+        assert files.where(F.col(column) == "c2").count() == 0, name
+    again, _ = corrections.erase_inactive_customers(spark, store, "2023-05-01")
+    assert [r.rows_removed for r in again.collect()] == [0] * 5
+    reopened = PL.TableStore(spark, store.root)
+    PL.publish_table(reopened, "fact_order", reopened.read("fact_order"), "new object")
+    assert len(reopened.forget_older_versions("fact_order")) == 1
