@@ -283,7 +283,8 @@ def find_copies(spark: SparkSession, docs: DataFrame, kind: Strings, solve: Solv
         F.shiftleft("doc_id", 44)).bitwiseXOR(F.shiftleft("begin", 50)).alias("key"))))
     texts = known.mapInArrow(_texts(kind, marks, wanted), "key long, doc_id long, begin long, before int, text binary")
     texts = texts.join(runs.where("differ").select("doc_id", "begin"), ["doc_id", "begin"], "left_semi")
-    stays = written(spark, texts.select("key", "doc_id", "begin", "before", "text").repartition("key").sortWithinPartitions("key", "doc_id", "begin")
+    texts = texts.select("key", "doc_id", "begin", "before", "text")
+    stays = written(spark, texts.repartition("key").sortWithinPartitions("key", "doc_id", "begin")
                     .mapInArrow(_solved(solve), "doc_id long, begin long, end long"))
     stays = stays.union(runs.where("NOT differ").select("doc_id", "begin", F.col("begin") + F.col("n")))
     stays = stays.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("stays"))

@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm import decontaminate, jaccard, language, mixing, passages, quality, repeats, scratch, token_counts, token_files, url_rules
+from shelfstar.llm import (
+    decontaminate, jaccard, language, mixing, passages, quality, repeats, scratch, token_counts, token_files,
+    url_rules,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
