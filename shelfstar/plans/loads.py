@@ -28,7 +28,7 @@ from shelfstar.functions.dates import month_start
 from shelfstar.operators import quality as Q
 from shelfstar.operators import validation
 from shelfstar.operators.incremental import (
-    guard_schema, high_water_mark, newer_than, touched_values,
+    guard_schema, newer_than, touched_values,
 )
 from shelfstar.plans import checks as C
 from shelfstar.plans import models as M
@@ -63,6 +63,12 @@ _REPORTED_KEYS = {"dim_promotions"}
 # Item histories, in which each item has one open version at most.
 _HISTORIES = {"staging_item_logs", "dim_items_scd"}
 _PARTITIONED = {"fact_order", "fact_order_item"}
+# The time up to which each of these tables is loaded, kept with every commit.
+_MARKS = {"staging_purchase_logs": "time_order_received_utc", "fact_order": "order_timestamp",
+          "fact_order_item": "order_timestamp"}
+# Item histories are partitioned by a hash of the item, so a batch rewrites only
+# the buckets of the items it touches.
+HISTORY_BUCKETS = 64
 # Append-only tables: partitioned by the load batch that added the rows, so
 # an append writes only its own rows and re-running a batch replaces only
 # that batch's partition.
@@ -93,6 +99,11 @@ def _table_checks(name: str) -> Callable[[DataFrame], int]:
     return run
 
 
+def item_bucket(key: str) -> Column:
+    """The bucket of an item's history."""
+    return F.pmod(F.xxhash64(key), F.lit(HISTORY_BUCKETS)).cast("int")
+
+
 def publish_table(store: TableStore, name: str, df: DataFrame, batch: str,
                   replace_parts=None,
                   before_commit: Callable[[str], None] | None = None) -> None:
@@ -105,9 +116,12 @@ def publish_table(store: TableStore, name: str, df: DataFrame, batch: str,
     elif name in _BY_LOAD_BATCH:
         df = df.withColumn("load_batch", F.lit(replace_parts[0] if replace_parts else batch))
         part = "load_batch"
+    elif name in _HISTORIES:
+        # Rebalancing gives a bucket few files, and a large one several tasks.
+        df, part = df.withColumn("item_bucket", item_bucket("item_key")).hint("rebalance", "item_bucket"), "item_bucket"
     store.publish(name, df, batch=batch, partition_by=part, hide_partition=True,
                   replace_parts=replace_parts, checks=_table_checks(name),
-                  before_commit=before_commit)
+                  before_commit=before_commit, mark=_MARKS.get(name))
     if name in _REPORTED_KEYS:
         shared = Q.duplicate_or_null_keys(store.read(name), name, _KEYS[name])
         store.publish(f"{name}_shared_keys", shared, batch=batch)
@@ -329,7 +343,7 @@ def append_newer(store: TableStore, name: str, batch: DataFrame, ts: str, batch_
     An empty or missing target takes every row. A batch whose columns or
     types differ from the target is rejected and the target is unchanged.
     Only the new rows are written, as the batch's own partition; the rows
-    already stored are neither read nor rewritten (beyond the mark's column).
+    already stored are neither read nor rewritten.
     """
     put = put or (lambda n, df, replace_parts=None: publish_table(
         store, n, df, batch_id, replace_parts=replace_parts))
@@ -338,7 +352,7 @@ def append_newer(store: TableStore, name: str, batch: DataFrame, ts: str, batch_
         return
     old = store.read(name)
     guard_schema(batch, old)
-    mark = high_water_mark(old, ts)
+    mark = store.greatest(name, ts)
     put(name, newer_than(batch, ts, mark), replace_parts=[own_partition(store, name, batch_id)])
 
 
@@ -402,14 +416,15 @@ def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, Da
             # logs is idempotent, so overlap rows and restarts are harmless.
             touched = validation.loadable(items_typed, "item_logs").select("item_key").distinct()
             rebuilt_all = M.staging_item_logs(raw_logs.join(touched, "item_key", "left_semi"))
+            buckets = touched_values(touched.select(item_bucket("item_key").alias("b")), "b")
             for name in ("staging_item_logs", "dim_items_scd"):
                 if done(name):
                     continue
-                old = store.read(name)
+                old = store.read(name, only_parts=buckets)
                 kept = old.join(touched, "item_key", "left_anti")
                 new = M.dim_items_scd(rebuilt_all) if name == "dim_items_scd" else rebuilt_all
                 guard_schema(new, old)
-                put(name, kept.unionByName(new))
+                put(name, kept.unionByName(new), replace_parts=buckets)
         else:
             staged = M.staging_item_logs(raw_logs)
             if not done("staging_item_logs"):
@@ -437,7 +452,7 @@ def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, Da
     if not done("fact_order"):
         if exists("fact_order"):
             old = store.read("fact_order")
-            mark = high_water_mark(old, "order_timestamp")
+            mark = store.greatest("fact_order", "order_timestamp")
             orders = M.latest_orders(newer_than(staged_batch, "time_order_received_utc", mark))
             new = M.fact_order(orders, at)
             guard_schema(new, old)
@@ -452,7 +467,7 @@ def load_batch(spark: SparkSession, store: TableStore, batch_feeds: dict[str, Da
         scd_now, promos_now = store.read("dim_items_scd"), store.read("dim_promotions")
         if exists("fact_order_item"):
             old = store.read("fact_order_item")
-            mark = high_water_mark(old, "order_timestamp")
+            mark = store.greatest("fact_order_item", "order_timestamp")
             messages = newer_than(staged_batch, "time_order_received_utc", mark)
             orders = M.latest_orders(messages)
             new = M.fact_order_item(orders, scd_now, promos_now, at, span=M.message_span(messages))

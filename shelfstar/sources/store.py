@@ -5,8 +5,8 @@ new files exist, and a stopped job leaves a half-written directory. Tables
 here are therefore written as immutable version directories, and a version
 becomes visible only when a small commit record is created for it:
 
-    <root>/<table>/data/<version>/...parquet       written by Spark
-    <root>/<table>/_commits/<seq>.json              one per publish
+    <root>/<table>/data/table_version=<version>/...parquet   written by Spark
+    <root>/<table>/_commits/<seq>.json                       one per publish
 
 A commit record names the base version directory of the table, the version
 directories of partitions replaced since, and the load batch that produced
@@ -23,6 +23,7 @@ those that the same store object wrote, and names the others.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 from collections.abc import Callable, Iterable
@@ -30,15 +31,23 @@ from collections.abc import Callable, Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from shelfstar.operators.incremental import high_water_mark
 
 _ALL = "*"
+_VERSION = "table_version"
 
 
 class PublishError(RuntimeError):
     """A table failed its contract or key checks and was not published."""
 
 
+def _version_value(version: str) -> str:
+    """The value that files of a version directory have in the version column."""
+    return version.partition("=")[2]
+
+
 class TableStore:
     """Versioned Parquet tables under one root directory."""
 
@@ -133,9 +142,10 @@ class TableStore:
         """The published version of a table (or the version of commit ``seq``).
 
         Partition values listed in the commit come from their own version
-        directories; every other partition comes from the base version.
-        Each directory is read with a partition filter, so only the listed
-        partitions of it are scanned. ``only_parts`` restricts a partitioned table
+        directories; every other partition comes from the base version. The
+        version is a partition column of the files, so one scan with a partition
+        filter reads them all, however many loads the table has had.
+        ``only_parts`` restricts a partitioned table
         to those partition values; the filter is on the partition column
         itself, so the scan lists and reads only their directories.
         """
@@ -146,32 +156,40 @@ class TableStore:
         pcol = rec.get("partition_by")
         hide = rec.get("hide_partition", False)
         parts: dict[str, str] = rec["parts"]
+        if only_parts is not None and pcol is None:
+            raise ValueError(f"table {name} is not partitioned")
         explicit = {p: v for p, v in parts.items() if p != _ALL}
-        frames = []
-        base = parts.get(_ALL)
-        if base is not None:
-            df = self.spark.read.schema(schema).parquet(self._data_dir(name, base))
+        wanted = None if only_parts is None else {str(p) for p in only_parts}
+        # Only directories that can hold a wanted partition are listed.
+        versions = {v for p, v in explicit.items() if wanted is None or p in wanted}
+        if _ALL in parts and (wanted is None or wanted - set(explicit) or not versions):
+            versions.add(parts[_ALL])
+        out = (self.spark.read.schema(StructType([*schema.fields, StructField(_VERSION, StringType())]))
+               .option("basePath", f"{self._table_dir(name)}/data")
+               .parquet(*[self._data_dir(name, v) for v in sorted(versions)]))
+        if pcol is not None:
+            part = F.col(pcol).cast("string")
             if explicit:
-                df = df.filter(~F.col(pcol).cast("string").isin(*explicit))
-            frames.append(df)
-        by_version: dict[str, list[str]] = {}
-        for p, v in explicit.items():
-            by_version.setdefault(v, []).append(p)
-        for v, vparts in sorted(by_version.items()):
-            df = self.spark.read.schema(schema).parquet(self._data_dir(name, v))
-            frames.append(df.filter(F.col(pcol).cast("string").isin(*vparts)))
-        if not frames:
-            out = self.spark.createDataFrame([], schema)
-        else:
-            out = frames[0]
-            for f in frames[1:]:
-                out = out.unionByName(f)
-        if only_parts is not None:
-            if pcol is None:
-                raise ValueError(f"table {name} is not partitioned")
-            out = out.filter(F.col(pcol).cast("string").isin(*[str(p) for p in only_parts]))
-        names = [f.name for f in schema.fields if not (hide and f.name == pcol)]
-        return out.select(*names)
+                held = F.concat_ws("/", F.col(_VERSION), part)
+                current = held.isin(*[f"{_version_value(v)}/{p}" for p, v in explicit.items()])
+                if _ALL in parts:
+                    current |= ((F.col(_VERSION) == _version_value(parts[_ALL]))
+                                & ~F.coalesce(part.isin(*explicit), F.lit(False)))
+                out = out.filter(current)
+            if wanted is not None:
+                out = out.filter(part.isin(*wanted))
+        return out.select(*[f.name for f in schema.fields if not (hide and f.name == pcol)])
+
+    def greatest(self, name: str, col: str):
+        """The greatest value of a time column loaded so far; None for an empty table.
+
+        Taken from the commit record if the column is the table's mark, so no data is
+        read; otherwise the column is scanned.
+        """
+        marks = (self.commit_record(name) or {}).get("mark") or {}
+        if col not in marks:
+            return high_water_mark(self.read(name), col)
+        return None if marks[col] is None else dt.datetime.fromisoformat(marks[col])
 
     def stored_schema(self, name: str) -> StructType:
         """Columns and types as the table's files hold them.
@@ -232,6 +250,7 @@ class TableStore:
         replace_parts: Iterable | None = None,
         checks: Callable[[DataFrame], int | None] | None = None,
         before_commit: Callable[[str], None] | None = None,
+        mark: str | None = None,
     ) -> str:
         """Write ``df`` as a new version of ``name`` and make it visible.
 
@@ -242,9 +261,10 @@ class TableStore:
         current directories; otherwise the whole table is replaced.
         ``checks`` runs on the written files before the commit; if it raises,
         the table stays as it was. A row count it returns is kept in the
-        commit record (``rows``).
+        commit record (``rows``). ``mark`` names a timestamp column whose greatest
+        value is kept there too; replacing partitions never lowers it.
         """
-        version = f"v{uuid.uuid4().hex[:16]}"
+        version = f"{_VERSION}=v{uuid.uuid4().hex[:16]}"
         path = self._data_dir(name, version)
         self._made.add(path)
         writer = df.write.mode("errorifexists")
@@ -255,9 +275,14 @@ class TableStore:
         if checks is not None:
             written = self.spark.read.schema(df.schema).parquet(path)
             rows = checks(written.drop(partition_by) if partition_by and hide_partition else written)
+        top = None
+        if mark is not None:
+            top = high_water_mark(self.spark.read.schema(df.schema).parquet(path), mark)
         if before_commit is not None:
             before_commit(name)
         prev = self.commit_record(name)
+        if mark is not None and replace_parts is not None and prev is not None:
+            top = max((t for t in (top, self.greatest(name, mark)) if t is not None), default=None)
         if replace_parts is None or prev is None:
             parts = {_ALL: version}
         else:
@@ -272,6 +297,7 @@ class TableStore:
             "hide_partition": hide_partition,
             "parts": parts,
             "rows": rows if replace_parts is None else None,
+            "mark": None if mark is None else {mark: top and top.isoformat()},
         }
         seqs = self._commit_seqs(name)
         seq = (seqs[-1] + 1) if seqs else 1

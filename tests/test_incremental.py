@@ -56,6 +56,25 @@ def test_append_writes_only_the_new_rows(spark, loaded):
         if r.time_order_received_utc.replace("T", " ").rstrip("Z") >= mark)
 
 
+def test_batch_rewrites_only_the_buckets_of_its_items(spark):
+    feeds, b1, b2 = _split(spark)
+    store = PL.new_warehouse(spark, "test-buckets")
+    names = ["staging_item_logs", "dim_items_scd"]
+    PL.load_batch(spark, store, b1, "B1", only=names)
+    one = b1["item_logs"].where("item_key = 'A'")
+    (bucket,) = {str(r[0]) for r in one.select(PL.item_bucket("item_key")).collect()}
+    before = {n: store.commit_record(n)["parts"]["*"] for n in names}
+    PL.load_batch(spark, store, b1 | {"item_logs": one}, "again", only=names)
+    for name in names:
+        parts = store.commit_record(name)["parts"]
+        assert set(parts) == {"*", bucket} and parts["*"] == before[name], name
+    PL.load_batch(spark, store, b1 | {"item_logs": one.limit(0)}, "nothing", only=names)
+    full = PL.new_warehouse(spark, "test-buckets-full")
+    PL.load_batch(spark, full, b1, "B1", only=names)
+    for name in names:
+        assert PL.table_differences(store.read(name), full.read(name)) == 0, name
+
+
 @pytest.mark.parametrize("batch", ["B2", "B1", "B2-again"])
 def test_replay_changes_nothing(spark, loaded, batch):
     _, inc, b2 = loaded

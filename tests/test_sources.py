@@ -34,3 +34,38 @@ def test_partition_restricted_read_prunes_directories(spark, tmp_path):
     assert sorted(r.n for r in got.collect()) == sorted([100] + [i for i in range(30) if i % 3 == 2])
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "order_month" in plan.split("PartitionFilters: [")[1]
+
+
+def test_many_appends_are_read_in_one_scan(spark, tmp_path):
+    from shelfstar.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path / "wh"))
+    for i, part in enumerate(["a", "b", "c", "d", "e", "d"]):  # the last load replaces the fourth
+        rows = spark.createDataFrame([(i, part)], "n int, load_batch string")
+        store.publish("t", rows, partition_by="load_batch", hide_partition=True, replace_parts=[part])
+    got = store.read("t")
+    assert sorted(r.n for r in got.collect()) == [0, 1, 2, 4, 5]
+    assert got._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert sorted(r.n for r in store.read("t", seq=4).collect()) == [0, 1, 2, 3]
+
+
+def test_greatest_time_is_kept_with_the_commit(spark, tmp_path):
+    import datetime as dt
+
+    from shelfstar.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path / "wh"))
+
+    def load(day, batch, parts):
+        rows = spark.createDataFrame([(dt.datetime(2023, 5, day), batch)] if day else [],
+                                     "t timestamp_ntz, load_batch string")
+        store.publish("t", rows, partition_by="load_batch", replace_parts=parts, mark="t")
+        return store.greatest("t", "t")
+
+    assert load(None, "a", None) is None
+    assert load(7, "b", ["b"]) == dt.datetime(2023, 5, 7)
+    assert load(3, "c", ["c"]) == dt.datetime(2023, 5, 7)
+    assert load(None, "d", ["d"]) == dt.datetime(2023, 5, 7)
+    assert load(2, "e", None) == dt.datetime(2023, 5, 2)  # a whole new version starts again
+    store.publish("unmarked", store.read("t"))
+    assert store.greatest("unmarked", "t") == dt.datetime(2023, 5, 2)
