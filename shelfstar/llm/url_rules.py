@@ -3,12 +3,13 @@
 Every page's text is judged by the quality rules for documents, which know nothing of its URL
 or of the listed rules; these verdicts serve as labels. Frequent combinations of URL tokens are
 mined with Spark's FP-growth; those that predict a verdict with enough support and
-confidence become rules. Each mined rule is filed under its rarest token, so a URL meets
+confidence, and clearly better than its overall share does, become rules. Each mined rule is filed under its rarest token, so a URL meets
 only rules that could match, and is then compared with all of a rule's tokens.
 
-A URL has one token for each of seven fixed roles, so it takes part in at most 2**8
-combinations, and the number of rules is bounded by that over the least support, whatever
-the number of URLs.
+Host labels, folders and parameter names all become tokens. For mining, a URL with more than
+12 tokens counts as several with at most 12 each, so none takes part in more than 2**13
+combinations, and the number of rules is bounded by that over the least support. Matching
+always compares whole URLs.
 
 Defined results for odd input: a null URL, or one without ``://``, has an empty host and
 path, no tokens, and is allowed; repeated rows are judged alike; a page without html labels
@@ -30,6 +31,8 @@ LISTED = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.exampl
 DEFAULT = "allow"
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.8
+MAX_ERROR = 0.5
+BASKET_TOKENS = 12
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -40,7 +43,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 def listed_rule(host: Column, path: Column, rules=LISTED) -> Column:
     """The longest rule that fits, as (length, rule, listed verdict), or null."""
-    fits = []
+    fits = [F.lit(None).cast("struct<length: int, rule: string, listed: string>")]
     for verdict, rule in rules:
         rule_host, _, rule_path = rule.partition("/")
         here = (host == rule_host) | host.endswith("." + rule_host)
@@ -50,31 +53,43 @@ def listed_rule(host: Column, path: Column, rules=LISTED) -> Column:
 
 
 def url_tokens(url: Column, host: Column, path: Column) -> Column:
-    """Sorted tokens of a URL, each marked with its role; absent ones are left out."""
-    labels = F.split(host, r"\.")
-    found = lambda role, value: F.when(value != "", F.concat(F.lit(role + "="), value))
-    tokens = F.array(
-        found("top", F.element_at(labels, -1)),
-        found("domain", F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), F.lit(2)), ".")),
-        found("label", labels[0]),
-        found("folder", F.regexp_extract(path, "^/([^/]*)/", 1)),
-        found("type", F.regexp_extract(path, r"\.([A-Za-z0-9]{1,8})$", 1)),
-        found("parameter", F.regexp_extract(url, r"\?([^=&#]*)", 1)),
-        found("scheme", F.regexp_extract(url, r"^([a-zA-Z]+)://", 1)))
-    return F.when(host == "", F.array().cast("array<string>")).otherwise(F.array_sort(F.array_compact(tokens)))
+    """Sorted distinct tokens of a URL, each marked with its role."""
+    labels, steps = F.split(host, r"\."), F.split(path, "/")
+    query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
+    all_of = lambda role, values: F.transform(
+        F.filter(values, lambda v: v != ""), lambda v: F.concat(F.lit(role + "="), v))
+    one = lambda role, value: all_of(role, F.array(value))
+    tokens = F.concat(
+        one("top", F.element_at(labels, -1)),
+        one("domain", F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), F.lit(2)), ".")),
+        all_of("label", F.slice(labels, F.lit(1), F.greatest(F.size(labels) - 2, F.lit(0)))),
+        all_of("folder", F.slice(steps, F.lit(1), F.size(steps) - 1)),
+        one("type", F.regexp_extract(path, r"\.([A-Za-z0-9]{1,8})$", 1)),
+        all_of("parameter", F.transform(F.split(query, "&"), lambda v: F.substring_index(v, "=", 1))),
+        one("scheme", F.regexp_extract(url, r"^([a-zA-Z]+)://", 1)))
+    return F.when(host == "", F.array().cast("array<string>")).otherwise(F.array_sort(F.array_distinct(tokens)))
+
+
+def baskets(labelled: DataFrame) -> DataFrame:
+    """``items`` of labelled URLs: their tokens, at most BASKET_TOKENS at a time, with the verdict."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(BASKET_TOKENS))
+    return labelled.withColumn("start", F.explode(starts)).select(F.concat(
+        F.slice("tokens", F.col("start"), F.lit(BASKET_TOKENS)),
+        F.array(F.concat(F.lit("verdict="), F.col("verdict")))).alias("items"))
 
 
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
-               min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+               min_confidence: float = MIN_CONFIDENCE, max_error: float = MAX_ERROR) -> DataFrame:
     """Rules (tokens, verdict, confidence, support, key) from (tokens, verdict) rows.
 
-    A rule is dropped if a shorter one for the same verdict is at least as certain.
+    A rule must be wrong at most ``max_error`` times as often as its verdict would be if given
+    to every URL. It is dropped if a shorter one for the same verdict is at least as certain.
     ``key`` is the rule's rarest token.
     """
-    label = F.concat(F.lit("verdict="), F.col("verdict"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(
-        labelled.select(F.concat("tokens", F.array(label)).alias("items")))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets(labelled))
+    overall = F.col("confidence") / F.col("lift")
     rules = (model.associationRules.where(F.col("consequent")[0].startswith("verdict="))
+             .where(1 - F.col("confidence") <= max_error * (1 - overall) + 1e-9)
              .select(F.array_sort("antecedent").alias("tokens"),
                      F.substring_index(F.col("consequent")[0], "=", -1).alias("verdict"),
                      "confidence", "support"))
@@ -83,8 +98,9 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
     keyed = (rules.withColumn("token", F.explode("tokens")).join(single, "token")
              .groupBy("tokens", "verdict", "confidence", "support")
              .agg(F.min_by("token", F.struct("freq", "token")).alias("key")))
-    shorter = rules.select(F.col("tokens").alias("part"), F.col("verdict").alias("v"),
-                           F.col("confidence").alias("c"), F.explode("tokens").alias("shared"))
+    # A shorter rule's rarest token is among the longer rule's tokens.
+    shorter = keyed.select(F.col("tokens").alias("part"), F.col("verdict").alias("v"),
+                           F.col("confidence").alias("c"), F.col("key").alias("shared"))
     redundant = (keyed.withColumn("shared", F.explode("tokens")).join(shorter, "shared").where(
         (F.col("v") == F.col("verdict")) & (F.col("c") >= F.col("confidence"))
         & (F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0))

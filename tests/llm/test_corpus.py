@@ -230,6 +230,26 @@ def test_urls_follow_listed_rules_and_what_is_mined_from_them(spark):
     assert (rows[5].host, rows[6].path, rows[6].verdict) == ("", "", "allow")
 
 
+def test_a_middle_host_label_can_decide(spark):
+    rng = random.Random(9)
+    deep = "/".join(f"f{i}" for i in range(40))  # far more tokens than one basket holds
+    hosts = [f"m.{'cheap-pills' if i % 5 == 0 else 'shop'}.site{i % 3}.org" for i in range(60)]
+    pages = [(i, f"http://{host}/{deep}/{i}?a=1&b=2&a=3", "extra",
+              "<p>buy now</p>" if "pills" in host else f"<p>{prose(rng, 200, 5000)}</p>")
+             for i, host in enumerate(hosts)]
+    pages += [(60, "http://m.cheap-pills.new.org/", "extra", None), (61, "http://m.new.org/?cheap-pills", "extra", None)]
+    judged = url_rules.judge_urls(spark, spark.createDataFrame(
+        pages, "page_id long, url string, verdict string, html string"), rules=())
+    assert {r.page_id for r in judged.collect() if r.verdict == "block"} == {*range(0, 60, 5), 60}
+
+
+def test_rules_must_beat_the_overall_share(spark):
+    rows = [(["label=a" if i % 2 else "label=b"], "block" if i % 10 == 0 else "allow") for i in range(100)]
+    mined = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"))
+    # 90 of 100 are allowed: with label a all are, with label b only 80%.
+    assert [(r.tokens, r.verdict) for r in mined.collect()] == [(["label=a"], "allow")]
+
+
 def test_clean_pages_are_allowed_where_listed_rules_block_their_neighbours(spark):
     rng = random.Random(8)
     pages = [(i, f"http://a{i}.example.net/{'es' if i % 2 else 'en'}/{i}", f"<p>{prose(rng, 200, 5000)}</p>")
