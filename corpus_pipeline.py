@@ -8,24 +8,32 @@ Between stages the documents are written as Parquet, so a stage never repeats an
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstar.llm import decontaminate, jaccard, jobs, mixing, quality
 from shelfstar.llm.scratch import written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that fail the word limits or lie far outside their source's bulk."""
-    rejected = quality.judge_documents(spark, docs).where("NOT kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that fail the word limits or lie far outside their source's bulk.
+
+    Rows that share an id are dropped together; one without an id is judged by itself.
+    Null and empty texts are dropped.
+    """
+    content = F.md5(F.to_json(F.struct("text", "lang", "source")))
+    keyed = docs.withColumn("document_key", F.coalesce(F.col("doc_id").cast("string"), content))
+    rejected = (quality.judge_documents(spark, keyed.withColumn("doc_id", F.col("document_key")))
+                .where("NOT kept").select(F.col("doc_id").alias("document_key")))
+    return keyed.join(rejected, "document_key", "left_anti").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, and all without an id."""
     return jaccard.without_near_duplicates(spark, docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark; those without an id stay."""
     return decontaminate.without_benchmark(
         spark, docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
