@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from shelfstar.operators import temporal
+from shelfstar.plans import reports as R
 
 
 @pytest.fixture
@@ -49,3 +50,15 @@ def test_versions_are_not_copied_into_every_day(spark, shuffled_rows):
     rows, sent = shuffled_rows(joined)
     assert {r["n"]: r["log_item_id"] for r in rows} == {0: None, 1: "v1", 2: "v1", 3: "v2", 4: "v2"}
     assert sent <= 50  # five lines, and each version once in every month
+
+
+def test_price_snapshot_shuffles_versions_not_days(spark, shuffled_rows):
+    end = dt.datetime(2023, 1, 10, 23, 59, 59, 999999)
+    versions = spark.createDataFrame([("a", "v1", Decimal(1), dt.datetime(2022, 1, 1), end),
+                                      ("a", "v2", Decimal(2), end, None)], VERSION)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, sent = shuffled_rows(R.item_price_daily_snapshot(versions, "2022-01-01", "2024-12-30"))
+    day = {r["calendar_date"]: r["log_item_id"] for r in rows}
+    assert len(rows) == len(day) == 1095
+    assert (day[dt.date(2023, 1, 9)], day[dt.date(2023, 1, 10)]) == ("v1", "v2")
+    assert sent <= 2
