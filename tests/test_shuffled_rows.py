@@ -8,7 +8,9 @@ from decimal import Decimal
 import pytest
 
 from shelfstar.operators import temporal
+from shelfstar.plans import jobs
 from shelfstar.plans import reports as R
+from shelfstar.schemas import FEEDS
 
 
 @pytest.fixture
@@ -62,3 +64,14 @@ def test_price_snapshot_shuffles_versions_not_days(spark, shuffled_rows):
     assert len(rows) == len(day) == 1095
     assert (day[dt.date(2023, 1, 9)], day[dt.date(2023, 1, 10)]) == ("v1", "v2")
     assert sent <= 2
+
+
+def test_only_repeated_messages_are_compared(spark, shuffled_rows, tmp_path):
+    def message(n, value="3.00"):
+        return ("2023-01-01 10:00:00", f"o{n}", "c", "100", "1.00", "2.00", value, "[]")
+
+    feed = [message(n) for n in range(300)] + [message(7), message(8, "4.00")]
+    spark.createDataFrame(feed, FEEDS["purchase_logs"]).write.parquet(f"{tmp_path}/purchase_logs.parquet")
+    rows, sent = shuffled_rows(jobs.duplicate_purchase_messages(spark, str(tmp_path)))
+    assert {(r["purchase_key"], r["messages"], r["distinct_messages"]) for r in rows} == {("o7", 2, 1), ("o8", 2, 2)}
+    assert sent <= 302  # one record for a message
