@@ -6,6 +6,7 @@ import tempfile
 
 from compare import rows_of_spark
 
+from shelfstar.plans import jobs
 from shelfstar.plans import loads as PL
 from shelfstar.plans import reports as R
 from shelfstar.plans.star import StarSchema
@@ -44,3 +45,12 @@ def test_stream_quarantine_keeps_every_micro_batch(spark, odd_dir):
     run_order_stream(spark, src + "/in", store, ("fact_order",))
     expected = validation.validate_purchase_feed(feed).filter("quarantined").drop("quarantined")
     assert rows_of_spark(store.read("quarantine_purchase_logs"))[1] == rows_of_spark(expected)[1]
+
+
+def test_stream_job_merges_a_backlog_of_small_files_at_once(spark, small_dir, tmp_path):
+    feed = read_feeds(spark, small_dir)["purchase_logs"]
+    feed.repartition(5).write.parquet(f"{tmp_path}/purchase_logs.parquet")
+    store = jobs._stream(spark, str(tmp_path), ("fact_order",))
+    assert store.committed_batch("order_state") == "epoch-0"
+    expected = StarSchema(spark, {"purchase_logs": feed}).fact_order
+    assert rows_of_spark(store.read("fact_order"))[1] == rows_of_spark(expected)[1]
