@@ -7,7 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from shelfstar.operators import temporal
+from shelfstar.functions.keys import packed, unpacked
+from shelfstar.operators import baskets, temporal
 from shelfstar.plans import jobs
 from shelfstar.plans import reports as R
 from shelfstar.schemas import FEEDS
@@ -66,6 +67,33 @@ def test_price_snapshot_shuffles_versions_not_days(spark, shuffled_rows):
     assert sent <= 2
 
 
+ORDERS = "time_order_received_utc timestamp_ntz, purchase_key string, customer_key string, " \
+         "delivery_distance_line_meters int, service_fee int, courier_base_fee int, total_basket_value int, " \
+         "basket_items string"
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_only_messages_of_repeated_orders_are_shuffled(spark, shuffled_rows, monkeypatch, most):
+    def message(n, hour=10):
+        return (dt.datetime(2023, 1, 1, hour), None if n is None else f"o{n}", "c", 1, 1, 1, 1, f"[{hour}]")
+
+    monkeypatch.setattr(baskets, "MOST_REPEATED", most)
+    staged = spark.createDataFrame([*map(message, range(300)), message(7, 12), message(8, 9), message(None, 8)], ORDERS)
+    rows, sent = shuffled_rows(baskets.latest_message_per_order(staged))
+    assert len(rows) == len({r["purchase_key"] for r in rows}) == 301
+    assert {r["purchase_key"]: r["basket_items"] for r in rows if r["basket_items"] != "[10]"} == {"o7": "[12]", None: "[8]"}
+    assert sent <= (10 if most else 303)
+
+
+def test_short_ids_give_the_ids_back(spark):
+    ids = ["", "a", "a" * 15, "a" * 16, "0f" * 16, "0F" * 16, "0f" * 17, "\0" * 16, "é" * 8, "é" * 9, None]
+    rows = (spark.createDataFrame([(i,) for i in ids], "id string").select("id", packed("id").alias("short"))
+            .withColumn("again", unpacked("short")).collect())
+    assert [r["again"] for r in rows] == ids
+    assert len({r["short"] and bytes(r["short"]) for r in rows}) == len(ids)
+    assert len(rows[4]["short"]) == 16
+
+
 def test_only_repeated_messages_are_compared(spark, shuffled_rows, tmp_path):
     def message(n, value="3.00"):
         return ("2023-01-01 10:00:00", f"o{n}", "c", "100", "1.00", "2.00", value, "[]")
