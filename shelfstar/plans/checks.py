@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfstar.functions.keys import packed, unpacked, with_ids
 from shelfstar.operators import quality as Q
 from shelfstar.operators import temporal
 from shelfstar.operators.scd import neighbour_in_time
@@ -88,12 +89,12 @@ def check_scd2_versions(t: Tables) -> DataFrame:
 
 
 def check_version_coverage(t: Tables) -> DataFrame:
-    lines = t["fact_order_item"].select("order_item_id", "order_id", "item_id", "order_timestamp")
+    ids = ("order_item_id", "order_id", "item_id")
+    lines = with_ids(packed, t["fact_order_item"].select(*ids, "order_timestamp"), *ids)
     span = temporal.date_span(t["fact_order"], "order_date")
-    matched = temporal.point_in_time_join(lines, t["dim_items_scd"], key="item_key",
+    matched = temporal.point_in_time_join(lines, with_ids(packed, t["dim_items_scd"], "item_key"), key="item_key",
                                           at="order_timestamp", line_key="item_id", span=span)
-    return matched.filter(F.col("log_item_id").isNull()).select(
-        "order_item_id", "order_id", "item_id", "order_timestamp")
+    return with_ids(unpacked, matched.filter(F.col("log_item_id").isNull()).select(*ids, "order_timestamp"), *ids)
 
 
 def check_references(t: Tables) -> DataFrame:

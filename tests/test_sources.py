@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 from compare import rows_of_spark
+from pyspark.sql import functions as F
 
+from shelfstar.plans.loads import new_warehouse
 from shelfstar.sources.feeds import read_csv_feed, read_feed
 
 
@@ -69,3 +73,19 @@ def test_greatest_time_is_kept_with_the_commit(spark, tmp_path):
     assert load(2, "e", None) == dt.datetime(2023, 5, 2)  # a whole new version starts again
     store.publish("unmarked", store.read("t"))
     assert store.greatest("unmarked", "t") == dt.datetime(2023, 5, 2)
+
+
+def test_published_tables_leave_no_shuffle_files(spark):
+    def shuffles():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {n for n in (files.apply(i).getName() for i in range(files.size())) if n.startswith("shuffle_")}
+
+    store, before = new_warehouse(spark, "shuffles"), shuffles()
+    store.publish("t", spark.range(1000).groupBy("id").count())
+    store.publish("t", store.read("t").groupBy("count").agg(F.count("id").alias("n")))
+    for _ in range(50):
+        if not (left := shuffles() - before):
+            break
+        time.sleep(0.1)
+    assert not left
+    assert store.read("t").collect() == [(1, 1000)]
