@@ -3,6 +3,8 @@ restarts change nothing; a batch with a changed schema is rejected."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import handmade
 import pytest
 from pyspark.sql import functions as F
@@ -157,3 +159,16 @@ def test_changed_schema_rejected(spark):
         PL.append_newer(store, "t", batch.withColumn("extra", F.lit(1)), "k", "B2",
                         put=lambda n, df: store.publish(n, df, batch="B2"))
     assert store.latest_seq("t") == seq
+
+
+def test_new_lines_are_worked_out_once(spark):
+    store, day = PL.new_warehouse(spark, "once"), dt.date(2023, 3, 5)
+    old = spark.createDataFrame([("o1", day), ("o2", day)], "order_id string, order_date date")
+    store.publish("fact_order_item", old.withColumn("order_month", F.trunc("order_date", "month")),
+                  partition_by="order_month", hide_partition=True)
+    orders = spark.createDataFrame([("o1", dt.date(2023, 4, 1))], "order_id string, order_date date")
+    new = orders.withColumn("order_id", F.raise_error(F.lit("read before it is written")).cast("string"))
+    put = []
+    PL.replace_order_lines(store, store.read("fact_order_item"), orders, new,
+                           lambda name, df, replace_parts: put.append(replace_parts), dates=orders)
+    assert put == [["2023-03-01", "2023-04-01"]]
