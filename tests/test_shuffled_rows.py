@@ -11,6 +11,7 @@ from shelfstar.functions.keys import packed, unpacked
 from shelfstar.operators import baskets, temporal
 from shelfstar.plans import jobs
 from shelfstar.plans import reports as R
+from shelfstar.plans.star import StarSchema
 from shelfstar.schemas import FEEDS
 
 
@@ -103,3 +104,31 @@ def test_only_repeated_messages_are_compared(spark, shuffled_rows, tmp_path):
     rows, sent = shuffled_rows(jobs.duplicate_purchase_messages(spark, str(tmp_path)))
     assert {(r["purchase_key"], r["messages"], r["distinct_messages"]) for r in rows} == {("o7", 2, 1), ("o8", 2, 2)}
     assert sent <= 302  # one record for a message
+
+
+def _order_feeds(spark, folder, orders=60):
+    # made-up shop: one item, a changed price, a promotion, and orders over three months
+    payload = '{"price_attributes": [{"currency": "EUR", "product_base_price": %s, "vat_rate_in_percent": 19}]}'
+    logs = [(f"{n:08x}-0000-0000-0000-000000000000", "hot", f"2023-0{n}-10 00:00:00", payload % n) for n in (1, 2)]
+    promotions = [("2023-02-20", "2023-03-05", "hot", "discount", "10")]
+    purchases = [(f"2023-0{1 + n % 3}-{1 + n % 28:02} 10:00:00", f"o{n}", "c", "100", "1.00", "2.00", "3.00",
+                  '[{"item_key": "hot", "item_count": 1}]') for n in range(orders)]
+    for name, rows in (("item_logs", logs), ("promotions", promotions), ("purchase_logs", purchases)):
+        columns = {"item_logs": "log_item_id string, item_key string, time_log_created_utc string, payload string",
+                   "promotions": "promo_start_date string, promo_end_date string, item_key string, promo_type string, "
+                                 "discount_in_percentage string"}.get(name, FEEDS[name])
+        spark.createDataFrame(rows, columns).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_order_lines_come_sorted_by_month_in_tasks_of_bounded_size(spark, shuffled_rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(temporal, "ROWS_PER_TASK", 3)
+    _order_feeds(spark, tmp_path)
+    lines = StarSchema.from_dir(spark, str(tmp_path)).monthly_order_lines
+    plan = lines._jdf.queryExecution().executedPlan()
+    # Otherwise writing by month sorts the whole lines once more.
+    assert plan.outputOrdering().head().toString().startswith("order_month")
+    assert lines.rdd.getNumPartitions() == 20
+    rows = lines.collect()
+    assert len(rows) == 60
+    assert all(r["order_month"] == r["order_date"].replace(day=1) == r["order_timestamp"].date().replace(day=1) for r in rows)
+    assert all(r["had_promotion"] == (dt.date(2023, 2, 20) <= r["order_date"] <= dt.date(2023, 3, 5)) for r in rows)
