@@ -4,12 +4,13 @@ restarts change nothing; a batch with a changed schema is rejected."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import handmade
 import pytest
 from pyspark.sql import functions as F
 
-from shelfstar.operators.incremental import SchemaChangeError
+from shelfstar.operators.incremental import SchemaChangeError, changed_rows
 from shelfstar.plans import loads as PL
 
 
@@ -172,3 +173,19 @@ def test_new_lines_are_worked_out_once(spark):
     PL.replace_order_lines(store, store.read("fact_order_item"), orders, new,
                            lambda name, df, replace_parts: put.append(replace_parts), dates=orders)
     assert put == [["2023-03-01", "2023-04-01"]]
+
+
+def test_compared_tables_shuffle_digests_not_rows(spark):
+    """Rows are told apart by every value, by which column is null, and by how often they occur."""
+    schema = "id int, a string, b string, loaded_timestamp int"
+    before = spark.createDataFrame([(1, "x", None, 1), (2, "y", "z", 1), (2, "y", "z", 1), (3, None, None, 1)], schema)
+    now = spark.createDataFrame([(1, None, "x", 2), (2, "y", "z", 2), (3, None, None, 2), (4, "w", "w", 2), (4, "w", "w", 2)],
+                                schema)
+    assert PL.rows_changed(now, before) == (3, 2)
+    assert PL.rows_changed(before, before.withColumn("loaded_timestamp", F.lit(9))) == (0, 0)
+    assert PL.rows_changed(now.limit(0), now.limit(0)) == (0, 0)
+    now, before = now.drop("loaded_timestamp"), before.drop("loaded_timestamp")
+    changed = changed_rows(now, before, "id")
+    shuffled_by = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", changed._jdf.queryExecution().executedPlan().toString())
+    assert len(shuffled_by) == 1 and not re.search(r"\b[ab]#", shuffled_by[0])
+    assert sorted(map(tuple, changed.collect())) == [(1, -1), (1, 1), (2, -1), (4, 2)]
