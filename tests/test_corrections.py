@@ -181,3 +181,13 @@ def test_inactive_customers_leave_no_trace(spark):
     reopened = PL.TableStore(spark, store.root)
     PL.publish_table(reopened, "fact_order", reopened.read("fact_order"), "new object")
     assert len(reopened.forget_older_versions("fact_order")) == 1
+
+
+def test_stored_rows_are_compared_by_digest(spark):
+    """A row differs if any value does, or if another column is null; the load time does not count."""
+    schema = "order_id string, a int, b int, loaded_timestamp int"
+    old = spark.createDataFrame([("o1", 1, None, 1), ("o2", 2, 2, 1), ("o3", None, None, 1), ("o4", 4, 4, 1)], schema)
+    new = spark.createDataFrame([("o1", None, 1, 2), ("o2", 2, 2, 2), ("o3", None, None, 2), ("o5", None, None, 2)], schema)
+    differing = corrections._differing(new, old, "order_id")
+    assert "named_struct(a" not in differing._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.order_id for r in differing.collect()) == ["o1", "o5"]
